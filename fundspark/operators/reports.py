@@ -109,7 +109,8 @@ def transactions_by_gender_age(tx: DataFrame) -> DataFrame:
 
 def benchmark_beaters(performance: DataFrame, funds: DataFrame) -> DataFrame:
     """Funds whose reported 3-year return strictly beats their benchmark's."""
-    joined = performance.join(funds.select("amfi_code", "scheme_name"), "amfi_code", "inner")
+    perf = performance.select("amfi_code", "return_3yr_pct", "benchmark_3yr_pct")
+    joined = perf.join(funds.select("amfi_code", "scheme_name"), "amfi_code", "inner")
     beat = joined.where(F.col("return_3yr_pct") > F.col("benchmark_3yr_pct"))
     return beat.select(
         "amfi_code", "scheme_name", "return_3yr_pct", "benchmark_3yr_pct",

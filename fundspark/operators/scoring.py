@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.ordering import average_rank, global_row_number
 from fundspark.operators.returns import benchmark_returns
+from fundspark.session import reliable_checkpoint
 
 # Scorecard weights and directions: (metric, weight, higher value scores higher).
 SCORE_WEIGHTS = (
@@ -83,6 +84,9 @@ def fund_scorecard(
         .join(alpha_beta.select("amfi_code", "alpha", "beta"), "amfi_code", "left")
         .join(drawdown, "amfi_code", "left")
     )
+    # One row per fund: stored once so the NAV plan behind every metric runs
+    # once, however many times the ranking steps read it.
+    joined = reliable_checkpoint(joined)
     scores = percentile_scores(joined, "amfi_code", [(m, asc) for m, _, asc in weights])
     composite = None
     for m, w, _ in weights:

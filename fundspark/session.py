@@ -63,13 +63,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once to a new folder under the shared checkpoint folder and read it back.
 
     Used where one computed result feeds two branches that must agree
-    exactly (global numbering). Lost executors do not lose the data.
+    exactly (global numbering), and to cut long lineages. The data is
+    computed once (unlike an RDD checkpoint, which recomputes unless
+    cached), and lost executors cannot lose it.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, "materialized")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

@@ -15,6 +15,9 @@ def with_parts(final_select: str, *parts: str) -> str:
         p = p.strip()
         if p and p not in seen:
             seen.append(p)
+    final = final_select.strip()
     if not seen:
-        return final_select.strip()
-    return "WITH " + ",\n".join(seen) + "\n" + final_select.strip()
+        return final
+    if final[:5].upper() == "WITH ":
+        return "WITH " + ",\n".join(seen) + ",\n" + final[5:]
+    return "WITH " + ",\n".join(seen) + "\n" + final
