@@ -1,50 +1,43 @@
 """Global order statistics without a single-partition window.
 
 Spark's ``row_number().over(Window.orderBy(...))`` with no partition moves
-every row into one task. These helpers get the same answers with a range
+every row into one task. These helpers get the same answers with one range
 shuffle instead:
 
-1. ``repartitionByRange`` splits the rows into ordered, balanced slices;
-2. each slice is numbered locally (``monotonically_increasing_id`` or a
-   window over the slice only);
+1. ``repartitionByRange`` with an explicit partition count splits the rows
+   into ordered, balanced slices (adaptive execution leaves an explicit
+   count alone, so every branch of the plan sees the same slices, and the
+   exchange is computed once and reused);
+2. each slice is numbered or summed locally;
 3. the slice totals (one row per slice, so bounded by the partition count)
-   are turned into offsets and broadcast back.
+   become offsets that are broadcast back.
 
-The numbered slices are checkpointed once so that both uses of them see the
-same partitioning, which keeps the result exact even if a task is retried.
+Per-slice totals do not depend on the order of rows inside a slice, so a
+retried task cannot make the two branches disagree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.joins import join_null_safe
-from fundspark.session import reliable_checkpoint
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
-def _ordered_slices(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Range-partition and sort ``df``; tag rows with slice id and local position."""
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    gid = F.monotonically_increasing_id()
-    tagged = ranged.withColumn("_gid", gid).withColumns(
-        {
-            "_slice": F.shiftright(F.col("_gid"), _LOCAL_BITS),
-            "_local": F.col("_gid").bitwiseAND((1 << _LOCAL_BITS) - 1),
-        }
-    )
-    return reliable_checkpoint(tagged)
+def slice_count(spark: SparkSession) -> int:
+    """Number of range slices: the session's shuffle partition count."""
+    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
 def _slice_offsets(tagged: DataFrame, weight: Column) -> DataFrame:
     """Sum of the weights of all earlier slices, one row per slice."""
     totals = tagged.groupBy("_slice").agg(F.sum(weight).alias("_slice_total"))
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # At most one row per shuffle partition, so a global window here is tiny.
+    # At most one row per slice, so a window over all of them is tiny.
     return totals.select(
         "_slice", F.coalesce(F.sum("_slice_total").over(before), F.lit(0)).alias("_offset")
     )
@@ -52,7 +45,14 @@ def _slice_offsets(tagged: DataFrame, weight: Column) -> DataFrame:
 
 def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name`` = 1..n following ``order`` (ties in any order), fully distributed."""
-    tagged = _ordered_slices(df, order)
+    n = slice_count(df.sparkSession)
+    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    tagged = ranged.withColumn("_gid", F.monotonically_increasing_id()).withColumns(
+        {
+            "_slice": F.shiftright(F.col("_gid"), _LOCAL_BITS),
+            "_local": F.col("_gid").bitwiseAND((1 << _LOCAL_BITS) - 1),
+        }
+    )
     offsets = _slice_offsets(tagged, F.lit(1).cast("long"))
     out = tagged.join(F.broadcast(offsets), "_slice").withColumn(
         name, (F.col("_offset") + F.col("_local") + 1).cast("long")
@@ -63,17 +63,22 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str) -
 def running_total(
     df: DataFrame, order: Sequence[str], weight: str, name: str
 ) -> DataFrame:
-    """Add ``name`` = inclusive running sum of ``weight`` in global ``order``."""
-    tagged = _ordered_slices(df, order)
+    """Add ``name`` = inclusive running sum of ``weight`` in global ``order``.
+
+    ``order`` must identify rows uniquely (as the grouping keys of a
+    histogram do), which makes the local sums deterministic.
+    """
+    n = slice_count(df.sparkSession)
+    tagged = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
     offsets = _slice_offsets(tagged, F.col(weight))
-    within = Window.partitionBy("_slice").orderBy("_local").rowsBetween(
+    within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = tagged.withColumn("_local_run", F.sum(weight).over(within))
     out = local.join(F.broadcast(offsets), "_slice").withColumn(
         name, F.col("_offset") + F.col("_local_run")
     )
-    return out.drop("_gid", "_slice", "_local", "_offset", "_local_run")
+    return out.drop("_slice", "_offset", "_local_run")
 
 
 def _grouped_histogram(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:

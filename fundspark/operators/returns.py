@@ -8,7 +8,7 @@ exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.columns import safe_ratio
@@ -18,10 +18,14 @@ def _series_window(key: str = "amfi_code", date: str = "date") -> Window:
     return Window.partitionBy(key).orderBy(date)
 
 
+def daily_return_column(key: str = "amfi_code") -> Column:
+    """nav / previous row's nav - 1 within each series (null on the first row)."""
+    return safe_ratio(F.col("nav"), F.lag("nav").over(_series_window(key))) - 1
+
+
 def daily_returns(nav: DataFrame, key: str = "amfi_code") -> DataFrame:
     """``daily_return`` = nav / previous row's nav - 1; null on each series' first row."""
-    prev = F.lag("nav").over(_series_window(key))
-    return nav.select(key, "date", "nav", (safe_ratio(F.col("nav"), prev) - 1).alias("daily_return"))
+    return nav.select(key, "date", "nav", daily_return_column(key).alias("daily_return"))
 
 
 def benchmark_returns(closes: DataFrame, index: str = "NIFTY100") -> DataFrame:
@@ -44,34 +48,48 @@ def drawdown_series(nav: DataFrame, key: str = "amfi_code") -> DataFrame:
     )
 
 
-def max_drawdown(drawdowns: DataFrame, key: str = "amfi_code") -> DataFrame:
-    """Deepest drawdown per fund with its peak, trough and recovery dates (yyyy-MM-dd).
+def drawdown_tagged(nav: DataFrame, key: str = "amfi_code") -> DataFrame:
+    """Rows with running peak, drawdown and the series' worst point (``_worst``).
+
+    The worst point is a whole-series window on the fund's own partition,
+    so it adds no exchange.
+    """
+    run = _series_window(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    peak = F.max("nav").over(run)
+    with_dd = nav.withColumns({"running_max": peak}).withColumn("drawdown", F.col("nav") / F.col("running_max") - 1)
+    worst = F.min(F.struct("drawdown", "date", "running_max")).over(Window.partitionBy(key))
+    return with_dd.withColumn("_worst", worst)
+
+
+def drawdown_parts() -> tuple[list, list]:
+    """Aggregates over :func:`drawdown_tagged` rows and the worst-drawdown columns.
 
     trough = first date at the deepest drawdown; peak = last date on or
     before it where nav equals the running peak; recovery = first date on or
     after it with nav at least the peak's nav, else ``Unrecovered``.
-    The whole-series minimum is a window over the fund's own partition, so
-    this adds no shuffle on top of :func:`drawdown_series`.
     """
-    whole = Window.partitionBy(key)
-    worst = F.min(F.struct("drawdown", "date", "running_max")).over(whole)
-    tagged = drawdowns.withColumn("_worst", worst)
     trough_date = F.col("_worst.date")
     peak_nav = F.col("_worst.running_max")
-    agg = tagged.groupBy(key).agg(
-        F.first("_worst.drawdown").alias("max_drawdown"),
+    aggs = [
+        F.first("_worst.drawdown").alias("_max_dd"),
         F.max(F.when((F.col("date") <= trough_date) & (F.col("nav") == F.col("running_max")), F.col("date"))).alias("_peak"),
         F.first(trough_date).alias("_trough"),
         F.min(F.when((F.col("date") >= trough_date) & (F.col("nav") >= peak_nav), F.col("date"))).alias("_recovery"),
-    )
+    ]
     fmt = "yyyy-MM-dd"
-    return agg.select(
-        key,
-        "max_drawdown",
+    finals = [
+        F.col("_max_dd").alias("max_drawdown"),
         F.date_format("_peak", fmt).alias("worst_drawdown_peak"),
         F.date_format("_trough", fmt).alias("worst_drawdown_trough"),
         F.coalesce(F.date_format("_recovery", fmt), F.lit("Unrecovered")).alias("worst_drawdown_recovery"),
-    )
+    ]
+    return aggs, finals
+
+
+def max_drawdown(nav: DataFrame, key: str = "amfi_code") -> DataFrame:
+    """Deepest drawdown per fund with its peak, trough and recovery dates (yyyy-MM-dd)."""
+    aggs, finals = drawdown_parts()
+    return drawdown_tagged(nav, key).groupBy(key).agg(*aggs).select(key, *finals)
 
 
 DAILY_RETURNS_SQL = """

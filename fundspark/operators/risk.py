@@ -16,64 +16,101 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.columns import safe_ratio
+from fundspark.operators.returns import daily_return_column, drawdown_parts, drawdown_tagged
 
 PERIODS_PER_YEAR = 252
 RISK_FREE_RATE = 0.065
 
 
-def fund_cagr(nav: DataFrame, years: Sequence[int] = (1, 3)) -> DataFrame:
-    """One- and three-year CAGR and whole-history CAGR of each fund.
+def cagr_parts(end, years: Sequence[int] = (1, 3)) -> tuple[list, list]:
+    """Aggregates over (date, nav) rows of one fund, and the CAGR columns built from them.
 
-    ``end`` is the latest date over all funds (a scalar subquery, evaluated
-    once). Each anchor is ``end`` minus N calendar years; a fund's value at an
-    anchor is its last NAV on or before it (backward as-of lookup, done as a
-    conditional ``max_by`` inside the per-fund aggregation).
+    ``end`` is the latest NAV date over all funds (a Column). A fund's value
+    at an anchor is its last NAV on or before it (a backward as-of lookup as
+    a conditional ``max_by`` inside the per-fund aggregation).
     """
-    end = nav.agg(F.max("date")).scalar()
     aggs = [
-        F.max_by("nav", "date").alias("_nav_end"),
+        F.max_by(F.when(F.col("date") <= end, F.col("nav")), F.when(F.col("date") <= end, F.col("date"))).alias("_nav_end"),
         F.min_by("nav", "date").alias("_nav_first"),
         F.min("date").alias("_first_date"),
     ]
+    finals = []
     for n in years:
         anchor = F.add_months(end, -12 * n)
         aggs.append(
             F.max_by(F.when(F.col("date") <= anchor, F.col("nav")), F.when(F.col("date") <= anchor, F.col("date"))).alias(f"_asof_{n}")
         )
-    per_fund = nav.where(F.col("date") <= end).groupBy("amfi_code").agg(*aggs)
-    cols = [F.col("amfi_code")]
-    for n in years:
         ratio = safe_ratio(F.col("_nav_end"), F.col(f"_asof_{n}"))
-        value = ratio - 1 if n == 1 else F.pow(ratio, 1.0 / n) - 1
-        cols.append(value.alias(f"cagr_{n}yr"))
+        finals.append((ratio - 1 if n == 1 else F.pow(ratio, 1.0 / n) - 1).alias(f"cagr_{n}yr"))
     days = F.datediff(end, F.col("_first_date"))
     whole = F.pow(safe_ratio(F.col("_nav_end"), F.col("_nav_first")), safe_ratio(F.lit(365.25), days)) - 1
-    cols.append(F.when(days != 0, whole).alias("cagr_5yr_max"))
-    return per_fund.select(*cols)
+    finals.append(F.when(days != 0, whole).alias("cagr_5yr_max"))
+    return aggs, finals
 
 
-def fund_sharpe_sortino(
-    returns: DataFrame, periods: int = PERIODS_PER_YEAR, risk_free: float = RISK_FREE_RATE
-) -> DataFrame:
-    """Annualised Sharpe and Sortino ratios per fund (sample deviation).
+def fund_cagr(nav: DataFrame, years: Sequence[int] = (1, 3)) -> DataFrame:
+    """One- and three-year CAGR and whole-history CAGR of each fund.
 
-    Sortino's downside deviation is the root of the mean of r*r over the
-    negative returns only. Either ratio is null when its denominator is
-    null or zero.
+    ``end`` is the latest date over all funds, a scalar subquery evaluated
+    once; anchors are ``end`` minus N calendar years (29 February becomes
+    28 February, as ``add_months`` does).
     """
+    end = nav.agg(F.max("date")).scalar()
+    aggs, finals = cagr_parts(end, years)
+    return nav.groupBy("amfi_code").agg(*aggs).select("amfi_code", *finals)
+
+
+def sharpe_parts(periods: int = PERIODS_PER_YEAR, risk_free: float = RISK_FREE_RATE) -> tuple[list, list]:
+    """Aggregates over ``daily_return`` and the Sharpe and Sortino columns built from them."""
     r = F.col("daily_return")
-    stats = returns.groupBy("amfi_code").agg(
+    aggs = [
         F.avg(r).alias("_mean"),
         F.stddev_samp(r).alias("_sd"),
         F.avg(F.when(r < 0, r * r)).alias("_down_sq"),
-    )
+    ]
     excess = F.col("_mean") * periods - risk_free
     root_p = math.sqrt(periods)
-    return stats.select(
-        "amfi_code",
+    finals = [
         safe_ratio(excess, F.col("_sd") * root_p).alias("sharpe_ratio"),
         safe_ratio(excess, F.sqrt("_down_sq") * root_p).alias("sortino_ratio"),
-    )
+    ]
+    return aggs, finals
+
+
+def fund_sharpe_sortino(
+    returns: DataFrame, periods: int = PERIODS_PER_YEAR, risk_free: float = RISK_FREE_RATE
+) -> DataFrame:
+    """Annualised Sharpe and Sortino ratios per fund (sample deviation).
+
+    Sortino's downside deviation is the root of the mean of r*r over the
+    negative returns only. Either ratio is null when its denominator is
+    null or zero.
+    """
+    aggs, finals = sharpe_parts(periods, risk_free)
+    return returns.groupBy("amfi_code").agg(*aggs).select("amfi_code", *finals)
+
+
+def alpha_beta_parts(min_obs: int = 30, periods: int = PERIODS_PER_YEAR) -> tuple[list, list]:
+    """Regression aggregates of ``daily_return`` on ``index_return`` and the alpha/beta columns."""
+    y, x = F.col("daily_return"), F.col("index_return")
+    aggs = [
+        F.regr_count(y, x).alias("_pairs"),
+        F.regr_slope(y, x).alias("_slope"),
+        F.regr_intercept(y, x).alias("_intercept"),
+    ]
+    enough = F.col("_pairs") >= min_obs
+    finals = [
+        F.col("_pairs").cast("long").alias("pairs"),
+        F.when(enough, F.col("_intercept") * periods).alias("alpha"),
+        F.when(enough, F.col("_slope")).alias("beta"),
+    ]
+    return aggs, finals
+
+
+def with_index_returns(returns: DataFrame, index_returns: DataFrame) -> DataFrame:
+    """Attach the index's return of the same day (broadcast: one row per trading day)."""
+    idx = F.broadcast(index_returns.select("date", F.col("index_return")))
+    return returns.join(idx, "date", "left")
 
 
 def fund_alpha_beta(
@@ -89,25 +126,34 @@ def fund_alpha_beta(
     calendar), so they are broadcast; a left join keeps funds without any
     overlapping day. Only funds in the fund master are reported.
     """
-    idx = F.broadcast(index_returns.select("date", F.col("index_return")))
-    paired = returns.join(idx, "date", "left")
-    y, x = F.col("daily_return"), F.col("index_return")
-    stats = paired.groupBy("amfi_code").agg(
-        F.regr_count(y, x).alias("pairs"),
-        F.regr_slope(y, x).alias("_slope"),
-        F.regr_intercept(y, x).alias("_intercept"),
-    )
-    enough = F.col("pairs") >= min_obs
-    out = stats.select(
-        "amfi_code",
-        F.col("pairs").cast("long").alias("pairs"),
-        F.when(enough, F.col("_intercept") * periods).alias("alpha"),
-        F.when(enough, F.col("_slope")).alias("beta"),
-    )
+    aggs, finals = alpha_beta_parts(min_obs, periods)
+    out = with_index_returns(returns, index_returns).groupBy("amfi_code").agg(*aggs).select("amfi_code", *finals)
     names = funds.select("amfi_code", "scheme_name")
     return out.join(names, "amfi_code", "inner").select("amfi_code", "scheme_name", "pairs", "alpha", "beta")
 
 
+def fund_metrics(nav: DataFrame, index_returns: DataFrame) -> DataFrame:
+    """Every per-fund measure of the scorecard in one pass over the NAV partitioning.
+
+    Returns, running peak and drawdown come from windows that share one
+    ordering per fund; the index returns are broadcast; CAGR, Sharpe,
+    Sortino, alpha, beta and the worst drawdown then come from a single
+    ``groupBy("amfi_code")``. After the NAV cleaning shuffle there is no
+    further exchange of fund rows.
+    """
+    end = nav.agg(F.max("date")).scalar()
+    series = drawdown_tagged(
+        nav.select("amfi_code", "date", "nav", daily_return_column().alias("daily_return"))
+    )
+    paired = with_index_returns(series, index_returns)
+    c_aggs, c_fin = cagr_parts(end)
+    s_aggs, s_fin = sharpe_parts()
+    a_aggs, a_fin = alpha_beta_parts()
+    d_aggs, d_fin = drawdown_parts()
+    agg = paired.groupBy("amfi_code").agg(*c_aggs, *s_aggs, *a_aggs, *d_aggs)
+    return agg.select("amfi_code", *c_fin, *s_fin, *a_fin, *d_fin)
+
+
 def _tail_mean(returns: DataFrame, var_col) -> DataFrame:
     """Per fund: the given VaR and the mean of returns at or below it."""
     r = F.col("daily_return")

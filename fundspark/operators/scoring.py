@@ -63,30 +63,20 @@ def percentile_scores(df: DataFrame, key: str, metrics: Sequence[tuple[str, bool
 
 def fund_scorecard(
     funds: DataFrame,
-    cagr: DataFrame,
-    sharpe: DataFrame,
-    alpha_beta: DataFrame,
-    drawdown: DataFrame,
-    nav_funds: DataFrame,
+    metrics: DataFrame,
     weights: Sequence[tuple[str, float, bool]] = SCORE_WEIGHTS,
 ) -> DataFrame:
     """Composite weighted percentile score and 1..n rank of every fund.
 
-    ``nav_funds`` is the distinct fund ids present in NAV; only funds in
-    both it and the fund master are scored. A null metric nulls the score,
-    which ranks last; ties rank by ``amfi_code``.
+    ``metrics`` is one row per fund present in NAV (see
+    :func:`fundspark.operators.risk.fund_metrics`); only funds in both it
+    and the fund master are scored. A null metric nulls the score, which
+    ranks last; ties rank by ``amfi_code``.
     """
     base = funds.select("amfi_code", "scheme_name", "fund_house", "category", "plan", "expense_ratio_pct")
-    base = base.join(nav_funds, "amfi_code", "left_semi")
-    joined = (
-        base.join(cagr, "amfi_code", "left")
-        .join(sharpe, "amfi_code", "left")
-        .join(alpha_beta.select("amfi_code", "alpha", "beta"), "amfi_code", "left")
-        .join(drawdown, "amfi_code", "left")
-    )
-    # One row per fund: stored once so the NAV plan behind every metric runs
+    # One row per fund: stored once so the NAV plan behind the metrics runs
     # once, however many times the ranking steps read it.
-    joined = reliable_checkpoint(joined)
+    joined = reliable_checkpoint(base.join(metrics, "amfi_code", "inner"))
     scores = percentile_scores(joined, "amfi_code", [(m, asc) for m, _, asc in weights])
     composite = None
     for m, w, _ in weights:

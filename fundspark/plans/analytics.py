@@ -42,16 +42,13 @@ class FundMetrics:
         return risk.fund_alpha_beta(self.returns, self.index_returns, self.t.funds)
 
     def drawdown(self) -> DataFrame:
-        return returns.max_drawdown(returns.drawdown_series(self.t.nav))
+        return returns.max_drawdown(self.t.nav)
 
     def var(self, level: float = 0.95) -> DataFrame:
         return risk.fund_var_cvar(self.returns, self.t.funds, level)
 
     def scorecard(self) -> DataFrame:
-        nav_funds = self.t.nav.select("amfi_code").distinct()
-        return scoring.fund_scorecard(
-            self.t.funds, self.cagr(), self.sharpe(), self.alpha_beta(), self.drawdown(), nav_funds
-        )
+        return scoring.fund_scorecard(self.t.funds, risk.fund_metrics(self.t.nav, self.index_returns))
 
 
 def daily_returns(spark: SparkSession, source_dir: str) -> DataFrame:
