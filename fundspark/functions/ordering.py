@@ -60,6 +60,25 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str) -
     return out.drop("_gid", "_slice", "_local", "_offset")
 
 
+def sequential_ids(df: DataFrame, name: str) -> DataFrame:
+    """Add ``name`` = 1..n in the DataFrame's current partition order (load order).
+
+    No shuffle: rows are numbered within their partition and shifted by
+    the row counts of earlier partitions (one small aggregate, broadcast).
+    """
+    tagged = df.withColumn("_gid", F.monotonically_increasing_id()).withColumns(
+        {
+            "_slice": F.shiftright(F.col("_gid"), _LOCAL_BITS),
+            "_local": F.col("_gid").bitwiseAND((1 << _LOCAL_BITS) - 1),
+        }
+    )
+    offsets = _slice_offsets(tagged, F.lit(1).cast("long"))
+    out = tagged.join(F.broadcast(offsets), "_slice").withColumn(
+        name, (F.col("_offset") + F.col("_local") + 1).cast("long")
+    )
+    return out.drop("_gid", "_slice", "_local", "_offset")
+
+
 def running_total(
     df: DataFrame, order: Sequence[str], weight: str, name: str
 ) -> DataFrame:

@@ -142,6 +142,16 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def _findings(df: DataFrame, check: str, table: F.Column, metrics: Sequence[tuple[str, str, bool]]) -> DataFrame:
+    """Unpivot the named metric columns of ``df`` into (check, table_name, metric, value, status)."""
+    cells = ", ".join(f"'{label}', CAST({col} AS DOUBLE), {str(problem).lower()}" for label, col, problem in metrics)
+    long = df.select("*", table.alias("_table")).selectExpr(
+        "_table", f"stack({len(metrics)}, {cells}) AS (metric, value, problem)"
+    )
+    status = F.when(F.col("problem") & (F.coalesce(F.col("value"), F.lit(0.0)) > 0), "warn").otherwise("info")
+    return long.select(F.lit(check).alias("check"), F.col("_table").alias("table_name"), "metric", "value", status.alias("status"))
+
+
 def quality_report(
     catalog: DataFrame, nulls: DataFrame, below_min: DataFrame, coverage: DataFrame
 ) -> DataFrame:
@@ -149,24 +159,18 @@ def quality_report(
 
     ``status`` is ``info`` for descriptive figures and ``warn`` for a
     non-zero count of a problem (SIPs under the minimum, ids missing on one
-    side, nulls).
+    side, nulls). Each check's one-row (or one-row-per-table) result is
+    unpivoted once, so every check runs once.
     """
-    def finding(df: DataFrame, check: str, table: F.Column, metric: str, value: F.Column, problem: bool) -> DataFrame:
-        v = value.cast("double")
-        status = F.when(F.lit(problem) & (F.coalesce(v, F.lit(0.0)) > 0), "warn").otherwise("info")
-        return df.select(F.lit(check).alias("check"), table.alias("table_name"), F.lit(metric).alias("metric"), v.alias("value"), status.alias("status"))
-
     parts = [
-        finding(catalog, "catalog", F.col("table_name"), "rows", F.col("rows"), False),
-        finding(catalog, "catalog", F.col("table_name"), "columns", F.col("columns"), False),
-        finding(nulls, "null_profile", F.concat_ws(".", "table_name", "column_name"), "null_count", F.col("null_count"), True),
-        finding(nulls, "null_profile", F.concat_ws(".", "table_name", "column_name"), "null_pct", F.col("null_pct"), True),
-        finding(below_min, "sip_below_minimum", F.lit("investor_transactions"), "below_min_count", F.col("below_min_count"), True),
-        finding(below_min, "sip_below_minimum", F.lit("investor_transactions"), "min_amount", F.col("min_amount"), False),
-        finding(coverage, "key_coverage", F.lit("fund_master"), "master_funds", F.col("master_funds"), False),
-        finding(coverage, "key_coverage", F.lit("nav_history"), "nav_funds", F.col("nav_funds"), False),
-        finding(coverage, "key_coverage", F.lit("fund_master"), "funds_without_nav", F.col("funds_without_nav"), True),
-        finding(coverage, "key_coverage", F.lit("nav_history"), "nav_ids_not_in_master", F.col("nav_ids_not_in_master"), True),
+        _findings(catalog, "catalog", F.col("table_name"), [("rows", "rows", False), ("columns", "columns", False)]),
+        _findings(nulls, "null_profile", F.concat_ws(".", "table_name", "column_name"),
+                  [("null_count", "null_count", True), ("null_pct", "null_pct", True)]),
+        _findings(below_min, "sip_below_minimum", F.lit("investor_transactions"),
+                  [("below_min_count", "below_min_count", True), ("min_amount", "min_amount", False)]),
+        _findings(coverage, "key_coverage", F.lit("fund_master/nav_history"),
+                  [("master_funds", "master_funds", False), ("nav_funds", "nav_funds", False),
+                   ("funds_without_nav", "funds_without_nav", True), ("nav_ids_not_in_master", "nav_ids_not_in_master", True)]),
     ]
     return _union(parts)
 

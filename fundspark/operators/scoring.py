@@ -167,3 +167,50 @@ def recommend_funds(funds: DataFrame, performance: DataFrame, appetite: str, k:
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "amfi_code", "scheme_name", "risk_category", "sharpe_ratio",
     )
+
+
+# Scorecard over the per-fund measures; percentile score = 100 * average rank / non-null count.
+FUND_SCORECARD_SQL = """
+fund_scorecard AS (
+    WITH base AS (
+        SELECT f.amfi_code, f.scheme_name, f.fund_house, f.category, f.plan, f.expense_ratio_pct,
+               c.cagr_1yr, c.cagr_3yr, c.cagr_5yr_max, s.sharpe_ratio, s.sortino_ratio,
+               a.alpha, a.beta, d.max_drawdown, d.worst_drawdown_peak, d.worst_drawdown_trough,
+               d.worst_drawdown_recovery
+        FROM clean_fund_master f
+        JOIN fund_cagr c ON c.amfi_code = f.amfi_code
+        LEFT JOIN fund_sharpe_sortino s ON s.amfi_code = f.amfi_code
+        LEFT JOIN (SELECT * FROM fund_alpha_beta) a ON a.amfi_code = f.amfi_code
+        LEFT JOIN max_drawdown d ON d.amfi_code = f.amfi_code
+    ), ranked AS (
+        SELECT *,
+            CASE WHEN cagr_3yr IS NULL THEN NULL ELSE 100.0 *
+                ((SELECT count(*) FROM base b WHERE b.cagr_3yr < base.cagr_3yr)
+                 + ((SELECT count(*) FROM base b WHERE b.cagr_3yr = base.cagr_3yr) + 1) / 2.0)
+                / (SELECT count(cagr_3yr) FROM base) END AS s1,
+            CASE WHEN sharpe_ratio IS NULL THEN NULL ELSE 100.0 *
+                ((SELECT count(*) FROM base b WHERE b.sharpe_ratio < base.sharpe_ratio)
+                 + ((SELECT count(*) FROM base b WHERE b.sharpe_ratio = base.sharpe_ratio) + 1) / 2.0)
+                / (SELECT count(sharpe_ratio) FROM base) END AS s2,
+            CASE WHEN alpha IS NULL THEN NULL ELSE 100.0 *
+                ((SELECT count(*) FROM base b WHERE b.alpha < base.alpha)
+                 + ((SELECT count(*) FROM base b WHERE b.alpha = base.alpha) + 1) / 2.0)
+                / (SELECT count(alpha) FROM base) END AS s3,
+            CASE WHEN expense_ratio_pct IS NULL THEN NULL ELSE 100.0 *
+                ((SELECT count(*) FROM base b WHERE b.expense_ratio_pct > base.expense_ratio_pct)
+                 + ((SELECT count(*) FROM base b WHERE b.expense_ratio_pct = base.expense_ratio_pct) + 1) / 2.0)
+                / (SELECT count(expense_ratio_pct) FROM base) END AS s4,
+            CASE WHEN max_drawdown IS NULL THEN NULL ELSE 100.0 *
+                ((SELECT count(*) FROM base b WHERE b.max_drawdown < base.max_drawdown)
+                 + ((SELECT count(*) FROM base b WHERE b.max_drawdown = base.max_drawdown) + 1) / 2.0)
+                / (SELECT count(max_drawdown) FROM base) END AS s5
+        FROM base
+    ), scored AS (
+        SELECT *, 0.30 * s1 + 0.25 * s2 + 0.20 * s3 + 0.15 * s4 + 0.10 * s5 AS composite_score FROM ranked
+    )
+    SELECT row_number() OVER (ORDER BY composite_score DESC NULLS LAST, amfi_code) AS rank_overall,
+           amfi_code, scheme_name, fund_house, category, plan, cagr_1yr, cagr_3yr, cagr_5yr_max,
+           sharpe_ratio, sortino_ratio, alpha, beta, max_drawdown, expense_ratio_pct, composite_score,
+           worst_drawdown_peak, worst_drawdown_trough, worst_drawdown_recovery
+    FROM scored
+)"""

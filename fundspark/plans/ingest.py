@@ -13,8 +13,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundspark.functions.ordering import sequential_ids
 from fundspark.operators import cleaning, quality
-from fundspark.plans.outputs import output_root, publish
+from fundspark.plans.outputs import output_root, publish, publish_counted
 from fundspark.plans.tables import FundTables
 from fundspark.sources.feeds import RAW_FEEDS, feed_catalog as catalog_of
 from fundspark.sources.payloads import flatten_nav_payloads as flatten, latest_payload_nav
@@ -111,11 +112,8 @@ def _checked_tables(cleaned: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def _with_row_ids(df: DataFrame, name: str) -> DataFrame:
-    """Surrogate ids 1..n in load order (distributed numbering, no single task)."""
-    from fundspark.functions.ordering import global_row_number
-
-    ordered = df.withColumn("_load_order", F.monotonically_increasing_id())
-    return global_row_number(ordered, [F.col("_load_order")], name).drop("_load_order")
+    """Surrogate ids 1..n in load order (no shuffle, no single task)."""
+    return sequential_ids(df, name)
 
 
 PERFORMANCE_LOAD_COLUMNS = (
@@ -160,22 +158,19 @@ def load_fund_warehouse(spark: SparkSession, source_dir: str, out_dir: str | Non
     cleaned["fact_performance"] = cleaned["fact_performance"].select(*PERFORMANCE_LOAD_COLUMNS)
     cleaned["dim_date"] = t.calendar
     stored: dict[str, DataFrame] = {}
-    sources: dict[str, DataFrame] = {}
+    source_rows: dict[str, int] = {}
     for name, df in cleaned.items():
-        sources[name] = df
         to_write = _with_row_ids(df, ROW_ID_TABLES[name]) if name in ROW_ID_TABLES else df
-        stored[name] = publish(to_write, f"{folder}/{name}")
+        stored[name], source_rows[name] = publish_counted(to_write, f"{folder}/{name}")
     checks = quality.constraint_violations(_checked_tables(stored))
     blocking = F.struct("table_name", "rule").isin([F.struct(F.lit(a), F.lit(b)) for a, b in BLOCKING_RULES])
     failures = checks.where(blocking & (F.col("violations") > 0)).count()
-    counts = None
-    for name in cleaned:
-        one = sources[name].agg(F.count(F.lit(1)).alias("source_rows")).select(
-            F.lit(name).alias("table_name"), F.col("source_rows").cast("long"),
-        )
-        loaded = stored[name].agg(F.count(F.lit(1)).alias("loaded_rows"))
-        one = one.join(loaded.withColumn("table_name", F.lit(name)), "table_name", "inner")
-        counts = one if counts is None else counts.unionByName(one)
+    loaded = None
+    for name, df in stored.items():
+        one = df.agg(F.count(F.lit(1)).cast("long").alias("loaded_rows")).select(F.lit(name).alias("table_name"), "loaded_rows")
+        loaded = one if loaded is None else loaded.unionByName(one)
+    sources = spark.createDataFrame(list(source_rows.items()), "table_name string, source_rows long")
+    counts = sources.join(loaded, "table_name", "left").select("table_name", "source_rows", "loaded_rows")
     result = publish(counts, f"{folder}/_counts")
     if failures == 0:
         log = spark.createDataFrame([(folder, time.time())], "folder string, committed_at double")

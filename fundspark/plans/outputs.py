@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from fundspark.session import warehouse_dir
 
@@ -29,6 +30,22 @@ def publish(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def publish_json(df: DataFrame, path: str) -> None:
-    """Replace ``path`` with ``df`` as JSON lines, writing null fields explicitly."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+def publish_counted(df: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """As :func:`publish`, also returning the number of rows written.
+
+    The count is an observed metric of the write job itself, so it costs
+    no second pass over the data.
+    """
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path), int(obs.get["rows"])
+
+
+def publish_json(df: DataFrame, path: str) -> int:
+    """Replace ``path`` with ``df`` as JSON lines, writing null fields explicitly.
+
+    Returns the number of rows written (observed during the write).
+    """
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    return int(obs.get["rows"])

@@ -320,12 +320,5 @@ def export_dashboard(spark: SparkSession, source_dir: str, out_dir: str | None =
     for name, job in DASHBOARD_DATASETS.items():
         path = f"{root}/{name}"
         df = job(spark, source_dir, scorecard=card) if name in ("scorecard", "nav_trend") else job(spark, source_dir)
-        publish_json(null_non_finite(df), path)
-        summary.append((name, path))
-    written = None
-    for name, path in summary:
-        one = spark.read.json(path).agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
-            F.lit(name).alias("dataset"), "rows", F.lit(path).alias("path")
-        )
-        written = one if written is None else written.unionByName(one)
-    return written
+        summary.append((name, publish_json(null_non_finite(df), path), path))
+    return spark.createDataFrame(summary, "dataset string, rows long, path string")
