@@ -4,16 +4,13 @@ Spark's ``row_number().over(Window.orderBy(...))`` with no partition moves
 every row into one task. These helpers get the same answers with one range
 shuffle instead:
 
-1. ``repartitionByRange`` with an explicit partition count splits the rows
-   into ordered, balanced slices (adaptive execution leaves an explicit
-   count alone, so every branch of the plan sees the same slices, and the
-   exchange is computed once and reused);
-2. each slice is numbered or summed locally;
+1. ``repartitionByRange`` splits the rows into ordered, balanced slices,
+   and each row is tagged with its slice and its position in the slice;
+2. the tagged rows are written once to the shared checkpoint folder, so
+   the numbering and the slice totals read the very same slices (a range
+   exchange that was recomputed could cut different slices);
 3. the slice totals (one row per slice, so bounded by the partition count)
    become offsets that are broadcast back.
-
-Per-slice totals do not depend on the order of rows inside a slice, so a
-retried task cannot make the two branches disagree.
 """
 
 from __future__ import annotations
@@ -24,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.joins import join_null_safe
+from fundspark.session import reliable_checkpoint
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -47,12 +45,12 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str) -
     """Add ``name`` = 1..n following ``order`` (ties in any order), fully distributed."""
     n = slice_count(df.sparkSession)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_gid", F.monotonically_increasing_id()).withColumns(
+    tagged = reliable_checkpoint(ranged.withColumn("_gid", F.monotonically_increasing_id()).withColumns(
         {
             "_slice": F.shiftright(F.col("_gid"), _LOCAL_BITS),
             "_local": F.col("_gid").bitwiseAND((1 << _LOCAL_BITS) - 1),
         }
-    )
+    ))
     offsets = _slice_offsets(tagged, F.lit(1).cast("long"))
     out = tagged.join(F.broadcast(offsets), "_slice").withColumn(
         name, (F.col("_offset") + F.col("_local") + 1).cast("long")
@@ -63,15 +61,16 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str) -
 def sequential_ids(df: DataFrame, name: str) -> DataFrame:
     """Add ``name`` = 1..n in the DataFrame's current partition order (load order).
 
-    No shuffle: rows are numbered within their partition and shifted by
-    the row counts of earlier partitions (one small aggregate, broadcast).
+    No shuffle: rows are numbered within their partition (stored once, so
+    the numbering and the counts agree) and shifted by the row counts of
+    earlier partitions (one small aggregate, broadcast).
     """
-    tagged = df.withColumn("_gid", F.monotonically_increasing_id()).withColumns(
+    tagged = reliable_checkpoint(df.withColumn("_gid", F.monotonically_increasing_id()).withColumns(
         {
             "_slice": F.shiftright(F.col("_gid"), _LOCAL_BITS),
             "_local": F.col("_gid").bitwiseAND((1 << _LOCAL_BITS) - 1),
         }
-    )
+    ))
     offsets = _slice_offsets(tagged, F.lit(1).cast("long"))
     out = tagged.join(F.broadcast(offsets), "_slice").withColumn(
         name, (F.col("_offset") + F.col("_local") + 1).cast("long")
@@ -88,7 +87,7 @@ def running_total(
     histogram do), which makes the local sums deterministic.
     """
     n = slice_count(df.sparkSession)
-    tagged = df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
+    tagged = reliable_checkpoint(df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()))
     offsets = _slice_offsets(tagged, F.col(weight))
     within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
