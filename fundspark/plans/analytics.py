@@ -86,6 +86,18 @@ def max_drawdown(spark: SparkSession, source_dir: str) -> DataFrame:
     return FundMetrics(spark, source_dir).drawdown()
 
 
+def fund_risk_metrics(spark: SparkSession, source_dir: str, index: str = "NIFTY100") -> DataFrame:
+    """All per-fund growth and risk measures in one table, computed in a single pass.
+
+    CAGR (1, 3 years, whole history), Sharpe, Sortino, alpha, beta, pairs
+    and the worst drawdown with its dates, for every fund in the NAV feed,
+    with its scheme name when the fund master knows it.
+    """
+    m = FundMetrics(spark, source_dir, index)
+    names = m.t.funds.select("amfi_code", "scheme_name")
+    return risk.fund_metrics(m.t.nav, m.index_returns).join(names, "amfi_code", "left")
+
+
 def fund_scorecard(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Composite score and overall rank of every fund (written as the scorecard report)."""
     card = FundMetrics(spark, source_dir).scorecard()
