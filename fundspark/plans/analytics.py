@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.operators import investors, portfolio, returns, risk, scoring
-from fundspark.plans.outputs import output_root, publish
+from fundspark.plans.outputs import output_root, publish, run_concurrently
 from fundspark.plans.tables import FundTables
 
 
@@ -173,9 +173,12 @@ def fund_analytics_refresh(spark: SparkSession, source_dir: str, out_dir: str |
     """Scorecard plus the alpha/beta and VaR/CVaR reports, all written; returns the scorecard."""
     root = output_root(spark, source_dir, out_dir)
     m = FundMetrics(spark, source_dir)
-    publish(m.alpha_beta(), f"{root}/reports/fund_alpha_beta")
-    publish(m.var(), f"{root}/reports/fund_var_cvar")
-    return fund_scorecard(spark, source_dir, out_dir)
+    done = run_concurrently({
+        "alpha_beta": lambda: publish(m.alpha_beta(), f"{root}/reports/fund_alpha_beta"),
+        "var": lambda: publish(m.var(), f"{root}/reports/fund_var_cvar"),
+        "scorecard": lambda: fund_scorecard(spark, source_dir, out_dir),
+    })
+    return done["scorecard"]
 
 
 # --- investors and portfolios -------------------------------------------------------
@@ -232,10 +235,13 @@ def sector_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
 def advanced_analytics_refresh(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tail risk, SIP continuity and concentration reports written; returns the cohort summary."""
     root = output_root(spark, source_dir, out_dir)
-    publish(FundMetrics(spark, source_dir).var(), f"{root}/reports/fund_var_cvar")
-    publish(sip_continuity(spark, source_dir), f"{root}/reports/sip_continuity")
-    publish(sector_hhi(spark, source_dir), f"{root}/reports/sector_hhi")
-    return publish(cohort_summary(spark, source_dir), f"{root}/reports/cohort_summary")
+    done = run_concurrently({
+        "var": lambda: publish(FundMetrics(spark, source_dir).var(), f"{root}/reports/fund_var_cvar"),
+        "gaps": lambda: publish(sip_continuity(spark, source_dir), f"{root}/reports/sip_continuity"),
+        "hhi": lambda: publish(sector_hhi(spark, source_dir), f"{root}/reports/sector_hhi"),
+        "cohorts": lambda: publish(cohort_summary(spark, source_dir), f"{root}/reports/cohort_summary"),
+    })
+    return done["cohorts"]
 
 
 def leader_ids(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.ordering import sequential_ids
 from fundspark.operators import cleaning, quality
-from fundspark.plans.outputs import output_root, publish, publish_counted
+from fundspark.plans.outputs import output_root, publish, publish_counted, run_concurrently
 from fundspark.plans.tables import FundTables
 from fundspark.sources.feeds import RAW_FEEDS, feed_catalog as catalog_of
 from fundspark.sources.payloads import flatten_nav_payloads as flatten, latest_payload_nav
@@ -157,11 +157,15 @@ def load_fund_warehouse(spark: SparkSession, source_dir: str, out_dir: str | Non
     cleaned = t.cleaned()
     cleaned["fact_performance"] = cleaned["fact_performance"].select(*PERFORMANCE_LOAD_COLUMNS)
     cleaned["dim_date"] = t.calendar
-    stored: dict[str, DataFrame] = {}
-    source_rows: dict[str, int] = {}
-    for name, df in cleaned.items():
-        to_write = _with_row_ids(df, ROW_ID_TABLES[name]) if name in ROW_ID_TABLES else df
-        stored[name], source_rows[name] = publish_counted(to_write, f"{folder}/{name}")
+    def write(name: str, df: DataFrame):
+        def task():
+            to_write = _with_row_ids(df, ROW_ID_TABLES[name]) if name in ROW_ID_TABLES else df
+            return publish_counted(to_write, f"{folder}/{name}")
+        return task
+
+    written = run_concurrently({name: write(name, df) for name, df in cleaned.items()})
+    stored = {name: w[0] for name, w in written.items()}
+    source_rows = {name: w[1] for name, w in written.items()}
     checks = quality.constraint_violations(_checked_tables(stored))
     blocking = F.struct("table_name", "rule").isin([F.struct(F.lit(a), F.lit(b)) for a, b in BLOCKING_RULES])
     failures = checks.where(blocking & (F.col("violations") > 0)).count()

@@ -9,6 +9,8 @@ recomputing the lineage, and a lost executor cannot lose it.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -49,3 +51,16 @@ def publish_json(df: DataFrame, path: str) -> int:
     obs = Observation()
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("ignoreNullFields", False).json(path)
     return int(obs.get["rows"])
+
+
+def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 4) -> dict[str, object]:
+    """Run independent Spark actions from several driver threads at once.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    many small, independent writes (warehouse tables, dashboard datasets)
+    overlap instead of queueing one after the other. Results keep the
+    order of ``tasks``; the first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

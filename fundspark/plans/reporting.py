@@ -15,7 +15,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from fundspark.functions.columns import finite_or_null
 from fundspark.operators import dashboard, explore, reports
 from fundspark.plans import analytics
-from fundspark.plans.outputs import output_root, publish_json
+from fundspark.plans.outputs import output_root, publish_json, run_concurrently
 from fundspark.plans.tables import FundTables
 
 
@@ -315,10 +315,14 @@ def null_non_finite(df: DataFrame) -> DataFrame:
 def export_dashboard(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the twenty dashboard datasets as JSON folders; return (dataset, rows, path)."""
     root = f"{output_root(spark, source_dir, out_dir)}/dashboard"
-    summary = []
     card = analytics.fund_scorecard(spark, source_dir, out_dir)
-    for name, job in DASHBOARD_DATASETS.items():
-        path = f"{root}/{name}"
-        df = job(spark, source_dir, scorecard=card) if name in ("scorecard", "nav_trend") else job(spark, source_dir)
-        summary.append((name, publish_json(null_non_finite(df), path), path))
+
+    def export(name: str, job):
+        def task():
+            df = job(spark, source_dir, scorecard=card) if name in ("scorecard", "nav_trend") else job(spark, source_dir)
+            return publish_json(null_non_finite(df), f"{root}/{name}")
+        return task
+
+    rows = run_concurrently({name: export(name, job) for name, job in DASHBOARD_DATASETS.items()})
+    summary = [(name, n, f"{root}/{name}") for name, n in rows.items()]
     return spark.createDataFrame(summary, "dataset string, rows long, path string")
