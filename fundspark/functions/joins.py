@@ -23,3 +23,15 @@ def join_null_safe(
     cond = [left[k].eqNullSafe(renamed[f"__r_{k}"]) for k in keys]
     joined = left.join(renamed, cond, how)
     return joined.drop(*[f"__r_{k}" for k in keys])
+
+
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row DataFrame (a global figure) to every row of ``df``.
+
+    The single row is broadcast and joined on a constant key, so ``df``
+    keeps its partitioning and the figure is computed once, however many
+    expressions use it.
+    """
+    return df.withColumn("__one", F.lit(0)).join(
+        F.broadcast(one_row.withColumn("__one", F.lit(0))), "__one", "inner"
+    ).drop("__one")

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.columns import safe_ratio
+from fundspark.functions.joins import attach_row
 from fundspark.operators.returns import daily_return_column, drawdown_parts, drawdown_tagged
 
 PERIODS_PER_YEAR = 252
@@ -48,16 +49,21 @@ def cagr_parts(end, years: Sequence[int] = (1, 3)) -> tuple[list, list]:
     return aggs, finals
 
 
+def with_end_date(nav: DataFrame) -> DataFrame:
+    """NAV rows with ``_end``, the latest date over all funds (computed once, broadcast)."""
+    return attach_row(nav, nav.agg(F.max("date").alias("_end")))
+
+
 def fund_cagr(nav: DataFrame, years: Sequence[int] = (1, 3)) -> DataFrame:
     """One- and three-year CAGR and whole-history CAGR of each fund.
 
-    ``end`` is the latest date over all funds, a scalar subquery evaluated
-    once; anchors are ``end`` minus N calendar years (29 February becomes
-    28 February, as ``add_months`` does).
+    ``end`` is the latest date over all funds; anchors are ``end`` minus N
+    calendar years (29 February becomes 28 February, as ``add_months``
+    does).
     """
-    end = nav.agg(F.max("date")).scalar()
-    aggs, finals = cagr_parts(end, years)
-    return nav.groupBy("amfi_code").agg(*aggs).select("amfi_code", *finals)
+    aggs, finals = cagr_parts(F.col("_end"), years)
+    aggs.append(F.first("_end").alias("_end"))
+    return with_end_date(nav).groupBy("amfi_code").agg(*aggs).select("amfi_code", *finals)
 
 
 def sharpe_parts(periods: int = PERIODS_PER_YEAR, risk_free: float = RISK_FREE_RATE) -> tuple[list, list]:
@@ -141,12 +147,12 @@ def fund_metrics(nav: DataFrame, index_returns: DataFrame) -> DataFrame:
     ``groupBy("amfi_code")``. After the NAV cleaning shuffle there is no
     further exchange of fund rows.
     """
-    end = nav.agg(F.max("date")).scalar()
     series = drawdown_tagged(
         nav.select("amfi_code", "date", "nav", daily_return_column().alias("daily_return"))
     )
-    paired = with_index_returns(series, index_returns)
-    c_aggs, c_fin = cagr_parts(end)
+    paired = with_index_returns(with_end_date(series), index_returns)
+    c_aggs, c_fin = cagr_parts(F.col("_end"))
+    c_aggs.append(F.first("_end").alias("_end"))
     s_aggs, s_fin = sharpe_parts()
     a_aggs, a_fin = alpha_beta_parts()
     d_aggs, d_fin = drawdown_parts()

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundspark.functions.joins import attach_row
 from fundspark.functions.ordering import average_rank, global_row_number
 from fundspark.operators.returns import benchmark_returns
 from fundspark.session import reliable_checkpoint
@@ -99,21 +100,26 @@ def leading_ids(scorecard: DataFrame, n: int = 5) -> DataFrame:
     return scorecard.where(F.col("rank_overall") <= n).select("amfi_code", "scheme_name")
 
 
-def three_year_window(nav: DataFrame, years: int = 3):
-    """(start, end) Columns: end = latest NAV date, start = end minus ``years`` years."""
-    end = nav.agg(F.max("date")).scalar()
-    return F.add_months(end, -12 * years), end
+def in_trailing_window(df: DataFrame, nav: DataFrame, years: int = 3) -> DataFrame:
+    """Rows of ``df`` dated in [end - ``years`` years, end], end = latest NAV date.
+
+    The bounds are one broadcast row, computed once.
+    """
+    end = F.max("date")
+    bounds = nav.agg(F.add_months(end, -12 * years).alias("_start"), end.alias("_stop"))
+    kept = attach_row(df, bounds).where(F.col("date").between(F.col("_start"), F.col("_stop")))
+    return kept.drop("_start", "_stop")
 
 
 def rebased_growth(
     nav: DataFrame, closes: DataFrame, leaders: DataFrame, indices: Sequence[str] = ("NIFTY50", "NIFTY100"), years: int = 3
 ) -> DataFrame:
     """100 * value / first value in the window, for the leading funds and the indices."""
-    start, end = three_year_window(nav, years)
-    funds = nav.join(F.broadcast(leaders.select("amfi_code")), "amfi_code", "left_semi").where(
-        F.col("date").between(start, end)
-    ).select(F.col("amfi_code").cast("string").alias("series"), "date", F.col("nav").alias("value"))
-    idx = closes.where(F.col("index_name").isin(list(indices)) & F.col("date").between(start, end)).select(
+    chosen = nav.join(F.broadcast(leaders.select("amfi_code")), "amfi_code", "left_semi")
+    funds = in_trailing_window(chosen, nav, years).select(
+        F.col("amfi_code").cast("string").alias("series"), "date", F.col("nav").alias("value")
+    )
+    idx = in_trailing_window(closes.where(F.col("index_name").isin(list(indices))), nav, years).select(
         F.col("index_name").alias("series"), "date", F.col("close_value").alias("value")
     )
     both = funds.unionByName(idx)
@@ -129,13 +135,10 @@ def tracking_error(
     Fund returns are computed on the windowed NAV only, so the window's first
     row has none; index returns come from the index's full history.
     """
-    start, end = three_year_window(nav, years)
-    inside = nav.join(F.broadcast(leaders.select("amfi_code")), "amfi_code", "left_semi").where(
-        F.col("date").between(start, end)
-    )
+    inside = in_trailing_window(nav.join(F.broadcast(leaders.select("amfi_code")), "amfi_code", "left_semi"), nav, years)
     prev = F.lag("nav").over(Window.partitionBy("amfi_code").orderBy("date"))
     fund_r = inside.select("amfi_code", "date", (F.try_divide(F.col("nav"), prev) - 1).alias("fund_return"))
-    idx = benchmark_returns(closes, index).where(F.col("date").between(start, end)).select("date", "index_return")
+    idx = in_trailing_window(benchmark_returns(closes, index), nav, years).select("date", "index_return")
     paired = fund_r.join(F.broadcast(idx), "date", "left")
     diff = F.when(F.col("fund_return").isNotNull() & F.col("index_return").isNotNull(), F.col("fund_return") - F.col("index_return"))
     stats = paired.groupBy("amfi_code").agg(F.count(diff).alias("pairs"), F.stddev_samp(diff).alias("_sd"))
