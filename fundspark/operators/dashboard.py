@@ -390,3 +390,85 @@ SELECT max(month) AS latest_month, arg_max(sip_inflow_crore, month) AS latest_in
             ELSE round(100.0 * (arg_max(sip_inflow_crore, month) - arg_min(sip_inflow_crore, month)) / arg_min(sip_inflow_crore, month), 1) END AS growth_pct
 FROM clean_sip_inflows WHERE month IS NOT NULL
 """
+
+TAIL_RISK_BANDS_SQL = """
+SELECT amfi_code, scheme_name, v AS var_95_pct, c AS cvar_95_pct,
+       CASE WHEN v < -2 THEN 'severe' WHEN v < -1 THEN 'elevated' ELSE 'moderate' END AS var_band,
+       CASE WHEN c < -2.5 THEN 'severe' WHEN c < -1.5 THEN 'elevated' ELSE 'moderate' END AS cvar_band
+FROM (SELECT amfi_code, scheme_name, round(historical_var_95 * 100, 4) AS v, round(historical_cvar_95 * 100, 4) AS c
+      FROM fund_var_cvar)
+"""
+
+SCORECARD_BANDS_SQL = """
+SELECT rank_overall, amfi_code, scheme_name, fund_house, category, plan,
+       round(cagr_1yr * 100, 2) AS cagr_1yr_pct, round(cagr_3yr * 100, 2) AS cagr_3yr_pct,
+       round(sharpe_ratio, 2) AS sharpe_ratio, round(sortino_ratio, 2) AS sortino_ratio,
+       round(alpha * 100, 2) AS alpha_pct, round(max_drawdown * 100, 2) AS max_drawdown_pct, expense_ratio_pct,
+       round(composite_score, 2) AS composite_score,
+       CASE WHEN round(composite_score, 2) >= 75 THEN 'excellent' WHEN round(composite_score, 2) >= 55 THEN 'good'
+            WHEN round(composite_score, 2) >= 35 THEN 'average' ELSE 'below' END AS band
+FROM fund_scorecard
+"""
+
+HEADLINE_KPIS_SQL = """
+WITH t AS (
+    SELECT count(DISTINCT investor_id) AS total_investors, count(*) AS total_transactions,
+           count(*) FILTER (WHERE transaction_type = 'SIP') AS sip_count,
+           coalesce(sum(amount_inr) FILTER (WHERE transaction_type = 'SIP'), 0) AS sip_total,
+           count(*) FILTER (WHERE transaction_type = 'Lumpsum') AS lumpsum_count,
+           coalesce(sum(amount_inr) FILTER (WHERE transaction_type = 'Lumpsum'), 0) AS lumpsum_total,
+           count(*) FILTER (WHERE transaction_type = 'Redemption') AS redemption_count,
+           coalesce(sum(amount_inr) FILTER (WHERE transaction_type = 'Redemption'), 0) AS redemption_total
+    FROM clean_investor_transactions
+)
+SELECT (SELECT count(*) FROM clean_fund_master) AS total_schemes,
+       (SELECT count(DISTINCT fund_house) FROM clean_fund_master) AS fund_houses,
+       total_investors, total_transactions, sip_count, sip_total, lumpsum_count, lumpsum_total,
+       redemption_count, redemption_total, sip_total + lumpsum_total AS invested_total,
+       (SELECT sum(aum_crore) FROM clean_house_aum WHERE date = (SELECT max(date) FROM clean_house_aum)) AS total_aum_crore,
+       (SELECT arg_max(total_folios_crore, month) FROM clean_folio_counts WHERE month IS NOT NULL) AS total_folios_crore,
+       (SELECT arg_max(sip_inflow_crore, month) FROM clean_sip_inflows WHERE month IS NOT NULL) AS latest_sip_inflow
+FROM t
+"""
+
+FUND_FACETS_SQL = """
+SELECT DISTINCT facet, value FROM (
+    SELECT 'fund_house' AS facet, f.fund_house AS value FROM clean_fund_master f JOIN clean_scheme_performance p USING (amfi_code)
+    UNION ALL SELECT 'category', f.category FROM clean_fund_master f JOIN clean_scheme_performance p USING (amfi_code)
+    UNION ALL SELECT 'plan', f.plan FROM clean_fund_master f JOIN clean_scheme_performance p USING (amfi_code)
+    UNION ALL SELECT 'risk_grade', p.risk_grade FROM clean_fund_master f JOIN clean_scheme_performance p USING (amfi_code)
+) WHERE value IS NOT NULL AND NOT (facet = 'risk_grade' AND value = '')
+"""
+
+SAMPLED_INDEX_TREND_SQL = """
+sampled_index_trend AS (
+    SELECT date, value, 100.0 * value / CASE WHEN first_value(value) OVER (ORDER BY i) = 0 THEN 1
+                                             ELSE first_value(value) OVER (ORDER BY i) END AS rebased
+    FROM (
+        SELECT date, round(close_value, 2) AS value, row_number() OVER (ORDER BY date) - 1 AS i
+        FROM clean_benchmark_closes WHERE index_name = 'NIFTY50' AND date IS NOT NULL
+    ) WHERE i % 5 = 0
+)"""
+
+SIP_VS_INDEX_SQL = """
+WITH m AS (SELECT strftime(date, '%Y-%m') AS month, arg_max(value, date) AS v FROM sampled_index_trend GROUP BY 1)
+SELECT s.month, s.sip_inflow_crore,
+       (SELECT arg_max(m.v, m.month) FROM m WHERE m.month <= s.month) AS index_value
+FROM clean_sip_inflows s
+"""
+
+FUND_SHORT_NAMES_SQL = """
+SELECT amfi_code,
+       CASE WHEN length(n) > 25 THEN substr(n, 1, 25) || '…' ELSE n END AS short_name,
+       CASE WHEN position(' MF' IN h1) > 0
+            THEN substr(h1, 1, position(' MF' IN h1) - 1) || substr(h1, position(' MF' IN h1) + 3) ELSE h1 END AS short_house
+FROM (
+    SELECT amfi_code,
+           trim(replace(replace(replace(replace(scheme_name, ' - Regular', ''), ' - Direct', ''), ' - Growth', ''), ' Plan', '')) AS n,
+           CASE WHEN position(' Mutual Fund' IN fund_house) > 0
+                THEN substr(fund_house, 1, position(' Mutual Fund' IN fund_house) - 1)
+                     || substr(fund_house, position(' Mutual Fund' IN fund_house) + 12)
+                ELSE fund_house END AS h1
+    FROM clean_fund_master
+)
+"""

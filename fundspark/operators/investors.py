@@ -119,3 +119,52 @@ def sip_continuity_summary(gaps: DataFrame) -> DataFrame:
 def at_risk_investors(gaps: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` at-risk investors by id (a top-k report)."""
     return gaps.where(F.col("is_at_risk")).orderBy("investor_id").limit(n)
+
+
+# DuckDB statements of the same results, over the cleaned transactions.
+INVESTOR_COHORT_TAGS_SQL = """
+SELECT t.transaction_id, t.investor_id, t.transaction_date, t.amfi_code, t.transaction_type, t.amount_inr,
+       CAST(year(f.first_date) AS INTEGER) AS cohort_year
+FROM clean_investor_transactions t
+JOIN (SELECT investor_id, min(transaction_date) AS first_date FROM clean_investor_transactions GROUP BY 1) f
+  ON f.investor_id = t.investor_id
+"""
+
+COHORT_SUMMARY_SQL = """
+WITH tagged AS (
+    SELECT t.*, CAST(year(f.first_date) AS INTEGER) AS cohort_year
+    FROM clean_investor_transactions t
+    JOIN (SELECT investor_id, min(transaction_date) AS first_date FROM clean_investor_transactions GROUP BY 1) f
+      ON f.investor_id = t.investor_id
+    WHERE f.first_date IS NOT NULL
+), per_fund AS (
+    SELECT cohort_year, amfi_code, sum(amount_inr) AS bought FROM tagged
+    WHERE transaction_type IN ('SIP', 'Lumpsum') GROUP BY 1, 2
+), top AS (
+    SELECT cohort_year, amfi_code FROM (
+        SELECT *, row_number() OVER (PARTITION BY cohort_year ORDER BY bought DESC, amfi_code) AS r FROM per_fund
+    ) WHERE r = 1
+)
+SELECT c.cohort_year, count(DISTINCT c.investor_id) AS active_investors,
+       coalesce(avg(c.amount_inr) FILTER (WHERE c.transaction_type = 'SIP'), 0) AS avg_sip_amount_inr,
+       coalesce(sum(c.amount_inr) FILTER (WHERE c.transaction_type IN ('SIP', 'Lumpsum')), 0) / 1e7 AS gross_invested_cr,
+       coalesce(sum(c.amount_inr) FILTER (WHERE c.transaction_type IN ('SIP', 'Lumpsum')), 0) / 1e7
+         - coalesce(sum(c.amount_inr) FILTER (WHERE c.transaction_type = 'Redemption'), 0) / 1e7 AS net_invested_cr,
+       CASE WHEN any_value(tp.amfi_code) IS NULL THEN 'N/A' ELSE any_value(fm.scheme_name) END AS top_fund
+FROM tagged c
+LEFT JOIN top tp ON tp.cohort_year = c.cohort_year
+LEFT JOIN clean_fund_master fm ON fm.amfi_code = tp.amfi_code
+GROUP BY c.cohort_year
+"""
+
+SIP_CONTINUITY_SQL = """
+sip_continuity AS (
+    WITH s AS (
+        SELECT investor_id, transaction_date,
+               transaction_date - lag(transaction_date) OVER (PARTITION BY investor_id ORDER BY transaction_date) AS gap
+        FROM clean_investor_transactions WHERE transaction_type = 'SIP' AND transaction_date IS NOT NULL
+    )
+    SELECT investor_id, count(*) AS num_sips, avg(gap) AS avg_gap_days, CAST(max(gap) AS BIGINT) AS max_gap_days,
+           max(gap) > 35 AS is_at_risk
+    FROM s GROUP BY investor_id HAVING count(*) >= 6
+)"""

@@ -61,3 +61,15 @@ SELECT sector, market_value_cr, 100.0 * market_value_cr / sum(market_value_cr) O
     FROM clean_portfolio_holdings h JOIN clean_fund_master f ON f.amfi_code = h.amfi_code
     WHERE f.category = 'Equity' GROUP BY h.sector
 )"""
+
+CONCENTRATION_EXTREMES_SQL = """
+SELECT * FROM (
+    SELECT 'least' AS concentration_group, CAST(row_number() OVER (ORDER BY sector_hhi, amfi_code) AS INTEGER) AS rank_in_group,
+           amfi_code, scheme_name, sector_hhi FROM sector_hhi
+) WHERE rank_in_group <= 10
+UNION ALL
+SELECT * FROM (
+    SELECT 'most' AS concentration_group, CAST(row_number() OVER (ORDER BY sector_hhi DESC, amfi_code) AS INTEGER) AS rank_in_group,
+           amfi_code, scheme_name, sector_hhi FROM sector_hhi
+) WHERE rank_in_group <= 10
+"""

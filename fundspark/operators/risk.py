@@ -382,3 +382,33 @@ SELECT amfi_code, date,
 FROM daily_returns
 WINDOW w AS (PARTITION BY amfi_code ORDER BY date ROWS BETWEEN 89 PRECEDING AND CURRENT ROW)
 """
+
+TAIL_RISK_EXTREMES_SQL = """
+SELECT * FROM (
+    SELECT 'riskiest' AS tail_group, CAST(row_number() OVER (ORDER BY historical_var_95, amfi_code) AS INTEGER) AS rank_in_group,
+           amfi_code, scheme_name, historical_var_95, historical_cvar_95 FROM fund_var_cvar
+) WHERE rank_in_group <= 5
+UNION ALL
+SELECT * FROM (
+    SELECT 'safest' AS tail_group, CAST(row_number() OVER (ORDER BY historical_var_95 DESC, amfi_code) AS INTEGER) AS rank_in_group,
+           amfi_code, scheme_name, historical_var_95, historical_cvar_95 FROM fund_var_cvar
+) WHERE rank_in_group <= 5
+"""
+
+RETURN_CORRELATION_SQL = """
+WITH ids AS (SELECT DISTINCT amfi_code FROM clean_nav_history ORDER BY amfi_code LIMIT 10),
+r AS (SELECT d.* FROM daily_returns d JOIN ids USING (amfi_code) WHERE d.daily_return IS NOT NULL),
+pairs AS (SELECT a.amfi_code AS fund_a, b.amfi_code AS fund_b FROM ids a, ids b),
+stats AS (
+    SELECT a.amfi_code AS fund_a, b.amfi_code AS fund_b, count(*) AS n,
+           regr_sxy(a.daily_return, b.daily_return) AS sxy, regr_sxx(a.daily_return, b.daily_return) AS sxx,
+           regr_syy(a.daily_return, b.daily_return) AS syy
+    FROM r a JOIN r b ON a.date = b.date GROUP BY 1, 2
+)
+SELECT p.fund_a, p.fund_b, fa.scheme_name AS scheme_name_a, fb.scheme_name AS scheme_name_b,
+       coalesce(s.n, 0) AS pairs,
+       CASE WHEN s.n >= 2 AND s.sxx > 0 AND s.syy > 0 THEN s.sxy / sqrt(s.sxx * s.syy) END AS correlation
+FROM pairs p LEFT JOIN stats s ON s.fund_a = p.fund_a AND s.fund_b = p.fund_b
+LEFT JOIN clean_fund_master fa ON fa.amfi_code = p.fund_a
+LEFT JOIN clean_fund_master fb ON fb.amfi_code = p.fund_b
+"""

@@ -217,3 +217,12 @@ fund_scorecard AS (
            worst_drawdown_peak, worst_drawdown_trough, worst_drawdown_recovery
     FROM scored
 )"""
+
+# Moderate appetite: the two middle risk categories, best reported Sharpe first.
+RECOMMEND_FUNDS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY p.sharpe_ratio DESC NULLS LAST, f.amfi_code) AS INTEGER) AS rank,
+       f.amfi_code, f.scheme_name, f.risk_category, p.sharpe_ratio
+FROM clean_fund_master f JOIN clean_scheme_performance p ON p.amfi_code = f.amfi_code
+WHERE f.risk_category IN ('Moderate', 'Moderately High')
+ORDER BY p.sharpe_ratio DESC NULLS LAST, f.amfi_code LIMIT 3
+"""

@@ -7,7 +7,9 @@ Tests run a query and its statement over the same files and compare.
 
 from __future__ import annotations
 
-from fundspark.operators import calendar, cleaning, dashboard, explore, portfolio, quality, reports, returns, risk, scoring
+from fundspark.operators import (
+    calendar, cleaning, dashboard, explore, investors, portfolio, quality, reports, returns, risk, scoring,
+)
 from fundspark.sqltext import with_parts
 
 # Raw column names and types of the feeds cleaned by stripping and deduplication.
@@ -103,4 +105,28 @@ def reference_statements() -> dict[str, str]:
     out["fund_scorecard"] = with_parts("SELECT * FROM fund_scorecard", *scorecard_parts)
     out["scorecard_leaders"] = with_parts("SELECT * FROM fund_scorecard WHERE rank_overall <= 10", *scorecard_parts)
     out["fund_analytics_refresh"] = out["fund_scorecard"]
+    out["scorecard_bands"] = with_parts(dashboard.SCORECARD_BANDS_SQL, *scorecard_parts)
+    var_parts = [nav, funds, returns.DAILY_RETURNS_SQL, risk.FUND_VAR_CVAR_SQL]
+    out["tail_risk_bands"] = with_parts(dashboard.TAIL_RISK_BANDS_SQL, *var_parts)
+    out["tail_risk_extremes"] = with_parts(risk.TAIL_RISK_EXTREMES_SQL, *var_parts)
+    out["return_correlation"] = with_parts(risk.RETURN_CORRELATION_SQL, nav, funds, returns.DAILY_RETURNS_SQL)
+    out["concentration_extremes"] = with_parts(
+        portfolio.CONCENTRATION_EXTREMES_SQL, funds, hold, portfolio.SECTOR_WEIGHTS_SQL, portfolio.SECTOR_HHI_SQL)
+    out["investor_cohort_tags"] = with_parts(investors.INVESTOR_COHORT_TAGS_SQL, tx)
+    out["cohort_summary"] = with_parts(investors.COHORT_SUMMARY_SQL, tx, funds)
+    out["advanced_analytics_refresh"] = out["cohort_summary"]
+    out["sip_continuity"] = with_parts("SELECT * FROM sip_continuity", tx, investors.SIP_CONTINUITY_SQL)
+    out["sip_continuity_summary"] = with_parts(
+        "SELECT count(*) AS eligible_investors, count(*) FILTER (WHERE is_at_risk) AS at_risk_investors, "
+        "CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count(*) FILTER (WHERE is_at_risk) / count(*) END AS at_risk_pct, "
+        "avg(avg_gap_days) AS mean_avg_gap_days FROM sip_continuity", tx, investors.SIP_CONTINUITY_SQL)
+    out["at_risk_investors"] = with_parts(
+        "SELECT * FROM sip_continuity WHERE is_at_risk ORDER BY investor_id LIMIT 10", tx, investors.SIP_CONTINUITY_SQL)
+    out["headline_kpis"] = with_parts(dashboard.HEADLINE_KPIS_SQL, funds, tx, c["house_aum"], c["folio_counts"], c["sip_inflows"])
+    out["fund_facets"] = with_parts(dashboard.FUND_FACETS_SQL, funds, perf)
+    out["sampled_index_trend"] = with_parts("SELECT * FROM sampled_index_trend", bench, dashboard.SAMPLED_INDEX_TREND_SQL)
+    out["sip_vs_index"] = with_parts(dashboard.SIP_VS_INDEX_SQL, bench, c["sip_inflows"], dashboard.SAMPLED_INDEX_TREND_SQL)
+    out["fund_short_names"] = with_parts(dashboard.FUND_SHORT_NAMES_SQL, funds)
+    out["recommend_funds"] = with_parts(scoring.RECOMMEND_FUNDS_SQL, funds, perf)
+    out["clean_investor_transactions"] = with_parts("SELECT * FROM clean_investor_transactions", tx)
     return out
