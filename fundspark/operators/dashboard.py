@@ -445,7 +445,7 @@ sampled_index_trend AS (
     SELECT date, value, 100.0 * value / CASE WHEN first_value(value) OVER (ORDER BY i) = 0 THEN 1
                                              ELSE first_value(value) OVER (ORDER BY i) END AS rebased
     FROM (
-        SELECT date, round(close_value, 2) AS value, row_number() OVER (ORDER BY date) - 1 AS i
+        SELECT date, CAST(round(CAST(close_value AS DECIMAL(38, 12)), 2) AS DOUBLE) AS value, row_number() OVER (ORDER BY date) - 1 AS i
         FROM clean_benchmark_closes WHERE index_name = 'NIFTY50' AND date IS NOT NULL
     ) WHERE i % 5 = 0
 )"""
@@ -472,3 +472,16 @@ FROM (
     FROM clean_fund_master
 )
 """
+
+SAMPLED_NAV_TREND_SQL = """
+WITH chosen AS (
+    SELECT n.amfi_code, f.scheme_name, n.date, CAST(round(CAST(n.nav AS DECIMAL(38, 12)), 2) AS DOUBLE) AS nav,
+           row_number() OVER (PARTITION BY n.amfi_code ORDER BY n.date) - 1 AS i
+    FROM clean_nav_history n JOIN clean_fund_master f ON f.amfi_code = n.amfi_code
+    WHERE n.amfi_code IN (SELECT amfi_code FROM fund_scorecard WHERE rank_overall <= 5) AND n.date >= DATE '2022-01-01'
+), kept AS (SELECT * FROM chosen WHERE i % 5 = 0)
+SELECT amfi_code, scheme_name, date, nav,
+       100.0 * nav / CASE WHEN first_value(nav) OVER (PARTITION BY amfi_code ORDER BY date) = 0 THEN 1
+                          ELSE first_value(nav) OVER (PARTITION BY amfi_code ORDER BY date) END AS rebased
+FROM kept
+"""

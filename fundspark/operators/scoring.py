@@ -226,3 +226,43 @@ FROM clean_fund_master f JOIN clean_scheme_performance p ON p.amfi_code = f.amfi
 WHERE f.risk_category IN ('Moderate', 'Moderately High')
 ORDER BY p.sharpe_ratio DESC NULLS LAST, f.amfi_code LIMIT 3
 """
+
+# Window of the last three years of NAV, shared by the two statements below.
+NAV_WINDOW_SQL = """
+nav_window AS (
+    SELECT CAST(max(date) - INTERVAL 3 YEAR AS DATE) AS start_date, max(date) AS end_date FROM clean_nav_history
+)"""
+
+REBASED_GROWTH_SQL = """
+WITH series AS (
+    SELECT CAST(n.amfi_code AS VARCHAR) AS series, n.date, n.nav AS value
+    FROM clean_nav_history n, nav_window w
+    WHERE n.amfi_code IN (SELECT amfi_code FROM fund_scorecard WHERE rank_overall <= 5)
+      AND n.date BETWEEN w.start_date AND w.end_date
+    UNION ALL
+    SELECT b.index_name, b.date, b.close_value FROM clean_benchmark_closes b, nav_window w
+    WHERE b.index_name IN ('NIFTY50', 'NIFTY100') AND b.date BETWEEN w.start_date AND w.end_date
+)
+SELECT series, date, value, 100.0 * value / first_value(value) OVER (PARTITION BY series ORDER BY date) AS rebased
+FROM series
+"""
+
+TRACKING_ERROR_SQL = """
+WITH inside AS (
+    SELECT n.amfi_code, n.date,
+           n.nav / lag(n.nav) OVER (PARTITION BY n.amfi_code ORDER BY n.date) - 1 AS fund_return
+    FROM clean_nav_history n, nav_window w
+    WHERE n.amfi_code IN (SELECT amfi_code FROM fund_scorecard WHERE rank_overall <= 5)
+      AND n.date BETWEEN w.start_date AND w.end_date
+), paired AS (
+    SELECT i.amfi_code, i.fund_return - b.index_return AS d
+    FROM inside i JOIN benchmark_returns b ON b.date = i.date, nav_window w
+    WHERE b.date BETWEEN w.start_date AND w.end_date AND i.fund_return IS NOT NULL AND b.index_return IS NOT NULL
+)
+SELECT s.amfi_code, s.scheme_name, count(p.d) AS pairs,
+       CASE WHEN count(p.d) >= 2 THEN stddev_samp(p.d) * sqrt(252) END AS tracking_error
+FROM (SELECT amfi_code, scheme_name FROM fund_scorecard WHERE rank_overall <= 5
+      AND amfi_code IN (SELECT amfi_code FROM inside)) s
+LEFT JOIN paired p ON p.amfi_code = s.amfi_code
+GROUP BY s.amfi_code, s.scheme_name
+"""

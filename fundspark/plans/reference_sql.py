@@ -10,6 +10,7 @@ from __future__ import annotations
 from fundspark.operators import (
     calendar, cleaning, dashboard, explore, investors, portfolio, quality, reports, returns, risk, scoring,
 )
+from fundspark.sources import payloads
 from fundspark.sqltext import with_parts
 
 # Raw column names and types of the feeds cleaned by stripping and deduplication.
@@ -129,4 +130,14 @@ def reference_statements() -> dict[str, str]:
     out["fund_short_names"] = with_parts(dashboard.FUND_SHORT_NAMES_SQL, funds)
     out["recommend_funds"] = with_parts(scoring.RECOMMEND_FUNDS_SQL, funds, perf)
     out["clean_investor_transactions"] = with_parts("SELECT * FROM clean_investor_transactions", tx)
+    out["rebased_growth"] = with_parts(scoring.REBASED_GROWTH_SQL, *scorecard_parts, scoring.NAV_WINDOW_SQL)
+    out["tracking_error"] = with_parts(scoring.TRACKING_ERROR_SQL, *scorecard_parts, scoring.NAV_WINDOW_SQL)
+    out["sampled_nav_trend"] = with_parts(dashboard.SAMPLED_NAV_TREND_SQL, *scorecard_parts)
+    out["flatten_nav_payloads"] = with_parts(
+        "SELECT amfi_code, fetched_at, scheme_name, date, nav, status FROM flatten_nav_payloads",
+        payloads.FLATTEN_NAV_PAYLOADS_SQL)
+    out["refresh_nav_from_payloads"] = with_parts(payloads.REFRESH_NAV_FROM_PAYLOADS_SQL, payloads.FLATTEN_NAV_PAYLOADS_SQL)
+    out["stream_nav_history"] = with_parts(
+        "SELECT amfi_code, date, nav FROM (SELECT amfi_code, date, first(nav ORDER BY received_at) AS nav "
+        "FROM nav_history GROUP BY 1, 2) WHERE nav > 0 AND NOT isnan(nav)")
     return out

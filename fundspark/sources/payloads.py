@@ -73,3 +73,31 @@ def latest_payload_nav(flat: DataFrame) -> DataFrame:
     rows = newest.where(F.col("fetched_at") == F.col("_latest"))
     first = rows.groupBy("amfi_code", "date").agg(F.min_by(F.struct("nav", "fetched_at"), "position").alias("_r"))
     return first.select("amfi_code", "date", F.col("_r.nav").alias("nav"), F.col("_r.fetched_at").alias("fetched_at"))
+
+
+# DuckDB statement of the flattening: one row per listed date, or one failed row per fetch.
+FLATTEN_NAV_PAYLOADS_SQL = """
+flatten_nav_payloads AS (
+    WITH parsed AS (
+        SELECT amfi_code, fetched_at, TRY_CAST(body AS JSON) AS j FROM nav_payloads
+    ), good AS (
+        SELECT amfi_code, fetched_at, j FROM parsed
+        WHERE j IS NOT NULL AND json_array_length(j -> '$.data') > 0
+    )
+    SELECT g.amfi_code, g.fetched_at, g.j ->> '$.meta.scheme_name' AS scheme_name,
+           CAST(try_strptime(e.value ->> '$.date', '%d-%m-%Y') AS DATE) AS date,
+           TRY_CAST(e.value ->> '$.nav' AS DOUBLE) AS nav, 'ok' AS status, CAST(e.key AS INTEGER) AS position
+    FROM good g, json_each(g.j -> '$.data') e
+    UNION ALL
+    SELECT p.amfi_code, p.fetched_at, NULL, NULL, NULL, 'failed', NULL
+    FROM parsed p
+    WHERE p.j IS NULL OR coalesce(json_array_length(p.j -> '$.data'), 0) = 0
+)"""
+
+REFRESH_NAV_FROM_PAYLOADS_SQL = """
+WITH ok AS (SELECT * FROM flatten_nav_payloads WHERE status = 'ok' AND date IS NOT NULL),
+newest AS (SELECT amfi_code, max(fetched_at) AS f FROM ok GROUP BY 1)
+SELECT o.amfi_code, o.date, arg_min(o.nav, o.position) AS nav, any_value(o.fetched_at) AS fetched_at
+FROM ok o JOIN newest n ON n.amfi_code = o.amfi_code AND n.f = o.fetched_at
+GROUP BY o.amfi_code, o.date
+"""
