@@ -33,7 +33,8 @@ def flatten_nav_payloads(payloads: DataFrame, date_format: str = "dd-MM-yyyy") -
     """One row per listed (date, nav) with status 'ok', or one 'failed' row per bad fetch.
 
     A body that is not valid JSON, or whose ``data`` array is absent or
-    empty, is a failed fetch. NAV text that is not a number (such as
+    empty, is a failed fetch; its scheme name comes from ``meta`` when the
+    JSON could be read, else it is null. NAV text that is not a number (such as
     ``N.A.``) becomes null; an unreadable date becomes null. ``position``
     keeps each element's place in the body (0 = first listed).
     """
@@ -53,7 +54,7 @@ def flatten_nav_payloads(payloads: DataFrame, date_format: str = "dd-MM-yyyy") -
         "position",
     )
     bad = parsed.where(~ok).select(
-        "amfi_code", "fetched_at", F.lit(None).cast("string").alias("scheme_name"),
+        "amfi_code", "fetched_at", F.col("_p.meta.scheme_name").alias("scheme_name"),
         F.lit(None).cast("date").alias("date"), F.lit(None).cast("double").alias("nav"),
         F.lit("failed").alias("status"), F.lit(None).cast("int").alias("position"),
     )
@@ -89,7 +90,7 @@ flatten_nav_payloads AS (
            TRY_CAST(e.value ->> '$.nav' AS DOUBLE) AS nav, 'ok' AS status, CAST(e.key AS INTEGER) AS position
     FROM good g, json_each(g.j -> '$.data') e
     UNION ALL
-    SELECT p.amfi_code, p.fetched_at, NULL, NULL, NULL, 'failed', NULL
+    SELECT p.amfi_code, p.fetched_at, p.j ->> '$.meta.scheme_name', NULL, NULL, 'failed', NULL
     FROM parsed p
     WHERE p.j IS NULL OR coalesce(json_array_length(p.j -> '$.data'), 0) = 0
 )"""

@@ -55,6 +55,8 @@ def test_payloads_failed_and_na(spark):
     flat = flatten_nav_payloads(raw).collect()
     status = {(r.amfi_code, r.status) for r in flat}
     assert (1, "failed") in status and (2, "failed") in status
+    names = {r.amfi_code: r.scheme_name for r in flat if r.status == "failed"}
+    assert names == {1: "S1", 2: None}
     ok3 = sorted((r.date, r.nav) for r in flat if r.amfi_code == 3 and r.fetched_at == ts)
     assert ok3 == [(D(2025, 1, 1), 10.5), (D(2025, 1, 2), None)]
     latest = sorted((r.amfi_code, r.date) for r in latest_payload_nav(flatten_nav_payloads(raw)).collect())

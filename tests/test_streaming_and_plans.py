@@ -46,3 +46,20 @@ def test_results_do_not_change_under_repartition(spark, small_dir):
     a = reports.transactions_by_state(t.transactions).toPandas()
     b = reports.transactions_by_state(t.transactions.repartition(13)).toPandas()
     assert diff(a, b) is None
+
+
+def test_csv_round_trip(spark, small_dir, out_dir):
+    from fundspark.sources.feeds import read_csv_feed, write_csv
+
+    funds = FundTables(spark, small_dir).funds
+    write_csv(funds, f"{out_dir}/funds_csv")
+    back = read_csv_feed(spark, f"{out_dir}/funds_csv", funds.schema)
+    assert diff(back.toPandas(), funds.toPandas()) is None
+
+
+def test_open_warehouse_with_bound_parameters(spark, small_dir, out_dir):
+    ingest.load_fund_warehouse(spark, small_dir, out_dir)
+    folder = ingest.current_load(spark, out_dir)
+    ingest.open_warehouse(spark, folder)
+    low = spark.sql("SELECT count(*) AS n FROM dim_fund WHERE risk_category = :risk", args={"risk": "Low"}).first().n
+    assert low == FundTables(spark, small_dir).funds.where("risk_category = 'Low'").count()
