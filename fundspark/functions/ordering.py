@@ -9,8 +9,9 @@ shuffle instead:
 2. the tagged rows are written once to the shared checkpoint folder, so
    the numbering and the slice totals read the very same slices (a range
    exchange that was recomputed could cut different slices);
-3. the slice totals (one row per slice, so bounded by the partition count)
-   become offsets that are broadcast back.
+3. the slice totals (one number per slice, so bounded by the partition
+   count, like the range boundaries Spark itself keeps on the driver) become
+   offsets that are folded into the plan as a literal array.
 """
 
 from __future__ import annotations
@@ -31,14 +32,20 @@ def slice_count(spark: SparkSession) -> int:
     return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def _slice_offsets(tagged: DataFrame, weight: Column) -> DataFrame:
-    """Sum of the weights of all earlier slices, one row per slice."""
-    totals = tagged.groupBy("_slice").agg(F.sum(weight).alias("_slice_total"))
-    before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    # At most one row per slice, so a window over all of them is tiny.
-    return totals.select(
-        "_slice", F.coalesce(F.sum("_slice_total").over(before), F.lit(0)).alias("_offset")
-    )
+def _slice_offsets(tagged: DataFrame, weight: Column) -> Column:
+    """A Column giving, for each row's ``_slice``, the total weight of all earlier slices.
+
+    The totals are one number per slice (bounded by the partition count),
+    so they are fetched once and the offsets become a literal array.
+    """
+    totals = {r["_slice"]: r["_t"] for r in tagged.groupBy("_slice").agg(F.sum(weight).alias("_t")).collect()}
+    running, offsets = 0, []
+    for s in range(int(max(totals, default=-1)) + 1):
+        offsets.append(running)
+        running += totals.get(s, 0) or 0
+    if not offsets:
+        return F.lit(0).cast("long")
+    return F.element_at(F.array(*[F.lit(o) for o in offsets]), F.col("_slice").cast("int") + 1)
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
@@ -51,11 +58,9 @@ def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str) -
             "_local": F.col("_gid").bitwiseAND((1 << _LOCAL_BITS) - 1),
         }
     ))
-    offsets = _slice_offsets(tagged, F.lit(1).cast("long"))
-    out = tagged.join(F.broadcast(offsets), "_slice").withColumn(
-        name, (F.col("_offset") + F.col("_local") + 1).cast("long")
-    )
-    return out.drop("_gid", "_slice", "_local", "_offset")
+    offset = _slice_offsets(tagged, F.lit(1).cast("long"))
+    out = tagged.withColumn(name, (offset + F.col("_local") + 1).cast("long"))
+    return out.drop("_gid", "_slice", "_local")
 
 
 def sequential_ids(df: DataFrame, name: str) -> DataFrame:
@@ -71,11 +76,9 @@ def sequential_ids(df: DataFrame, name: str) -> DataFrame:
             "_local": F.col("_gid").bitwiseAND((1 << _LOCAL_BITS) - 1),
         }
     ))
-    offsets = _slice_offsets(tagged, F.lit(1).cast("long"))
-    out = tagged.join(F.broadcast(offsets), "_slice").withColumn(
-        name, (F.col("_offset") + F.col("_local") + 1).cast("long")
-    )
-    return out.drop("_gid", "_slice", "_local", "_offset")
+    offset = _slice_offsets(tagged, F.lit(1).cast("long"))
+    out = tagged.withColumn(name, (offset + F.col("_local") + 1).cast("long"))
+    return out.drop("_gid", "_slice", "_local")
 
 
 def running_total(
@@ -88,25 +91,25 @@ def running_total(
     """
     n = slice_count(df.sparkSession)
     tagged = reliable_checkpoint(df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()))
-    offsets = _slice_offsets(tagged, F.col(weight))
+    offset = _slice_offsets(tagged, F.col(weight))
     within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = tagged.withColumn("_local_run", F.sum(weight).over(within))
-    out = local.join(F.broadcast(offsets), "_slice").withColumn(
-        name, F.col("_offset") + F.col("_local_run")
-    )
-    return out.drop("_slice", "_offset", "_local_run")
+    out = local.withColumn(name, offset + F.col("_local_run"))
+    return out.drop("_slice", "_local_run")
 
 
-def _grouped_histogram(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+def grouped_histogram(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
     """Distinct (groups, value) with counts and the in-group cumulative count.
 
     Adds ``_cnt``, ``_cum`` (values <= this one within the group) and ``_n``
     (non-null values in the group). Partial aggregation shrinks hot groups
     before any shuffle.
     """
-    hist = (
+    # Stored once: the range sampling and the numbering then read the small
+    # histogram instead of aggregating the input twice.
+    hist = reliable_checkpoint(
         df.where(F.col(value).isNotNull())
         .groupBy(*groups, value)
         .agg(F.count(F.lit(1)).alias("_cnt"))
@@ -137,7 +140,7 @@ def average_rank(
     non-null values in the group.
     """
     data, keys = _with_group(df, groups)
-    hist = _grouped_histogram(data, keys, value)
+    hist = grouped_histogram(data, keys, value)
     ranks = hist.select(*keys, value, (F.col("_cum") - (F.col("_cnt") - 1) / 2.0).alias(name))
     out = join_null_safe(data, ranks, [*keys, value], "left")
     if count_name:
@@ -160,7 +163,15 @@ def exact_quantiles(
     in one task.
     """
     data, keys = _with_group(df, groups)
-    hist = _grouped_histogram(data, keys, value)
+    out = quantiles_from_histogram(grouped_histogram(data, keys, value), keys, value, probs)
+    return out.drop("_all") if not groups else out
+
+
+def quantiles_from_histogram(
+    hist: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]
+) -> DataFrame:
+    """:func:`exact_quantiles` from a :func:`grouped_histogram` result (one row per group)."""
+    keys = list(keys)
     sizes = hist.groupBy(*keys).agg(F.max("_n").alias("n"))
     targets = []
     for i, p in enumerate(probs):
@@ -196,5 +207,4 @@ def exact_quantiles(
     wide = parts.groupBy(*keys).agg(
         *[F.max(F.when(F.col("_q") == i, F.col("_qv"))).alias(f"q{i}") for i in range(len(probs))]
     )
-    out = join_null_safe(sizes, wide, keys)
-    return out.drop("_all") if not groups else out
+    return join_null_safe(sizes, wide, keys)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.joins import join_null_safe
-from fundspark.functions.ordering import exact_quantiles
+from fundspark.functions.ordering import grouped_histogram, quantiles_from_histogram
 
 # Market periods highlighted on the NAV chart: (label, first day, last day).
 SHADED_PERIODS = (
@@ -62,12 +62,13 @@ def year_end_aum(aum: DataFrame, years: Sequence[int] = YEAR_END_YEARS) -> DataF
 
 def box_stats(df: DataFrame, group: str, value: str) -> DataFrame:
     """Quartiles, whiskers within 1.5 IQR and outlier count per group (null group kept)."""
-    q = exact_quantiles(df, [group], value, [0.25, 0.5, 0.75]).select(
+    hist = grouped_histogram(df, [group], value)
+    q = quantiles_from_histogram(hist, [group], value, [0.25, 0.5, 0.75]).select(
         group, "n", F.col("q0").alias("q1"), F.col("q1").alias("median"), F.col("q2").alias("q3")
     )
     q = q.withColumns({"_lo": F.col("q1") - 1.5 * (F.col("q3") - F.col("q1")), "_hi": F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))})
-    hist = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    fenced = join_null_safe(hist, q.select(group, "_lo", "_hi"), [group])
+    counts = hist.select(group, value, F.col("_cnt").alias("_c"))
+    fenced = join_null_safe(counts, q.select(group, "_lo", "_hi"), [group])
     v = F.col(value)
     tails = fenced.groupBy(group).agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_low"),
