@@ -199,3 +199,19 @@ SELECT 'sip_inflows' AS table_name, 'yoy_growth_pct' AS column_name,
             ELSE 100.0 * count(*) FILTER (WHERE yoy_growth_pct IS NULL OR isnan(yoy_growth_pct)) / count(*) END AS null_pct
 FROM sip_inflows
 """
+
+# Cleaned child tables and the parents of the eight foreign keys, as named in the statements.
+_FK_SOURCES = {
+    "nav": "clean_nav_history", "transactions": "clean_investor_transactions",
+    "performance": "clean_scheme_performance", "holdings": "clean_portfolio_holdings",
+    "aum": "clean_house_aum", "index_closes": "clean_benchmark_closes",
+}
+_FK_PARENTS = {"funds": ("clean_fund_master", "amfi_code"), "calendar": ("build_date_dimension", "date")}
+
+FOREIGN_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{child}' AS child_table, '{col}' AS child_column, '{parent}' AS parent_table, "
+    f"count(*) AS orphan_rows, count(DISTINCT {col}) AS orphan_values FROM {_FK_SOURCES[child]} "
+    f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {_FK_PARENTS[parent][1]} FROM {_FK_PARENTS[parent][0]} "
+    f"WHERE {_FK_PARENTS[parent][1]} IS NOT NULL)"
+    for child, col, parent in FOREIGN_KEYS
+)

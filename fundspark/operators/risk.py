@@ -412,3 +412,16 @@ FROM pairs p LEFT JOIN stats s ON s.fund_a = p.fund_a AND s.fund_b = p.fund_b
 LEFT JOIN clean_fund_master fa ON fa.amfi_code = p.fund_a
 LEFT JOIN clean_fund_master fb ON fb.amfi_code = p.fund_b
 """
+
+RETURN_DENSITY_SQL = """
+WITH ids AS (SELECT DISTINCT amfi_code FROM clean_nav_history ORDER BY 1 LIMIT 3),
+r AS (SELECT d.amfi_code, d.daily_return AS v FROM daily_returns d JOIN ids USING (amfi_code) WHERE d.daily_return IS NOT NULL),
+s AS (SELECT amfi_code, min(v) AS lo, max(v) AS hi, stddev_samp(v) * pow(count(*), -0.2) AS h FROM r GROUP BY 1),
+g AS (SELECT s.amfi_code, s.h, i.range AS point_index, s.lo - 3 * s.h AS a, s.hi + 3 * s.h AS b
+      FROM s, range(200) i WHERE s.h IS NOT NULL AND s.h <> 0),
+x AS (SELECT amfi_code, point_index, h,
+             CASE WHEN point_index = 199 THEN b ELSE a + point_index * ((b - a) / 199) END AS x FROM g)
+SELECT x.amfi_code, CAST(x.point_index AS INTEGER) AS point_index, x.x,
+       avg(exp(-((x.x - r.v) / x.h) * ((x.x - r.v) / x.h) / 2) / (x.h * sqrt(2 * pi()))) AS density
+FROM x JOIN r USING (amfi_code) GROUP BY 1, 2, 3
+"""

@@ -137,6 +137,9 @@ def reference_statements() -> dict[str, str]:
         "SELECT amfi_code, fetched_at, scheme_name, date, nav, status FROM flatten_nav_payloads",
         payloads.FLATTEN_NAV_PAYLOADS_SQL)
     out["refresh_nav_from_payloads"] = with_parts(payloads.REFRESH_NAV_FROM_PAYLOADS_SQL, payloads.FLATTEN_NAV_PAYLOADS_SQL)
+    out["return_density"] = with_parts(risk.RETURN_DENSITY_SQL, nav, returns.DAILY_RETURNS_SQL)
+    out["foreign_key_violations"] = with_parts(
+        quality.FOREIGN_KEY_VIOLATIONS_SQL, nav, tx, perf, hold, c["house_aum"], bench, funds, calendar.CALENDAR_SQL)
     out["stream_nav_history"] = with_parts(
         "SELECT amfi_code, date, nav FROM (SELECT amfi_code, date, first(nav ORDER BY received_at) AS nav "
         "FROM nav_history GROUP BY 1, 2) WHERE nav > 0 AND NOT isnan(nav)")
