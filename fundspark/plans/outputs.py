@@ -53,7 +53,7 @@ def publish_json(df: DataFrame, path: str) -> int:
     return int(obs.get["rows"])
 
 
-def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 4) -> dict[str, object]:
+def run_concurrently(tasks: dict[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:
     """Run independent Spark actions from several driver threads at once.
 
     Spark schedules jobs submitted from different threads side by side, so

@@ -1,4 +1,4 @@
-"""Reference statements: what each query returns, stated in DuckDB SQL.
+"""Result statements: what each query returns, stated in DuckDB SQL.
 
 Each statement reads the raw feeds registered as views under their own
 names and is assembled from the SQL constants kept beside each operator.
@@ -34,8 +34,8 @@ RAW_COLUMNS = {
 }
 
 
-def reference_statements() -> dict[str, str]:
-    """Every reference statement by query name."""
+def result_statements() -> dict[str, str]:
+    """Every result statement by query name."""
     c = {t: cleaning.trim_and_dedupe_sql(t, cols) for t, cols in RAW_COLUMNS.items()}
     nav, tx, perf = cleaning.CLEAN_NAV_HISTORY_SQL, cleaning.CLEAN_TRANSACTIONS_SQL, cleaning.CLEAN_PERFORMANCE_SQL
     funds, hold, bench = c["fund_master"], c["portfolio_holdings"], c["benchmark_closes"]

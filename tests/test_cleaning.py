@@ -104,12 +104,12 @@ def test_trim_and_dedupe_is_idempotent_and_padding_free(spark):
     assert sorted(cleaning.trim_and_dedupe(once).collect(), key=str) == sorted(once.collect(), key=str)
 
 
-def test_cleaning_matches_reference_statements(spark, small_dir, duck):
+def test_cleaning_matches_result_statements(spark, small_dir, duck):
     from compare import diff
     from fundspark.plans import ingest
-    from fundspark.plans.reference_sql import reference_statements
+    from fundspark.plans.result_sql import result_statements
 
-    sql = reference_statements()
+    sql = result_statements()
     for name in ("clean_nav_history", "clean_scheme_performance", "clean_fund_master", "clean_portfolio_holdings",
                  "clean_house_aum", "clean_sip_inflows", "clean_category_inflows", "clean_folio_counts",
                  "clean_benchmark_closes", "build_date_dimension"):

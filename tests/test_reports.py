@@ -1,4 +1,4 @@
-"""Reports and dashboard datasets on small made-up tables, and their reference statements."""
+"""Reports and dashboard datasets on small made-up tables, and their result statements."""
 
 import datetime as dt
 
@@ -63,28 +63,22 @@ def test_payloads_failed_and_na(spark):
     assert latest == [(3, D(2025, 1, 1)), (3, D(2025, 1, 2))]
 
 
-CHECKED = [
-    "daily_returns", "benchmark_returns", "drawdown_series", "max_drawdown", "fund_cagr", "fund_sharpe_sortino",
-    "fund_alpha_beta", "fund_var_cvar", "rolling_sharpe", "fund_scorecard", "sector_weights", "sector_hhi",
-    "sector_allocation", "sip_below_minimum", "key_coverage", "null_profile", "top_funds_by_aum",
-    "monthly_average_nav", "sip_yoy_growth", "transactions_by_state", "low_expense_funds", "returns_by_risk_category",
-    "top_holdings", "transactions_by_gender_age", "benchmark_beaters", "preferred_payment_mode", "nav_trends",
-    "risk_return_profile", "year_end_aum", "category_return_spread", "sip_amount_spread", "sip_trend",
-    "category_inflow_matrix", "folio_trend", "category_inflows_by_year", "age_group_share", "gender_value_share",
-    "sip_by_state", "city_tier_value_share", "payment_share_by_year", "top_states", "age_group_summary",
-    "monthly_transactions", "gender_summary", "city_tier_summary", "payment_mode_summary", "transaction_type_split",
-    "latest_aum_by_house", "aum_trend", "category_inflow_totals", "risk_scatter", "fund_performance_table",
-    "risk_grade_distribution", "sip_growth_kpis",
-]
+def _checked_names():
+    from fundspark.plans.result_sql import result_statements
+
+    return sorted(n for n in result_statements() if not n.startswith(("clean_", "stream_")) and n != "build_date_dimension")
+
+
+CHECKED = _checked_names()
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_query_matches_reference_statement(spark, small_dir, duck, name):
+def test_query_matches_result_statement(spark, small_dir, duck, name):
     from fundspark.plans import analytics, ingest, reporting
-    from fundspark.plans.reference_sql import reference_statements
+    from fundspark.plans.result_sql import result_statements
 
     job = next(getattr(m, name) for m in (ingest, analytics, reporting) if hasattr(m, name))
     actual = job(spark, small_dir).toPandas()
-    expected = duck.execute(reference_statements()[name]).df()
+    expected = duck.execute(result_statements()[name]).df()
     assert list(actual.columns) == list(expected.columns) or set(expected.columns) <= set(actual.columns)
     assert diff(actual, expected) is None
