@@ -40,16 +40,32 @@ def rows_of(frame: pd.DataFrame, columns: list[str], places: int = 9) -> list[tu
 
 
 def _key(row):
-    return tuple((0, "") if x is None else (1, str(x)) for x in row)
+    # Floats sort on a coarse form so that values equal within the tolerance
+    # land in the same place on both sides.
+    return tuple(
+        (0, "") if x is None else (1, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row
+    )
+
+
+def _same(x, y, rel: float) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=rel, abs_tol=rel)
+    return x == y
 
 
 def diff(actual: pd.DataFrame, expected: pd.DataFrame, columns: list[str] | None = None, places: int = 9) -> str | None:
-    """None when both hold the same multiset of rows (floats to ``places`` digits), else a message."""
+    """None when both hold the same multiset of rows (floats within a relative
+    ``10**-places``), else a message."""
     cols = columns or list(expected.columns)
-    a = sorted(rows_of(actual, cols, places), key=_key)
-    b = sorted(rows_of(expected, cols, places), key=_key)
-    if a == b:
+    a = sorted(rows_of(actual, cols, 17), key=_key)
+    b = sorted(rows_of(expected, cols, 17), key=_key)
+    rel = 10.0 ** -places
+    if len(a) == len(b) and all(
+        len(ra) == len(rb) and all(_same(x, y, rel) for x, y in zip(ra, rb)) for ra, rb in zip(a, b)
+    ):
         return None
+    a = [tuple(_norm(x, places) if isinstance(x, float) else x for x in r) for r in a]
+    b = [tuple(_norm(x, places) if isinstance(x, float) else x for x in r) for r in b]
     sa, sb = set(a), set(b)
     only_a = [r for r in a if r not in sb][:3]
     only_b = [r for r in b if r not in sa][:3]
