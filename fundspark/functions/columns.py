@@ -9,8 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space, Unicode-aware like Python's str.strip().
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The characters Python's str.strip() removes: tab to carriage return, the four
+# information separators, space, next line, no-break space, Ogham space mark, en
+# quad to hair space, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def col_of(c: Column | str) -> Column:
@@ -18,9 +25,13 @@ def col_of(c: Column | str) -> Column:
 
 
 def strip_text(c: Column | str) -> Column:
-    """Strip white space at both ends; an empty result becomes null."""
-    stripped = F.regexp_replace(col_of(c), _EDGE_SPACE, "")
-    return F.when(stripped != "", stripped)
+    """Strip white space at both ends; an empty result becomes null.
+
+    ``btrim`` scans characters from each end (no regular expression), which
+    is several times cheaper per row than a regex replace.
+    """
+    stripped = F.btrim(col_of(c), F.lit(WHITE_SPACE))
+    return F.nullif(stripped, F.lit(""))
 
 
 def sentence_case(c: Column | str) -> Column:

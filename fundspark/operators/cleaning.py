@@ -50,8 +50,10 @@ def sql_strip(c: str) -> str:
 def first_received_nav(raw: DataFrame) -> DataFrame:
     """One row per (amfi_code, date): the earliest-received price, valid or not.
 
-    The caller has already hash-partitioned by ``amfi_code`` (see
-    :func:`clean_nav_history`), so this aggregation adds no shuffle.
+    Ties in ``received_at`` go to the smaller price, so the result is
+    deterministic. The aggregation is partial on the map side, so any number
+    of delivered copies of one fund and day shrink to one row before the
+    shuffle on (amfi_code, date).
     """
     return raw.groupBy("amfi_code", "date").agg(
         F.min(F.struct("received_at", not_nan("nav").alias("nav"))).alias("_first")
@@ -60,7 +62,7 @@ def first_received_nav(raw: DataFrame) -> DataFrame:
 
 def valid_nav(raw: DataFrame) -> DataFrame:
     """Earliest-received row per fund and day, kept only when its price is positive."""
-    return first_received_nav(raw.repartition("amfi_code")).where(F.col("nav") > 0)
+    return first_received_nav(raw).where(F.col("nav") > 0)
 
 
 def fill_daily(kept: DataFrame, key: str = "amfi_code", date: str = "date", value: str = "nav") -> DataFrame:
@@ -80,9 +82,11 @@ def fill_daily(kept: DataFrame, key: str = "amfi_code", date: str = "date", valu
 def clean_nav_history(raw: DataFrame) -> DataFrame:
     """Deduplicated, validated, gap-filled daily NAV: (amfi_code, date, nav).
 
-    Plan: one hash shuffle by ``amfi_code``; the per-day aggregation, the
-    ``lead`` window and the fill all run inside those partitions. A fund's
-    history is bounded by its number of days, so no partition can explode.
+    Plan: the per-day deduplication is pre-aggregated on the map side and
+    shuffled on (amfi_code, date), so a fund or day delivered many times
+    over never lands whole in one task; only the deduplicated rows (at most
+    one per fund and day, so a fund is bounded by its number of days) are
+    shuffled by ``amfi_code`` for the ``lead`` window and the fill.
     """
     return fill_daily(valid_nav(raw))
 
@@ -122,12 +126,8 @@ clean_nav_history AS (
 
 def canonical_type(c: str = "transaction_type"):
     """SIP / Lumpsum / Redemption after strip and lower-case; else the raw text."""
-    key = F.lower(strip_text(c))
-    expr = None
-    for raw_label, label in TRANSACTION_TYPES.items():
-        expr = (F.when(key == raw_label, F.lit(label)) if expr is None
-                else expr.when(key == raw_label, F.lit(label)))
-    return expr.otherwise(F.col(c))
+    labels = F.create_map(*[F.lit(x) for pair in TRANSACTION_TYPES.items() for x in pair])
+    return F.coalesce(F.try_element_at(labels, F.lower(strip_text(c))), F.col(c))
 
 
 TRANSACTION_COLUMNS = (

@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.columns import safe_ratio
@@ -245,34 +245,55 @@ def return_correlation(
 ) -> DataFrame:
     """Pearson correlation of daily returns for every ordered pair of the chosen funds.
 
-    The selection is an explicit, bounded list, so the per-date self-join
-    emits at most len(ids)^2 rows per date.
+    No self-join and no pairs are emitted per date: one aggregation by date
+    lines up the chosen funds' returns side by side (partial on the map
+    side), and one global aggregation sums the co-moments of every unordered
+    pair. Each pair's result is used for both orders, so corr(a, b) equals
+    corr(b, a) exactly. The work is linear in the returns of the chosen funds.
     """
-    chosen = returns.where(F.col("amfi_code").isin(list(ids)) & F.col("daily_return").isNotNull())
-    a = chosen.select(F.col("amfi_code").alias("fund_a"), "date", F.col("daily_return").alias("ra"))
-    b = chosen.select(F.col("amfi_code").alias("fund_b"), "date", F.col("daily_return").alias("rb"))
-    pairs = a.join(b, "date", "inner").groupBy("fund_a", "fund_b").agg(
-        F.regr_count("ra", "rb").alias("pairs"),
-        F.regr_sxy("ra", "rb").alias("_sxy"),
-        F.regr_sxx("ra", "rb").alias("_sxx"),
-        F.regr_syy("ra", "rb").alias("_syy"),
+    ids = [int(x) for x in dict.fromkeys(ids)]
+    if not ids:
+        return returns.sparkSession.createDataFrame(
+            [], "fund_a long, fund_b long, scheme_name_a string, scheme_name_b string, pairs long, correlation double"
+        )
+    code, r = F.col("amfi_code"), F.col("daily_return")
+    chosen = returns.where(code.isin(ids))
+    by_date = chosen.groupBy("date").agg(
+        *[F.max(F.when(code == x, r)).alias(f"_r{i}") for i, x in enumerate(ids)],
+        *[F.max(F.when(code == x, F.lit(1))).alias(f"_p{i}") for i, x in enumerate(ids)],
     )
-    corr = safe_ratio(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy")))
-    # Every ordered pair of chosen funds that have NAV appears, even without a common day.
-    spark = returns.sparkSession
-    listed = spark.createDataFrame([(int(x), int(y)) for x in ids for y in ids], "fund_a long, fund_b long")
-    present = returns.where(F.col("amfi_code").isin(list(ids))).select("amfi_code").distinct()
-    listed = listed.join(F.broadcast(present.withColumnRenamed("amfi_code", "fund_a")), "fund_a", "left_semi")
-    listed = listed.join(F.broadcast(present.withColumnRenamed("amfi_code", "fund_b")), "fund_b", "left_semi")
-    pairs = listed.join(pairs, ["fund_a", "fund_b"], "left").withColumn(
-        "pairs", F.coalesce(F.col("pairs"), F.lit(0))
+    pairs = [(i, j) for i in range(len(ids)) for j in range(i, len(ids))]
+    moments = by_date.agg(
+        *[F.max(f"_p{i}").alias(f"_p{i}") for i in range(len(ids))],
+        *[
+            expr.alias(f"_{name}_{i}_{j}")
+            for i, j in pairs
+            for name, expr in (
+                ("n", F.regr_count(f"_r{i}", f"_r{j}")),
+                ("sxy", F.regr_sxy(f"_r{i}", f"_r{j}")),
+                ("sxx", F.regr_sxx(f"_r{i}", f"_r{j}")),
+                ("syy", F.regr_syy(f"_r{i}", f"_r{j}")),
+            )
+        ],
     )
+
+    def pair_row(a: int, b: int) -> Column:
+        i, j = min(a, b), max(a, b)
+        n = F.coalesce(F.col(f"_n_{i}_{j}"), F.lit(0)).cast("long")
+        corr = safe_ratio(F.col(f"_sxy_{i}_{j}"), F.sqrt(F.col(f"_sxx_{i}_{j}") * F.col(f"_syy_{i}_{j}")))
+        return F.struct(
+            F.lit(ids[a]).cast("long").alias("fund_a"),
+            F.lit(ids[b]).cast("long").alias("fund_b"),
+            n.alias("pairs"),
+            F.when(n >= 2, corr).alias("correlation"),
+            (F.col(f"_p{a}").isNotNull() & F.col(f"_p{b}").isNotNull()).alias("_present"),
+        )
+
+    rows = moments.select(
+        F.explode(F.array(*[pair_row(a, b) for a in range(len(ids)) for b in range(len(ids))])).alias("_pair")
+    ).select("_pair.*").where(F.col("_present"))
     names = funds.select("amfi_code", "scheme_name")
-    out = pairs.select(
-        "fund_a", "fund_b", F.col("pairs").cast("long"),
-        F.when(F.col("pairs") >= 2, corr).alias("correlation"),
-    )
-    out = out.join(names.withColumnsRenamed({"amfi_code": "fund_a", "scheme_name": "scheme_name_a"}), "fund_a", "left")
+    out = rows.join(names.withColumnsRenamed({"amfi_code": "fund_a", "scheme_name": "scheme_name_a"}), "fund_a", "left")
     out = out.join(names.withColumnsRenamed({"amfi_code": "fund_b", "scheme_name": "scheme_name_b"}), "fund_b", "left")
     return out.select("fund_a", "fund_b", "scheme_name_a", "scheme_name_b", "pairs", "correlation")
 

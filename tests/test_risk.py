@@ -94,6 +94,41 @@ def test_correlation_is_symmetric_with_unit_diagonal(spark):
     assert math.isclose(out[(1, 2)], np.corrcoef(ra, rb)[0, 1], rel_tol=1e-9)
 
 
+def test_correlation_matches_brute_force_on_odd_series(spark):
+    rng = np.random.default_rng(4)
+    a = 100 * np.cumprod(1 + rng.normal(0, 0.01, 40))
+    b = 100 * np.cumprod(1 + rng.normal(0, 0.01, 30))
+    late = dt.date(2024, 1, 1) + dt.timedelta(days=39)
+    nav = (
+        _nav(spark, a, 1)
+        .unionByName(_nav(spark, b, 2, start=dt.date(2024, 1, 11)))
+        .unionByName(_nav(spark, [7.0] * 25, 3))  # constant: zero variance
+        .unionByName(_nav(spark, [5.0, 6.0], 4, start=late))  # one return, on the last day of fund 1
+    )
+    funds = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "amfi_code long, scheme_name string")
+    ids = [4, 1, 2, 3, 99, 1]  # 99 has no NAV; 1 is listed twice
+    got = risk.return_correlation(returns.daily_returns(nav), funds, ids).toPandas()
+    series = returns.daily_returns(nav).toPandas().pivot(index="date", columns="amfi_code", values="daily_return")
+    expected = {}
+    for x in (4, 1, 2, 3):
+        for y in (4, 1, 2, 3):
+            both = series[[x, y]].dropna() if x != y else series[[x]].dropna().assign(_y=series[x])
+            cx, cy = both.iloc[:, 0].to_numpy(), both.iloc[:, 1].to_numpy()
+            corr = None
+            if len(cx) >= 2 and cx.std() > 0 and cy.std() > 0:
+                corr = float(np.corrcoef(cx, cy)[0, 1])
+            expected[(x, y)] = (len(cx), corr)
+    assert len(got) == 16 and set(zip(got.fund_a, got.fund_b)) == set(expected)
+    for row in got.itertuples():
+        n, corr = expected[(row.fund_a, row.fund_b)]
+        assert row.pairs == n, (row.fund_a, row.fund_b)
+        if corr is None:
+            assert row.correlation is None or math.isnan(row.correlation), (row.fund_a, row.fund_b)
+        else:
+            assert math.isclose(row.correlation, corr, rel_tol=1e-9, abs_tol=1e-12)
+    assert got.loc[got.fund_a == 4, "scheme_name_a"].isna().all()
+
+
 def test_density_integrates_to_about_one(spark):
     rng = np.random.default_rng(2)
     navs = 100 * np.cumprod(1 + rng.normal(0, 0.01, 300))
