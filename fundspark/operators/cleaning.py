@@ -137,30 +137,37 @@ TRANSACTION_COLUMNS = (
 )
 
 
+def keep_positive_amounts(raw: DataFrame) -> DataFrame:
+    """Transactions whose amount is above 0 (null, NaN, zero and negative drop)."""
+    return raw.withColumn("amount_inr", not_nan("amount_inr")).where(F.col("amount_inr") > 0)
+
+
+def label_transactions(df: DataFrame) -> DataFrame:
+    """Canonical type and KYC labels and parsed dates (row-local, no filter)."""
+    return df.withColumns(
+        {
+            "transaction_type": canonical_type("transaction_type"),
+            "transaction_date": parse_date("transaction_date", "yyyy-MM-dd"),
+            "kyc_status": sentence_case(strip_text("kyc_status")),
+        }
+    )
+
+
 def standardise_transactions(raw: DataFrame) -> DataFrame:
     """Row-local cleaning of transactions (no ids): labels, dates, positive amounts."""
-    return (
-        raw.withColumn("amount_inr", not_nan("amount_inr"))
-        .where(F.col("amount_inr") > 0)
-        .withColumns(
-            {
-                "transaction_type": canonical_type("transaction_type"),
-                "transaction_date": parse_date("transaction_date", "yyyy-MM-dd"),
-                "kyc_status": sentence_case(strip_text("kyc_status")),
-            }
-        )
-    )
+    return label_transactions(keep_positive_amounts(raw))
 
 
 def clean_investor_transactions(raw: DataFrame) -> DataFrame:
     """Cleaned transactions numbered 1..n in arrival (``received_at``) order.
 
     The numbering is a range shuffle on ``received_at`` plus per-slice
-    offsets, never a single-partition window.
+    offsets, never a single-partition window. Only the amount filter runs
+    before it (it decides which rows get numbers); the string cleaning runs
+    after, on the balanced range slices rather than on the scan's splits.
     """
-    std = standardise_transactions(raw)
-    numbered = global_row_number(std, [F.col("received_at")], "transaction_id")
-    return numbered.select(*TRANSACTION_COLUMNS)
+    numbered = global_row_number(keep_positive_amounts(raw), [F.col("received_at")], "transaction_id")
+    return label_transactions(numbered).select(*TRANSACTION_COLUMNS)
 
 
 CLEAN_TRANSACTIONS_SQL = """
