@@ -9,9 +9,11 @@ number of funds or calendar days, not by how many transactions they made.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundspark.functions.joins import attach_row
+
 CRORE = 1e7
 
 
@@ -121,6 +123,54 @@ def at_risk_investors(gaps: DataFrame, n: int = 10) -> DataFrame:
     return gaps.where(F.col("is_at_risk")).orderBy("investor_id").limit(n)
 
 
+def month_index(d) -> Column:
+    """Months since year 0 (year * 12 + month - 1), so month arithmetic is integer arithmetic."""
+    return F.year(d) * 12 + F.month(d) - 1
+
+
+def investor_retention_curve(tx: DataFrame, max_months: int = 24) -> DataFrame:
+    """Share of each first-year cohort still transacting 0..``max_months`` months on.
+
+    An investor's first month is the month of their earliest dated
+    transaction; they are active at offset m if they have any transaction
+    in the month m months after it. Only investors whose offset m falls on
+    or before the last month of data count in that offset's denominator,
+    so recent cohorts are not penalised for months that have not happened.
+
+    Rows are first reduced to distinct (investor, month) pairs with a
+    partial aggregation, which bounds every investor by the number of
+    months before any exchange keyed by investor alone.
+    """
+    dated = tx.where(F.col("transaction_date").isNotNull())
+    months = dated.select("investor_id", month_index("transaction_date").alias("_m")).distinct()
+    firsts = months.groupBy("investor_id").agg(F.min("_m").alias("_first"))
+    last = months.agg(F.max("_m").alias("_last"))
+    investors = attach_row(firsts, last).select(
+        "investor_id", "_first",
+        F.floor(F.col("_first") / 12).cast("int").alias("cohort_year"),
+        F.least(F.col("_last") - F.col("_first"), F.lit(max_months)).alias("_seen"),
+    )
+    eligible = investors.groupBy("cohort_year", "_seen").agg(F.count(F.lit(1)).alias("_n")).select(
+        "cohort_year", F.explode(F.sequence(F.lit(0), F.col("_seen"))).alias("months_since_first"), "_n"
+    ).groupBy("cohort_year", "months_since_first").agg(F.sum("_n").alias("eligible_investors"))
+    active = (
+        months.join(investors.select("investor_id", "_first", "cohort_year"), "investor_id", "inner")
+        .withColumn("months_since_first", F.col("_m") - F.col("_first"))
+        .where(F.col("months_since_first") <= max_months)
+        .groupBy("cohort_year", "months_since_first")
+        .agg(F.count(F.lit(1)).alias("active_investors"))
+    )
+    out = eligible.join(active, ["cohort_year", "months_since_first"], "left")
+    act = F.coalesce(F.col("active_investors"), F.lit(0)).cast("long")
+    return out.select(
+        F.col("cohort_year").cast("int"),
+        F.col("months_since_first").cast("int"),
+        F.col("eligible_investors").cast("long"),
+        act.alias("active_investors"),
+        (100.0 * act / F.col("eligible_investors")).alias("retention_pct"),
+    )
+
+
 # DuckDB statements of the same results, over the cleaned transactions.
 INVESTOR_COHORT_TAGS_SQL = """
 SELECT t.transaction_id, t.investor_id, t.transaction_date, t.amfi_code, t.transaction_type, t.amount_inr,
@@ -168,3 +218,30 @@ sip_continuity AS (
            max(gap) > 35 AS is_at_risk
     FROM s GROUP BY investor_id HAVING count(*) >= 6
 )"""
+
+INVESTOR_RETENTION_CURVE_SQL = """
+WITH months AS (
+    SELECT DISTINCT investor_id, year(transaction_date) * 12 + month(transaction_date) - 1 AS m
+    FROM clean_investor_transactions WHERE transaction_date IS NOT NULL
+), firsts AS (
+    SELECT investor_id, min(m) AS first_m FROM months GROUP BY investor_id
+), investors AS (
+    SELECT investor_id, first_m, CAST(floor(first_m / 12) AS INTEGER) AS cohort_year,
+           (SELECT max(m) FROM months) - first_m AS seen
+    FROM firsts
+), offsets AS (
+    SELECT i.cohort_year, CAST(o.k AS INTEGER) AS months_since_first, count(*) AS eligible_investors
+    FROM investors i, range(0, 25) AS o(k)
+    WHERE o.k <= i.seen
+    GROUP BY 1, 2
+), active AS (
+    SELECT i.cohort_year, CAST(m.m - i.first_m AS INTEGER) AS months_since_first, count(*) AS active_investors
+    FROM months m JOIN investors i USING (investor_id)
+    WHERE m.m - i.first_m <= 24
+    GROUP BY 1, 2
+)
+SELECT o.cohort_year, o.months_since_first, CAST(o.eligible_investors AS BIGINT) AS eligible_investors,
+       CAST(coalesce(a.active_investors, 0) AS BIGINT) AS active_investors,
+       100.0 * coalesce(a.active_investors, 0) / o.eligible_investors AS retention_pct
+FROM offsets o LEFT JOIN active a USING (cohort_year, months_since_first)
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundspark.functions.columns import not_nan
+from fundspark.functions.joins import attach_row
 
 # (child table, child column, parent table) of the warehouse's eight foreign keys.
 FOREIGN_KEYS = (
@@ -215,3 +216,77 @@ FOREIGN_KEY_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     f"WHERE {_FK_PARENTS[parent][1]} IS NOT NULL)"
     for child, col, parent in FOREIGN_KEYS
 )
+
+
+# --- NAV freshness -------------------------------------------------------------
+
+# A Monday: weekdays are counted in whole weeks from it.
+_MONDAY = "1970-01-05"
+
+
+def weekdays_before(d) -> F.Column:
+    """Number of Monday-to-Friday days from a fixed Monday up to, not including, ``d``."""
+    k = F.datediff(d, F.lit(_MONDAY).cast("date"))
+    return F.floor(k / 7) * 5 + F.least(F.pmod(k, F.lit(7)), F.lit(5))
+
+
+def nav_staleness(
+    funds: DataFrame, kept_nav: DataFrame, as_of: str | None = None, max_business_days: int = 3
+) -> DataFrame:
+    """How far each fund's latest valid NAV lags behind an as-of date, in weekdays.
+
+    ``kept_nav`` is the deduplicated, validated NAV before filling (one row
+    per fund and day). ``as_of`` defaults to the latest NAV date of any
+    fund, so a fund is measured against the freshest feed. Weekdays after
+    the fund's last date up to and including ``as_of`` are counted in
+    closed form (no day ranges are expanded). A fund with no NAV at all is
+    stale; ids with NAV but absent from the master keep null names.
+    """
+    latest = kept_nav.groupBy("amfi_code").agg(
+        F.max("date").alias("last_nav_date"), F.max_by("nav", "date").alias("last_nav")
+    )
+    if as_of is None:
+        edge = kept_nav.agg(F.max("date").alias("as_of_date"))
+    else:
+        edge = kept_nav.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("as_of_date"))
+    names = funds.select("amfi_code", "scheme_name", "fund_house")
+    per_fund = names.join(latest, "amfi_code", "full_outer")
+    # greatest() skips nulls, so a fund without NAV is kept null explicitly.
+    behind = F.when(
+        F.col("last_nav_date").isNotNull(),
+        F.greatest(
+            weekdays_before(F.date_add("as_of_date", 1)) - weekdays_before(F.date_add("last_nav_date", 1)), F.lit(0)
+        ),
+    ).cast("long")
+    out = attach_row(per_fund, edge)
+    return out.select(
+        "amfi_code", "scheme_name", "fund_house", "last_nav_date", "last_nav", "as_of_date",
+        behind.alias("business_days_behind"),
+        F.coalesce(behind > max_business_days, F.lit(True)).alias("is_stale"),
+    )
+
+
+# Over the cleaned NAV: its last date per fund is the last kept date. Weekdays
+# are counted by listing the days, independently of the closed form above.
+NAV_STALENESS_SQL = """
+WITH latest AS (
+    SELECT amfi_code, max(date) AS last_nav_date, arg_max(nav, date) AS last_nav
+    FROM clean_nav_history GROUP BY amfi_code
+), edge AS (
+    SELECT max(date) AS as_of_date FROM clean_nav_history
+), per_fund AS (
+    SELECT coalesce(f.amfi_code, l.amfi_code) AS amfi_code, f.scheme_name, f.fund_house, l.last_nav_date, l.last_nav
+    FROM clean_fund_master f FULL OUTER JOIN latest l ON f.amfi_code = l.amfi_code
+), counted AS (
+    SELECT p.*, e.as_of_date,
+           CASE WHEN p.last_nav_date IS NULL THEN NULL ELSE (
+               SELECT count(*) FROM generate_series(CAST(p.last_nav_date + 1 AS TIMESTAMP), CAST(e.as_of_date AS TIMESTAMP),
+                                                     INTERVAL 1 DAY) AS g(d)
+               WHERE isodow(g.d) <= 5) END AS business_days_behind
+    FROM per_fund p CROSS JOIN edge e
+)
+SELECT amfi_code, scheme_name, fund_house, last_nav_date, last_nav, as_of_date,
+       CAST(business_days_behind AS BIGINT) AS business_days_behind,
+       coalesce(business_days_behind > 3, TRUE) AS is_stale
+FROM counted
+"""

@@ -195,6 +195,11 @@ def cohort_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return investors.cohort_summary(t.transactions, t.funds)
 
 
+def investor_retention_curve(spark: SparkSession, source_dir: str, max_months: int = 24) -> DataFrame:
+    """Share of each first-year cohort still transacting 0..max_months months after starting."""
+    return investors.investor_retention_curve(FundTables(spark, source_dir).transactions, max_months)
+
+
 def sip_continuity(spark: SparkSession, source_dir: str, min_sips: int = 6, max_gap: int = 35) -> DataFrame:
     """Gaps between SIP instalments per regular investor, with an at-risk flag."""
     return investors.sip_continuity(FundTables(spark, source_dir).transactions, min_sips, max_gap)

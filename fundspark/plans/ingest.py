@@ -281,6 +281,14 @@ def key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.key_coverage(t.raw("fund_master"), t.raw("nav_history"))
 
 
+def nav_staleness(
+    spark: SparkSession, source_dir: str, as_of: str | None = None, max_business_days: int = 3
+) -> DataFrame:
+    """Weekdays each fund's latest valid NAV lags behind the freshest NAV date (or ``as_of``)."""
+    t = FundTables(spark, source_dir)
+    return quality.nav_staleness(t.funds, t.nav_observed, as_of, max_business_days)
+
+
 def foreign_key_violations(spark: SparkSession, source_dir: str) -> DataFrame:
     """Orphan counts over the warehouse's eight foreign keys, on the cleaned tables."""
     t = FundTables(spark, source_dir)

@@ -140,6 +140,8 @@ def result_statements() -> dict[str, str]:
     out["return_density"] = with_parts(risk.RETURN_DENSITY_SQL, nav, returns.DAILY_RETURNS_SQL)
     out["foreign_key_violations"] = with_parts(
         quality.FOREIGN_KEY_VIOLATIONS_SQL, nav, tx, perf, hold, c["house_aum"], bench, funds, calendar.CALENDAR_SQL)
+    out["nav_staleness"] = with_parts(quality.NAV_STALENESS_SQL, nav, funds)
+    out["investor_retention_curve"] = with_parts(investors.INVESTOR_RETENTION_CURVE_SQL, tx)
     out["stream_nav_history"] = with_parts(
         "SELECT amfi_code, date, nav FROM (SELECT amfi_code, date, first(nav ORDER BY received_at) AS nav "
         "FROM nav_history GROUP BY 1, 2) WHERE nav > 0 AND NOT isnan(nav)")
