@@ -137,6 +137,45 @@ def category_inflows_by_year(inflows: DataFrame) -> DataFrame:
     )
 
 
+def category_flow_momentum(inflows: DataFrame) -> DataFrame:
+    """Three-month rolling net inflow per category and its change against the prior three months.
+
+    Rows are first summed per (category, month), which bounds each
+    category by its number of months before the window. The windows are
+    over calendar months (a missing month adds nothing): the rolling sum
+    covers the month and the two before it, the prior sum the three
+    months before those. ``change_pct`` is relative to the prior sum's
+    magnitude, null when that is 0 or absent.
+    """
+    monthly = (
+        inflows.where(F.col("month").isNotNull())
+        .groupBy("category", "month")
+        .agg(F.sum("net_inflow_crore").alias("net_inflow_crore"))
+        .withColumn(
+            "_m",
+            F.split_part("month", F.lit("-"), F.lit(1)).try_cast("int") * 12
+            + F.split_part("month", F.lit("-"), F.lit(2)).try_cast("int"),
+        )
+    )
+    by_month = Window.partitionBy("category").orderBy("_m")
+    v = F.col("net_inflow_crore")
+    rolling = F.sum(v).over(by_month.rangeBetween(-2, 0))
+    prior = F.sum(v).over(by_month.rangeBetween(-5, -3))
+    out = monthly.select(
+        "category", "month", "net_inflow_crore",
+        rolling.alias("rolling_3m_inflow_crore"),
+        F.count(v).over(by_month.rangeBetween(-2, 0)).cast("long").alias("months_in_window"),
+        prior.alias("prior_3m_inflow_crore"),
+    )
+    change = F.col("rolling_3m_inflow_crore") - F.col("prior_3m_inflow_crore")
+    return out.withColumns(
+        {
+            "change_vs_prior_crore": change,
+            "change_pct": F.try_divide(100.0 * change, F.abs(F.col("prior_3m_inflow_crore"))),
+        }
+    )
+
+
 def age_group_share(tx: DataFrame) -> DataFrame:
     """Transaction count and share of all transactions per age group."""
     counts = tx.groupBy("age_group").agg(F.count(F.lit(1)).alias("transaction_count"))
@@ -255,6 +294,27 @@ SELECT category, split_part(month, '-', 1) AS year, coalesce(sum(net_inflow_cror
 FROM clean_category_inflows GROUP BY 1, 2
 """
 
+CATEGORY_FLOW_MOMENTUM_SQL = """
+WITH monthly AS (
+    SELECT category, month, sum(net_inflow_crore) AS net_inflow_crore,
+           CAST(split_part(month, '-', 1) AS INTEGER) * 12 + CAST(split_part(month, '-', 2) AS INTEGER) AS m
+    FROM clean_category_inflows WHERE month IS NOT NULL GROUP BY 1, 2
+), windowed AS (
+    SELECT category, month, net_inflow_crore,
+           sum(net_inflow_crore) OVER (PARTITION BY category ORDER BY m RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)
+               AS rolling_3m_inflow_crore,
+           count(net_inflow_crore) OVER (PARTITION BY category ORDER BY m RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)
+               AS months_in_window,
+           sum(net_inflow_crore) OVER (PARTITION BY category ORDER BY m RANGE BETWEEN 5 PRECEDING AND 3 PRECEDING)
+               AS prior_3m_inflow_crore
+    FROM monthly
+)
+SELECT *, rolling_3m_inflow_crore - prior_3m_inflow_crore AS change_vs_prior_crore,
+       CASE WHEN prior_3m_inflow_crore = 0 THEN NULL
+            ELSE 100.0 * (rolling_3m_inflow_crore - prior_3m_inflow_crore) / abs(prior_3m_inflow_crore) END AS change_pct
+FROM windowed
+"""
+
 AGE_GROUP_SHARE_SQL = """
 SELECT age_group, count(*) AS transaction_count, 100.0 * count(*) / sum(count(*)) OVER () AS share_pct
 FROM clean_investor_transactions GROUP BY age_group

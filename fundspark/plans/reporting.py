@@ -123,6 +123,11 @@ def category_inflows_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return explore.category_inflows_by_year(FundTables(spark, source_dir).category_inflows)
 
 
+def category_flow_momentum(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Three-month rolling net inflow per category and its change against the prior three months."""
+    return explore.category_flow_momentum(FundTables(spark, source_dir).category_inflows)
+
+
 def age_group_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count and share of transactions per age group."""
     return explore.age_group_share(FundTables(spark, source_dir).transactions)

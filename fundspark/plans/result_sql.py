@@ -140,6 +140,7 @@ def result_statements() -> dict[str, str]:
     out["return_density"] = with_parts(risk.RETURN_DENSITY_SQL, nav, returns.DAILY_RETURNS_SQL)
     out["foreign_key_violations"] = with_parts(
         quality.FOREIGN_KEY_VIOLATIONS_SQL, nav, tx, perf, hold, c["house_aum"], bench, funds, calendar.CALENDAR_SQL)
+    out["category_flow_momentum"] = with_parts(explore.CATEGORY_FLOW_MOMENTUM_SQL, c["category_inflows"])
     out["nav_staleness"] = with_parts(quality.NAV_STALENESS_SQL, nav, funds)
     out["investor_retention_curve"] = with_parts(investors.INVESTOR_RETENTION_CURVE_SQL, tx)
     out["stream_nav_history"] = with_parts(

@@ -72,3 +72,30 @@ def test_retention_curve_matches_brute_force(spark):
     for key, (e, a) in expected.items():
         assert got[key][:2] == (e, a)
         assert abs(got[key][2] - 100.0 * a / e) < 1e-12
+
+
+def test_flow_momentum_uses_calendar_months(spark):
+    from fundspark.operators import explore
+
+    rows = [
+        ("Eq", "2024-01", 10.0), ("Eq", "2024-02", -10.0), ("Eq", "2024-02", 5.0),  # two rows in one month
+        ("Eq", "2024-04", None), ("Eq", "2024-05", 7.0), ("Eq", "2024-06", 1.0),
+        ("Debt", "2024-01", 3.0), ("Debt", None, 99.0),
+    ]
+    inflows = spark.createDataFrame(rows, "category string, month string, net_inflow_crore double")
+    got = {(r.category, r.month): r for r in explore.category_flow_momentum(inflows).collect()}
+    assert set(got) == {("Eq", "2024-01"), ("Eq", "2024-02"), ("Eq", "2024-04"), ("Eq", "2024-05"),
+                        ("Eq", "2024-06"), ("Debt", "2024-01")}
+    feb = got[("Eq", "2024-02")]
+    assert feb.net_inflow_crore == -5.0 and feb.rolling_3m_inflow_crore == 5.0 and feb.prior_3m_inflow_crore is None
+    apr = got[("Eq", "2024-04")]  # window Feb..Apr: -5 and a null month
+    assert apr.rolling_3m_inflow_crore == -5.0 and apr.months_in_window == 1 and apr.prior_3m_inflow_crore == 10.0
+    assert apr.change_vs_prior_crore == -15.0 and apr.change_pct == -150.0
+    may = got[("Eq", "2024-05")]  # prior window Dec..Feb sums to 5, window Mar..May to 7
+    assert may.rolling_3m_inflow_crore == 7.0 and may.prior_3m_inflow_crore == 5.0
+    jun = got[("Eq", "2024-06")]  # prior window Jan..Mar: 10 - 5 = 5
+    assert jun.rolling_3m_inflow_crore == 8.0 and jun.prior_3m_inflow_crore == 5.0
+    zero = explore.category_flow_momentum(spark.createDataFrame(
+        [("X", "2024-01", 0.0), ("X", "2024-04", 2.0)], "category string, month string, net_inflow_crore double"
+    )).where("month = '2024-04'").first()
+    assert zero.prior_3m_inflow_crore == 0.0 and zero.change_pct is None
