@@ -162,11 +162,15 @@ def clean_investor_transactions(raw: DataFrame) -> DataFrame:
     """Cleaned transactions numbered 1..n in arrival (``received_at``) order.
 
     The numbering is a range shuffle on ``received_at`` plus per-slice
-    offsets, never a single-partition window. Only the amount filter runs
-    before it (it decides which rows get numbers); the string cleaning runs
-    after, on the balanced range slices rather than on the scan's splits.
+    offsets, never a single-partition window. Ties are broken by the row's
+    position in the input, so even a bulk load stamped with one arrival
+    time is cut into several slices instead of landing in one task. Only
+    the amount filter runs before it (it decides which rows get numbers);
+    the string cleaning runs after, on the balanced range slices rather
+    than on the scan's splits.
     """
-    numbered = global_row_number(keep_positive_amounts(raw), [F.col("received_at")], "transaction_id")
+    kept = keep_positive_amounts(raw).withColumn("_arrival", F.monotonically_increasing_id())
+    numbered = global_row_number(kept, [F.col("received_at"), F.col("_arrival")], "transaction_id")
     return label_transactions(numbered).select(*TRANSACTION_COLUMNS)
 
 

@@ -71,6 +71,30 @@ def test_transaction_labels_and_ids(spark):
     assert [r.transaction_date for r in out] == [None, None, D(2024, 1, 5)]
 
 
+def test_transaction_ids_with_one_hot_arrival_time(spark):
+    bulk = TS(2024, 3, 1, 9)
+    rows = [("INV%d" % (i % 7), "2024-03-01", 1, "SIP", 10.0 + i % 3, "Verified", bulk) for i in range(2000)]
+    rows += [("INVX", "2024-03-01", 1, "SIP", 5.0, "Verified", bulk)] * 300  # exact repeats
+    rows += [("INVY", "2024-02-01", 2, "SIP", 5.0, "Verified", TS(2024, 2, 1) + dt.timedelta(minutes=i)) for i in range(500)]
+    rows += [("INVZ", "2024-04-01", 2, "SIP", 5.0, "Verified", TS(2024, 4, 1) + dt.timedelta(minutes=i)) for i in range(500)]
+    raw = spark.createDataFrame(
+        rows,
+        "investor_id string, transaction_date string, amfi_code long, transaction_type string, "
+        "amount_inr double, kyc_status string, received_at timestamp",
+    ).repartition(4)
+    for c in ("state", "city", "city_tier", "age_group", "gender", "payment_mode"):
+        raw = raw.withColumn(c, raw.investor_id.substr(1, 0))
+    raw = raw.withColumn("annual_income_lakh", raw.amount_inr)
+    out = cleaning.clean_investor_transactions(raw).select("transaction_id", "investor_id", "transaction_date").collect()
+    ids = sorted(r.transaction_id for r in out)
+    assert ids == list(range(1, len(rows) + 1))
+    by_id = {r.transaction_id: r for r in out}
+    # Earlier arrivals get smaller ids: February rows, then the bulk load, then April rows.
+    assert {by_id[i].investor_id for i in range(1, 501)} == {"INVY"}
+    assert {by_id[i].investor_id for i in range(2801, 3301)} == {"INVZ"}
+    assert sum(by_id[i].investor_id == "INVX" for i in range(501, 2801)) == 300
+
+
 def test_performance_flags(spark):
     rows = [
         Row(r1="100", r3="-50", r5="10", b="x", exp=0.1),
