@@ -93,10 +93,16 @@ def returns_by_risk_category(performance: DataFrame, funds: DataFrame) -> DataFr
 
 
 def top_holdings(holdings: DataFrame, funds: DataFrame, k: int = 3) -> DataFrame:
-    """The ``k`` heaviest positions of each fund (planned as a window group limit)."""
-    joined = holdings.join(funds.select("amfi_code", "scheme_name"), "amfi_code", "inner")
+    """The ``k`` heaviest positions of each fund.
+
+    Ranked before the names are joined: Spark plans ``row_number() <= k``
+    as a window group limit that keeps only the top ``k`` rows per fund on
+    the map side, so a fund with a huge holdings history never reaches one
+    task whole, and the join sees ``k`` rows per fund.
+    """
     w = Window.partitionBy("amfi_code").orderBy(F.col("weight_pct").desc(), "stock_symbol", "portfolio_date")
-    ranked = joined.withColumn("holding_rank", F.row_number().over(w).cast("int")).where(F.col("holding_rank") <= k)
+    ranked = holdings.withColumn("holding_rank", F.row_number().over(w).cast("int")).where(F.col("holding_rank") <= k)
+    ranked = ranked.join(funds.select("amfi_code", "scheme_name"), "amfi_code", "inner")
     return ranked.select(
         "amfi_code", "scheme_name", "stock_symbol", "stock_name", "sector", "weight_pct", "portfolio_date", "holding_rank"
     )

@@ -9,7 +9,7 @@ task without ever leaving Spark.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -66,12 +66,14 @@ def latest_payload_nav(flat: DataFrame) -> DataFrame:
     """Per fund, the rows of its newest successful fetch; one row per (fund, date).
 
     Only the newest fetch counts, even for dates it lacks. Within that
-    fetch, the first listed row of a repeated date wins. Both choices are
-    aggregates keyed by fund, so rows never leave their fund's partition.
+    fetch, the first listed row of a repeated date wins. The newest fetch
+    time per fund is a partial aggregation (one row per fund), joined back
+    on (fund, fetch time), so a fund fetched many times is spread over
+    tasks by fetch time instead of being gathered in one.
     """
     ok = flat.where((F.col("status") == "ok") & F.col("date").isNotNull())
-    newest = ok.withColumn("_latest", F.max("fetched_at").over(Window.partitionBy("amfi_code")))
-    rows = newest.where(F.col("fetched_at") == F.col("_latest"))
+    latest = ok.groupBy("amfi_code").agg(F.max("fetched_at").alias("fetched_at"))
+    rows = ok.join(latest, ["amfi_code", "fetched_at"], "left_semi")
     first = rows.groupBy("amfi_code", "date").agg(F.min_by(F.struct("nav", "fetched_at"), "position").alias("_r"))
     return first.select("amfi_code", "date", F.col("_r.nav").alias("nav"), F.col("_r.fetched_at").alias("fetched_at"))
 
