@@ -247,9 +247,12 @@ def return_correlation(
 
     No self-join and no pairs are emitted per date: one aggregation by date
     lines up the chosen funds' returns side by side (partial on the map
-    side), and one global aggregation sums the co-moments of every unordered
-    pair. Each pair's result is used for both orders, so corr(a, b) equals
-    corr(b, a) exactly. The work is linear in the returns of the chosen funds.
+    side), and one global aggregation computes every unordered pair's
+    common-day count and co-moments. Each pair's result is used for both
+    orders, so corr(a, b) equals corr(b, a) exactly. The work is linear in
+    the returns of the chosen funds; the aggregation holds four sums per
+    pair, so its generated code grows with the square of the chosen list
+    (a fixed cost of seconds for ten funds, not a cost per row).
     """
     ids = [int(x) for x in dict.fromkeys(ids)]
     if not ids:
@@ -280,6 +283,7 @@ def return_correlation(
     def pair_row(a: int, b: int) -> Column:
         i, j = min(a, b), max(a, b)
         n = F.coalesce(F.col(f"_n_{i}_{j}"), F.lit(0)).cast("long")
+        # try_divide: zero variance on either side gives null, never an error.
         corr = safe_ratio(F.col(f"_sxy_{i}_{j}"), F.sqrt(F.col(f"_sxx_{i}_{j}") * F.col(f"_syy_{i}_{j}")))
         return F.struct(
             F.lit(ids[a]).cast("long").alias("fund_a"),
