@@ -1,6 +1,8 @@
 """Cleaning rules on small hand-built feeds (all rows are made up for the tests)."""
 
+import contextlib
 import datetime as dt
+import io
 
 from pyspark.sql import Row
 
@@ -21,6 +23,26 @@ def test_fill_carries_friday_over_weekend(spark):
     ]
 
 
+def _physical_plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_nav_copies_are_reduced_before_any_shuffle(spark):
+    raw = spark.createDataFrame(
+        [(1, D(2024, 1, 1), 10.0, TS(2024, 1, 1, 1))] * 5 + [(1, D(2024, 1, 3), 11.0, TS(2024, 1, 3, 1))],
+        "amfi_code long, date date, nav double, received_at timestamp",
+    )
+    plan = _physical_plan(cleaning.clean_nav_history(raw))
+    lines = [line for line in plan.splitlines() if line.strip()]
+    last_exchange = max(i for i, line in enumerate(lines) if "Exchange" in line)
+    # The node printed right under the lowest exchange is the map-side (partial) aggregation.
+    assert any("Aggregate" in line for line in lines[last_exchange + 1:])
+    assert "hashpartitioning(amfi_code" in lines[last_exchange] and "date" in lines[last_exchange]
+
+
 def test_first_received_invalid_row_removes_the_day(spark):
     raw = spark.createDataFrame(
         [
