@@ -133,13 +133,20 @@ def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:
     for table, keys in PRIMARY_KEYS.items():
         dup = tables[table].groupBy(*keys).agg(F.count(F.lit(1)).alias("_c")).where(F.col("_c") > 1)
         parts.append(row(table, "pk", dup.agg(F.coalesce(F.sum("_c"), F.lit(0)).alias("v"))))
+    # Every not-null and allowed-value rule of a table is one count in a single
+    # aggregation, so each table is scanned once for all of its row rules.
+    rules: dict[str, list[tuple[str, F.Column]]] = {}
     for table, cols in NOT_NULL.items():
-        df = tables[table]
-        for c in cols:
-            parts.append(row(table, f"not_null:{c}", df.agg(F.count_if(F.col(c).isNull()).alias("v"))))
+        rules.setdefault(table, []).extend((f"not_null:{c}", F.col(c).isNull()) for c in cols)
     for (table, c), allowed in ALLOWED_VALUES.items():
-        bad = F.col(c).isNotNull() & ~F.col(c).isin(list(allowed))
-        parts.append(row(table, f"check:{c}", tables[table].agg(F.count_if(bad).alias("v"))))
+        rules.setdefault(table, []).append((f"check:{c}", F.col(c).isNotNull() & ~F.col(c).isin(list(allowed))))
+    for table, checks in rules.items():
+        counts = tables[table].agg(*[F.count_if(cond).alias(f"_v{i}") for i, (_, cond) in enumerate(checks)])
+        cells = F.array(*[
+            F.struct(F.lit(rule).alias("rule"), F.col(f"_v{i}").cast("long").alias("v")) for i, (rule, _) in enumerate(checks)
+        ])
+        stacked = counts.select(F.inline(cells))
+        parts.append(stacked.select(F.lit(table).alias("table_name"), "rule", F.col("v").alias("violations")))
     return _union(parts)
 
 
