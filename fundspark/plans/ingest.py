@@ -154,12 +154,20 @@ def load_fund_warehouse(spark: SparkSession, source_dir: str, out_dir: str | Non
     t = FundTables(spark, source_dir)
     root = output_root(spark, source_dir, out_dir)
     folder = f"{root}/warehouse/load-{int(time.time())}-{uuid.uuid4().hex[:8]}"
-    cleaned = t.cleaned()
+    # Transactions are numbered inside their own write task (numbering stages
+    # its slices when built), so it overlaps with the other tables' writes.
+    cleaned = t.cleaned(numbered=False)
     cleaned["fact_performance"] = cleaned["fact_performance"].select(*PERFORMANCE_LOAD_COLUMNS)
     cleaned["dim_date"] = t.calendar
+
     def write(name: str, df: DataFrame):
         def task():
-            to_write = _with_row_ids(df, ROW_ID_TABLES[name]) if name in ROW_ID_TABLES else df
+            if name == "fact_transactions":
+                to_write = t.transactions_with_ids
+            elif name in ROW_ID_TABLES:
+                to_write = _with_row_ids(df, ROW_ID_TABLES[name])
+            else:
+                to_write = df
             return publish_counted(to_write, f"{folder}/{name}")
         return task
 
@@ -210,7 +218,7 @@ def reconcile_row_counts(spark: SparkSession, source_dir: str, out_dir: str | No
         load_fund_warehouse(spark, source_dir, out_dir)
         folder = current_load(spark, root)
     parts = None
-    for name, df in t.cleaned().items():
+    for name, df in t.cleaned(numbered=False).items():
         cleaned_rows = df.agg(F.count(F.lit(1)).cast("long").alias("cleaned_rows"))
         try:
             loaded = spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).cast("long").alias("loaded_rows"))

@@ -94,12 +94,17 @@ class FundTables:
             self.benchmarks.select("date").where(F.col("date").isNotNull()),
         )
 
-    def cleaned(self) -> dict[str, DataFrame]:
-        """The ten cleaned feeds under their warehouse table names."""
+    def cleaned(self, numbered: bool = True) -> dict[str, DataFrame]:
+        """The ten cleaned feeds under their warehouse table names.
+
+        With ``numbered=False`` the transactions come without their ids:
+        the same rows, without the range sort and staging that numbering
+        needs (enough for counting).
+        """
         return {
             "dim_fund": self.funds,
             "fact_nav": self.nav,
-            "fact_transactions": self.transactions_with_ids,
+            "fact_transactions": self.transactions_with_ids if numbered else self.transactions,
             "fact_performance": self.performance,
             "portfolio_holdings": self.holdings,
             "benchmark_indices": self.benchmarks,
