@@ -7,6 +7,7 @@ a DataFrame. :func:`export_dashboard` writes all dashboard datasets.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -320,14 +321,21 @@ def null_non_finite(df: DataFrame) -> DataFrame:
 def export_dashboard(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the twenty dashboard datasets as JSON folders; return (dataset, rows, path)."""
     root = f"{output_root(spark, source_dir, out_dir)}/dashboard"
-    card = analytics.fund_scorecard(spark, source_dir, out_dir)
-
-    def export(name: str, job):
-        def task():
-            df = job(spark, source_dir, scorecard=card) if name in ("scorecard", "nav_trend") else job(spark, source_dir)
-            return publish_json(null_non_finite(df), f"{root}/{name}")
-        return task
-
-    rows = run_concurrently({name: export(name, job) for name, job in DASHBOARD_DATASETS.items()})
+    # The scorecard (a chain of small jobs) is built on a side thread, outside
+    # the write pool, so the eighteen datasets that do not need it are written
+    # meanwhile; the two that do wait for it.
+    with ThreadPoolExecutor(max_workers=1) as side:
+        card = side.submit(analytics.fund_scorecard, spark, source_dir, out_dir)
+
+        def export(name: str, job):
+            def task():
+                if name in ("scorecard", "nav_trend"):
+                    df = job(spark, source_dir, scorecard=card.result())
+                else:
+                    df = job(spark, source_dir)
+                return publish_json(null_non_finite(df), f"{root}/{name}")
+            return task
+
+        rows = run_concurrently({name: export(name, job) for name, job in DASHBOARD_DATASETS.items()})
     summary = [(name, n, f"{root}/{name}") for name, n in rows.items()]
     return spark.createDataFrame(summary, "dataset string, rows long, path string")

@@ -82,3 +82,25 @@ def test_query_matches_result_statement(spark, small_dir, duck, name):
     expected = duck.execute(result_statements()[name]).df()
     assert list(actual.columns) == list(expected.columns) or set(expected.columns) <= set(actual.columns)
     assert diff(actual, expected) is None
+
+
+def test_export_dashboard_writes_every_dataset(spark, small_dir, out_dir):
+    import glob
+    import os
+
+    from fundspark.plans import reporting
+
+    out = {r.dataset: r for r in reporting.export_dashboard(spark, small_dir, out_dir).collect()}
+    assert list(out) == list(reporting.DASHBOARD_DATASETS)
+    for name, r in out.items():
+        assert spark.read.json(r.path).count() == r.rows, name
+    lines = [line for f in glob.glob(os.path.join(out["category_inflows"].path, "*.json")) for line in open(f)]
+    assert any(":null" in line for line in lines)  # absent cells are written, not dropped
+
+
+def test_null_non_finite(spark):
+    from fundspark.plans import reporting
+
+    df = spark.createDataFrame([(1.0, "a"), (float("nan"), "b"), (float("inf"), "c"), (float("-inf"), None)], "x double, s string")
+    got = [(r.x, r.s) for r in reporting.null_non_finite(df).orderBy("s").collect()]
+    assert sorted(got, key=str) == sorted([(None, None), (1.0, "a"), (None, "b"), (None, "c")], key=str)
