@@ -235,7 +235,11 @@ def rolling_sharpe(
 
 
 def smallest_ids(nav: DataFrame, n: int) -> list[int]:
-    """The ``n`` smallest fund ids present (a distributed top-k; only n ids reach the driver)."""
+    """The ``n`` smallest fund ids present (a distributed top-k; only n ids reach the driver).
+
+    The kept NAV rows before filling list the same funds as the filled
+    series, so callers can pass those and skip the fill.
+    """
     rows = nav.select("amfi_code").distinct().orderBy("amfi_code").limit(n).collect()
     return [r[0] for r in rows]
 

@@ -152,14 +152,14 @@ def rolling_sharpe(spark: SparkSession, source_dir: str, window: int = 90, funds
 def return_correlation(spark: SparkSession, source_dir: str, funds: Sequence[int] | None = None, n: int = 10) -> DataFrame:
     """Pearson correlation of daily returns for every ordered pair of chosen funds."""
     m = FundMetrics(spark, source_dir)
-    ids = list(funds) if funds is not None else risk.smallest_ids(m.t.nav, n)
+    ids = list(funds) if funds is not None else risk.smallest_ids(m.t.nav_observed, n)
     return risk.return_correlation(m.returns, m.t.funds, ids)
 
 
 def return_density(spark: SparkSession, source_dir: str, funds: Sequence[int] | None = None, grid: int = 200, n: int = 3) -> DataFrame:
     """Kernel density of daily returns of chosen funds on an even grid."""
     m = FundMetrics(spark, source_dir)
-    ids = list(funds) if funds is not None else risk.smallest_ids(m.t.nav, n)
+    ids = list(funds) if funds is not None else risk.smallest_ids(m.t.nav_observed, n)
     return risk.return_density(m.returns, ids, grid)
 
 
