@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fundspark.operators import investors, portfolio, returns, risk, scoring
 from fundspark.plans.outputs import output_root, publish, run_concurrently
