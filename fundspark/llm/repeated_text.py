@@ -223,7 +223,7 @@ def repeated_spans(docs: DataFrame, length: int = 400, batches: int = 4, crowd:
     index = SuffixIndex()
     for batch in range(batches):
         index.add(suffixes.where(F.pmod(F.hash("text_key"), F.lit(batches)) == batch))
-    shared = suffixes.join(index.shared(), "suffix")
+    shared = reliable_checkpoint(suffixes.join(index.shared(), "suffix").select("text_key", "suffix", "low", "high"))
     crowds = reliable_checkpoint(shared.groupBy("suffix").count().where(F.col("count") > crowd).select("suffix", F.lit(True).alias("crowded")))
     wanted = shared.join(crowds, "suffix", "left").groupBy("text_key").agg(
         F.collect_list(F.struct("suffix", "low", "high", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("runs")
