@@ -19,11 +19,11 @@ MOST_COPIES = 3
 SLOT_ROWS = 50_000
 
 
-def add_sizes(docs: DataFrame) -> DataFrame:
-    """``doc`` (the whole row), ``size`` in words and ``group``, a text that sorts sources by code point and null last."""
+def add_sizes(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """``doc`` (the columns to keep), ``size`` in words and ``group``, a text that sorts sources by code point and null last."""
     size = F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long")
     group = F.coalesce(F.concat(F.lit("="), F.col("source").cast("string")), F.lit(">"))
-    return docs.select(F.struct("*").alias("doc"), group.alias("group"), size.alias("size"))
+    return docs.select(F.struct(*keep).alias("doc"), group.alias("group"), size.alias("size"))
 
 
 def source_targets(sources: DataFrame) -> DataFrame:
@@ -115,17 +115,17 @@ def round_copies(counts: DataFrame, rates: DataFrame) -> DataFrame:
     return cells.join(steps, ["group", "size"], "left").select("group", "size", "docs", changed.alias("copies"))
 
 
-def mix_sources(docs: DataFrame) -> DataFrame:
+def mix_sources(docs: DataFrame, keep: list[str]) -> DataFrame:
     """Choose how often each document is taken.
 
-    Returns ``doc`` (the row of ``docs`` as a struct), ``size``,
+    Returns ``doc`` (a struct of the columns to ``keep``, ``doc_id`` among them), ``size``,
     ``source_size``, ``target`` of its source and ``copies`` (0 to
     ``MOST_COPIES``). Copies of one source and size are dealt out evenly, in
     the order of a hash of ``doc_id``, so reruns agree. Null and empty texts
     have size 0 and are taken once; a null source is a source of its own;
     every repeated row is chosen on its own. An empty table stays empty.
     """
-    rows = add_sizes(docs)
+    rows = add_sizes(docs, keep)
     counts = reliable_checkpoint(rows.groupBy("group", "size").agg(F.count("*").alias("docs")))
     sources = counts.groupBy("group").agg(F.sum(F.col("size") * F.col("docs")).alias("source_size"))
     targets = reliable_checkpoint(source_targets(sources))
@@ -150,14 +150,13 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
 def take_mixture(docs: DataFrame) -> DataFrame:
     """The mixture itself: every row of ``docs`` as often as it is taken, columns as they are."""
-    taken = mix_sources(docs).where("copies > 0")
+    taken = mix_sources(docs, docs.columns).where("copies > 0")
     return taken.select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def document_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words the mixture takes from every document."""
-    docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "source", "text")
-    mixed = mix_sources(docs)
+    mixed = mix_sources(spark.read.parquet(f"{source_dir}/documents.parquet"), ["doc_id"])
     return mixed.select(
         "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
