@@ -29,7 +29,7 @@ def add_revisits(records: DataFrame, order: str) -> DataFrame:
 
     Only the digests are shuffled, and only repeated ones are joined back.
     """
-    hashed = records.withColumn("digest", F.sha2("payload", 256))
+    hashed = records.withColumn("digest", F.sha2(F.coalesce("payload", F.lit(b"")), 256))
     long = hashed.where(F.length("payload") >= LEAST_REVISIT_BYTES)
     repeated = long.groupBy("digest").agg(F.min_by("record_id", order).alias("first"), F.count("*").alias("records")).where("records > 1")
     repeated = reliable_checkpoint(repeated.select("digest", "first"))
