@@ -52,9 +52,16 @@ def not_nan(c: Column | str) -> Column:
     return F.when(~F.isnan(x), x)
 
 
+NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def text_to_double(c: Column | str) -> Column:
-    """Numbers written as text become doubles; junk, empty and NaN become null."""
-    return not_nan(strip_text(c).try_cast("double"))
+    """Numbers written as text become doubles; junk, empty and NaN become null.
+
+    The pattern rejects the type suffixes of programming languages, as in ``12.5d``.
+    """
+    text = strip_text(c)
+    return F.when(text.rlike(NUMBER_TEXT), text.try_cast("double"))
 
 
 def round_half_up(c: Column | str, places: int) -> Column:

@@ -27,11 +27,6 @@ from fundspark.session import reliable_checkpoint
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
 
-def slice_count(spark: SparkSession) -> int:
-    """Number of range slices: the session's shuffle partition count."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
-
-
 def _slice_offsets(tagged: DataFrame, weight: Column) -> Column:
     """A Column giving, for each row's ``_slice``, the total weight of all earlier slices.
 
@@ -50,8 +45,7 @@ def _slice_offsets(tagged: DataFrame, weight: Column) -> Column:
 
 def global_row_number(df: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add ``name`` = 1..n following ``order`` (ties in any order), fully distributed."""
-    n = slice_count(df.sparkSession)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
     tagged = reliable_checkpoint(ranged.withColumn("_gid", F.monotonically_increasing_id()).withColumns(
         {
             "_slice": F.shiftright(F.col("_gid"), _LOCAL_BITS),
@@ -89,8 +83,7 @@ def running_total(
     ``order`` must identify rows uniquely (as the grouping keys of a
     histogram do), which makes the local sums deterministic.
     """
-    n = slice_count(df.sparkSession)
-    tagged = reliable_checkpoint(df.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id()))
+    tagged = reliable_checkpoint(df.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
     offset = _slice_offsets(tagged, F.col(weight))
     within = Window.partitionBy("_slice").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow

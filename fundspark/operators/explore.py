@@ -27,8 +27,12 @@ YEAR_END_YEARS = (2022, 2023, 2024, 2025)
 
 
 def share_of_total(df: DataFrame, value: str, name: str = "share_pct") -> DataFrame:
-    """Add ``name`` = 100 * value / sum(value) over all rows (grand total as a scalar subquery)."""
-    total = df.agg(F.sum(value)).scalar()
+    """Add ``name`` = 100 * value / sum(value) over all rows.
+
+    ``df`` is a report of few grouped rows, so the total is a window over them
+    and the data below is read once.
+    """
+    total = F.sum(value).over(Window.partitionBy())
     return df.withColumn(name, F.try_divide(100.0 * F.col(value), total))
 
 

@@ -97,7 +97,7 @@ def sip_continuity(tx: DataFrame, min_sips: int = 6, max_gap: int = 35) -> DataF
     return eligible.select(
         "investor_id",
         F.col("num_sips").cast("long"),
-        (F.datediff("_last", "_first") / (F.col("num_sips") - 1)).cast("double").alias("avg_gap_days"),
+        F.try_divide(F.datediff("_last", "_first"), F.col("num_sips") - 1).cast("double").alias("avg_gap_days"),
         max_gap_days.alias("max_gap_days"),
         (max_gap_days > max_gap).alias("is_at_risk"),
     )

@@ -16,6 +16,7 @@ from fundspark.functions.columns import not_nan
 from fundspark.functions.joins import attach_row
 
 # (child table, child column, parent table) of the warehouse's eight foreign keys.
+PARENT_KEYS = {"funds": "amfi_code", "calendar": "date"}
 FOREIGN_KEYS = (
     ("nav", "amfi_code", "funds"),
     ("transactions", "amfi_code", "funds"),
@@ -102,25 +103,36 @@ def key_coverage(raw_funds: DataFrame, raw_nav: DataFrame) -> DataFrame:
     )
 
 
+def child_key_violations(child: str, rows: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
+    """Orphan rows and distinct orphan values of every foreign key of one child table, read once.
+
+    The child is counted by its keys first, so only distinct keys are joined.
+    """
+    keys = [(column, parent) for table, column, parent in FOREIGN_KEYS if table == child]
+    counted = rows.groupBy(*[column for column, _ in keys]).count()
+    for column, parent in keys:
+        known = parents[parent].select(F.col(PARENT_KEYS[parent]).alias(column)).distinct().withColumn(f"_has_{column}", F.lit(True))
+        counted = counted.join(known, column, "left")
+    orphan = {column: F.col(column).isNotNull() & F.col(f"_has_{column}").isNull() for column, _ in keys}
+    found = counted.agg(*[
+        F.struct(
+            F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"),
+            F.coalesce(F.sum(F.when(orphan[column], F.col("count"))), F.lit(0)).cast("long").alias("orphan_rows"),
+            F.count_distinct(F.when(orphan[column], F.col(column))).cast("long").alias("orphan_values"),
+        ).alias(column)
+        for column, parent in keys
+    ])
+    return found.select(F.explode(F.array(*[column for column, _ in keys])).alias("_key")).select("_key.*")
+
+
 def foreign_key_violations(children: dict[str, DataFrame], parents: dict[str, DataFrame]) -> DataFrame:
     """Orphan rows and distinct orphan keys for each foreign key (zero rows included).
 
     ``children`` maps nav, transactions, performance, holdings, aum and
     index_closes to cleaned tables; ``parents`` maps funds (amfi_code) and
-    calendar (date). Each key is a left-anti join on non-null keys.
+    calendar (date).
     """
-    parent_keys = {"funds": ("amfi_code", parents["funds"]), "calendar": ("date", parents["calendar"])}
-    parts = []
-    for child, column, parent in FOREIGN_KEYS:
-        key, pdf = parent_keys[parent]
-        keys = pdf.select(F.col(key).alias(column)).where(F.col(column).isNotNull()).distinct()
-        orphans = children[child].select(column).where(F.col(column).isNotNull()).join(keys, column, "left_anti")
-        one = orphans.agg(F.count(F.lit(1)).alias("orphan_rows"), F.count_distinct(column).alias("orphan_values"))
-        parts.append(one.select(
-            F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"),
-            F.col("orphan_rows").cast("long"), F.col("orphan_values").cast("long"),
-        ))
-    return _union(parts)
+    return _union([child_key_violations(child, rows, parents) for child, rows in children.items()])
 
 
 def constraint_violations(tables: dict[str, DataFrame]) -> DataFrame:

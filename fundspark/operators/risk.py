@@ -114,8 +114,12 @@ def alpha_beta_parts(min_obs: int = 30, periods: int = PERIODS_PER_YEAR) -> tupl
 
 
 def with_index_returns(returns: DataFrame, index_returns: DataFrame) -> DataFrame:
-    """Attach the index's return of the same day (broadcast: one row per trading day)."""
-    idx = F.broadcast(index_returns.select("date", F.col("index_return")))
+    """Attach the index's return of the same day (broadcast: one row per trading day).
+
+    A day with two closes has two returns; their mean stands for the day, so
+    no fund row is doubled.
+    """
+    idx = F.broadcast(index_returns.groupBy("date").agg(F.avg("index_return").alias("index_return")))
     return returns.join(idx, "date", "left")
 
 
@@ -256,7 +260,8 @@ def return_correlation(
     orders, so corr(a, b) equals corr(b, a) exactly. The work is linear in
     the returns of the chosen funds; the aggregation holds four sums per
     pair, so its generated code grows with the square of the chosen list
-    (a fixed cost of seconds for ten funds, not a cost per row).
+    (a fixed cost of seconds for ten funds, not a cost per row). A chosen fund
+    without NAV has its rows too, with no pairs and no correlation.
     """
     ids = [int(x) for x in dict.fromkeys(ids)]
     if not ids:
@@ -267,11 +272,9 @@ def return_correlation(
     chosen = returns.where(code.isin(ids))
     by_date = chosen.groupBy("date").agg(
         *[F.max(F.when(code == x, r)).alias(f"_r{i}") for i, x in enumerate(ids)],
-        *[F.max(F.when(code == x, F.lit(1))).alias(f"_p{i}") for i, x in enumerate(ids)],
     )
     pairs = [(i, j) for i in range(len(ids)) for j in range(i, len(ids))]
     moments = by_date.agg(
-        *[F.max(f"_p{i}").alias(f"_p{i}") for i in range(len(ids))],
         *[
             expr.alias(f"_{name}_{i}_{j}")
             for i, j in pairs
@@ -294,12 +297,11 @@ def return_correlation(
             F.lit(ids[b]).cast("long").alias("fund_b"),
             n.alias("pairs"),
             F.when(n >= 2, corr).alias("correlation"),
-            (F.col(f"_p{a}").isNotNull() & F.col(f"_p{b}").isNotNull()).alias("_present"),
         )
 
     rows = moments.select(
         F.explode(F.array(*[pair_row(a, b) for a in range(len(ids)) for b in range(len(ids))])).alias("_pair")
-    ).select("_pair.*").where(F.col("_present"))
+    ).select("_pair.*")
     names = funds.select("amfi_code", "scheme_name")
     out = rows.join(names.withColumnsRenamed({"amfi_code": "fund_a", "scheme_name": "scheme_name_a"}), "fund_a", "left")
     out = out.join(names.withColumnsRenamed({"amfi_code": "fund_b", "scheme_name": "scheme_name_b"}), "fund_b", "left")

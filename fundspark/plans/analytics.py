@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundspark.operators import investors, portfolio, returns, risk, scoring
 from fundspark.plans.outputs import output_root, publish, run_concurrently
-from fundspark.plans.tables import FundTables
+from fundspark.plans.tables import FundTables, fund_tables
+from fundspark.session import temporary_staging
 
 
 class FundMetrics:
     """Per-fund measures of one source folder, sharing one NAV cleaning plan."""
 
     def __init__(self, spark: SparkSession, source_dir: str, index: str = "NIFTY100"):
-        self.t = FundTables(spark, source_dir)
+        self.t = fund_tables(spark, source_dir)
         self.index = index
 
     @property
@@ -99,8 +100,9 @@ def fund_risk_metrics(spark: SparkSession, source_dir: str, index: str = "NIFTY1
 
 def fund_scorecard(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Composite score and overall rank of every fund (written as the scorecard report)."""
-    card = FundMetrics(spark, source_dir).scorecard()
-    return publish(card, f"{output_root(spark, source_dir, out_dir)}/reports/fund_scorecard")
+    with temporary_staging(spark):
+        card = FundMetrics(spark, source_dir).scorecard()
+        return publish(card, f"{output_root(spark, source_dir, out_dir)}/reports/fund_scorecard")
 
 
 def _stored_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -127,9 +129,9 @@ def tracking_error(spark: SparkSession, source_dir: str, index: str = "NIFTY100"
     return scoring.tracking_error(t.nav, t.benchmarks, top, index=index, years=years)
 
 
-def fund_var_cvar(spark: SparkSession, source_dir: str, level: float = 0.95) -> DataFrame:
-    """Historical VaR and CVaR of each fund's daily returns."""
-    return FundMetrics(spark, source_dir).var(level)
+def fund_var_cvar(spark: SparkSession, source_dir: str, level: float = 0.95, out_dir: str | None = None) -> DataFrame:
+    """Historical VaR and CVaR of each fund's daily returns (written as the tail-risk report)."""
+    return publish(FundMetrics(spark, source_dir).var(level), f"{output_root(spark, source_dir, out_dir)}/reports/fund_var_cvar")
 
 
 def fund_var_cvar_approx(spark: SparkSession, source_dir: str, level: float = 0.95, accuracy: int = 10000) -> DataFrame:

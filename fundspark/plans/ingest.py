@@ -2,21 +2,24 @@
 
 Every job takes ``(spark, source_dir)`` plus optional parameters and returns
 a DataFrame. Jobs that the warehouse depends on also write their table
-(replacing any earlier one) under :func:`fundspark.plans.outputs.output_root`.
+(as its new version) under :func:`fundspark.plans.outputs.output_root`.
 """
 
 from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundspark.functions.ordering import sequential_ids
 from fundspark.operators import cleaning, quality
-from fundspark.plans.outputs import output_root, publish, publish_counted, run_concurrently
-from fundspark.plans.tables import FundTables
+from fundspark.plans.outputs import current_version, output_root, publish, publish_counted, run_concurrently
+from fundspark.plans.tables import LOADED_AS, FundTables
+from fundspark.session import list_folder, temporary_staging
 from fundspark.sources.feeds import RAW_FEEDS, feed_catalog as catalog_of
 from fundspark.sources.payloads import flatten_nav_payloads as flatten, latest_payload_nav
 
@@ -35,8 +38,9 @@ def clean_nav_history(spark: SparkSession, source_dir: str, out_dir: str | None
 
 def clean_investor_transactions(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned, numbered transactions (written as ``fact_transactions``)."""
-    t = FundTables(spark, source_dir)
-    return publish(t.transactions_with_ids, f"{output_root(spark, source_dir, out_dir)}/clean/fact_transactions")
+    with temporary_staging(spark):
+        numbered = FundTables(spark, source_dir).transactions_with_ids
+        return publish(numbered, f"{output_root(spark, source_dir, out_dir)}/clean/fact_transactions")
 
 
 def clean_scheme_performance(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -97,9 +101,15 @@ BLOCKING_RULES = (
     ("nav", "not_null:nav"),
     ("transactions", "not_null:amfi_code"),
     ("transactions", "not_null:investor_id"),
+    ("transactions", "not_null:transaction_type"),
+    ("transactions", "not_null:amount_inr"),
 )
 
 
+class RejectedLoad(ValueError):
+    """A warehouse load broke a rule that joins rely on; the previous load stays current."""
+
+
 def _checked_tables(cleaned: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return {
         "funds": cleaned["dim_fund"],
@@ -133,10 +143,10 @@ ROW_ID_TABLES = {
 
 def current_load(spark: SparkSession, root: str) -> str | None:
     """Folder of the latest committed warehouse load under ``root``, if any."""
-    try:
-        log = spark.read.json(f"{root}/warehouse/_loads")
-    except Exception:
+    path = f"{root}/warehouse/_loads"
+    if list_folder(spark, path) is None:
         return None
+    log = spark.read.schema("folder string, committed_at double").json(path)
     row = log.agg(F.max_by("folder", "committed_at").alias("f")).first()
     return row["f"] if row else None
 
@@ -148,9 +158,16 @@ def load_fund_warehouse(spark: SparkSession, source_dir: str, out_dir: str | Non
     run on the written tables; only if they pass is the folder appended to
     the load log, which is what makes it current. A failed or interrupted
     run therefore leaves the previous load in place, and a rerun writes a
-    new folder instead of doubling rows. Returns source and loaded row
-    counts per table.
+    new folder instead of doubling rows. Broken blocking rules raise
+    :class:`RejectedLoad`; the counts of all rules are stored with the load as
+    ``_violations``. The tables of a good load are registered for SQL. Returns
+    source and loaded row counts per table.
     """
+    with temporary_staging(spark):
+        return _load_fund_warehouse(spark, source_dir, out_dir)
+
+
+def _load_fund_warehouse(spark: SparkSession, source_dir: str, out_dir: str | None) -> DataFrame:
     t = FundTables(spark, source_dir)
     root = output_root(spark, source_dir, out_dir)
     folder = f"{root}/warehouse/load-{int(time.time())}-{uuid.uuid4().hex[:8]}"
@@ -174,9 +191,12 @@ def load_fund_warehouse(spark: SparkSession, source_dir: str, out_dir: str | Non
     written = run_concurrently({name: write(name, df) for name, df in cleaned.items()})
     stored = {name: w[0] for name, w in written.items()}
     source_rows = {name: w[1] for name, w in written.items()}
-    checks = quality.constraint_violations(_checked_tables(stored))
-    blocking = F.struct("table_name", "rule").isin([F.struct(F.lit(a), F.lit(b)) for a, b in BLOCKING_RULES])
-    failures = checks.where(blocking & (F.col("violations") > 0)).count()
+    checks, _ = publish_counted(quality.constraint_violations(_checked_tables(stored)), f"{folder}/_violations")
+    broken = [
+        f"{r.table_name} {r.rule}: {r.violations}" for r in checks.where("violations > 0").collect() if (r.table_name, r.rule) in BLOCKING_RULES
+    ]
+    if broken:
+        raise RejectedLoad("; ".join(sorted(broken)))
     loaded = None
     for name, df in stored.items():
         one = df.agg(F.count(F.lit(1)).cast("long").alias("loaded_rows")).select(F.lit(name).alias("table_name"), "loaded_rows")
@@ -184,9 +204,9 @@ def load_fund_warehouse(spark: SparkSession, source_dir: str, out_dir: str | Non
     sources = spark.createDataFrame(list(source_rows.items()), "table_name string, source_rows long")
     counts = sources.join(loaded, "table_name", "left").select("table_name", "source_rows", "loaded_rows")
     result = publish(counts, f"{folder}/_counts")
-    if failures == 0:
-        log = spark.createDataFrame([(folder, time.time())], "folder string, committed_at double")
-        log.write.mode("append").json(f"{root}/warehouse/_loads")
+    log = spark.createDataFrame([(folder, time.time())], "folder string, committed_at double")
+    log.write.mode("append").json(f"{root}/warehouse/_loads")
+    open_warehouse(spark, folder)
     return result
 
 
@@ -205,31 +225,32 @@ def open_warehouse(spark: SparkSession, folder: str, tables: tuple[str, ...] | N
     return list(names)
 
 
+def _rows_or_none(read: Callable[[], DataFrame]) -> int | None:
+    """Number of rows; None if the table's files do not exist. Other errors are raised."""
+    try:
+        return read().count()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def reconcile_row_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cleaned row counts against the current load's row counts for ten tables.
 
-    Runs a load first when none is current, so the comparison always has
-    a warehouse to look at.
+    Runs a load first when none is current and all feeds are there. A count
+    whose feed or loaded table is missing is null.
     """
     t = FundTables(spark, source_dir)
     root = output_root(spark, source_dir, out_dir)
-    folder = current_load(spark, root)
-    if folder is None:
+    names = {name: attribute for attribute, name in LOADED_AS.items() if name != "dim_date"}
+    cleaned = run_concurrently({name: lambda a=attribute: _rows_or_none(lambda: getattr(t, a)) for name, attribute in names.items()})
+    if current_load(spark, root) is None and None not in cleaned.values():
         load_fund_warehouse(spark, source_dir, out_dir)
-        folder = current_load(spark, root)
-    parts = None
-    for name, df in t.cleaned(numbered=False).items():
-        cleaned_rows = df.agg(F.count(F.lit(1)).cast("long").alias("cleaned_rows"))
-        try:
-            loaded = spark.read.parquet(f"{folder}/{name}").agg(F.count(F.lit(1)).cast("long").alias("loaded_rows"))
-        except Exception:
-            loaded = spark.createDataFrame([(None,)], "loaded_rows long")
-        one = cleaned_rows.withColumn("table_name", F.lit(name)).join(
-            loaded.withColumn("table_name", F.lit(name)), "table_name", "full_outer"
-        )
-        parts = one if parts is None else parts.unionByName(one)
-    matches = F.coalesce(F.col("cleaned_rows") == F.col("loaded_rows"), F.lit(False))
-    return parts.select("table_name", "cleaned_rows", "loaded_rows", matches.alias("matches"))
+    folder = current_load(spark, root)
+    loaded = {name: folder and _rows_or_none(lambda: spark.read.parquet(f"{folder}/{name}")) for name in names}
+    rows = [(name, cleaned[name], loaded[name], cleaned[name] is not None and cleaned[name] == loaded[name]) for name in names]
+    return spark.createDataFrame(rows, "table_name string, cleaned_rows long, loaded_rows long, matches boolean")
 
 
 # --- payloads ------------------------------------------------------------------
@@ -249,14 +270,13 @@ def refresh_nav_from_payloads(spark: SparkSession, source_dir: str, out_dir: str
     """
     fresh = latest_payload_nav(flatten(FundTables(spark, source_dir).raw("nav_payloads")))
     path = f"{output_root(spark, source_dir, out_dir)}/landed/payload_nav"
-    try:
-        previous = spark.read.parquet(path)
-        kept = previous.join(fresh.select("amfi_code", "date"), ["amfi_code", "date"], "left_anti")
-        merged = kept.unionByName(fresh)
-    except Exception:
-        merged = fresh
-    staged = publish(merged, f"{path}-staging-{uuid.uuid4().hex[:8]}")
-    publish(staged, path)
+    landed = current_version(spark, path)
+    if landed:
+        previous = spark.read.parquet(landed)
+        older = previous.join(fresh.select("amfi_code", "date"), ["amfi_code", "date"], "left_anti")
+        publish(older.unionByName(fresh), path)
+    else:
+        publish(fresh, path)
     return fresh
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from fundspark.functions.columns import finite_or_null
 from fundspark.operators import dashboard, explore, reports
 from fundspark.plans import analytics
 from fundspark.plans.outputs import output_root, publish_json, run_concurrently
-from fundspark.plans.tables import FundTables
+from fundspark.plans.tables import FundTables, fund_tables
+from fundspark.session import reliable_checkpoint, temporary_staging
 
 
 # --- standing reports -------------------------------------------------------------
@@ -25,57 +27,57 @@ from fundspark.plans.tables import FundTables
 
 def top_funds_by_aum(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
     """The largest funds by reported AUM."""
-    t = FundTables(spark, source_dir)
+    t = fund_tables(spark, source_dir)
     return reports.top_funds_by_aum(t.performance, t.funds, n)
 
 
 def monthly_average_nav(spark: SparkSession, source_dir: str, limit: int | None = 20) -> DataFrame:
     """Mean NAV per scheme name, year and month; the first ``limit`` rows in key order."""
-    t = FundTables(spark, source_dir)
+    t = fund_tables(spark, source_dir)
     return reports.monthly_average_nav(t.nav, t.funds, limit)
 
 
 def sip_yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each month's SIP inflow against the same month a year earlier."""
-    return reports.sip_yoy_growth(FundTables(spark, source_dir).sip_inflows)
+    return reports.sip_yoy_growth(fund_tables(spark, source_dir).sip_inflows)
 
 
 def transactions_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction count, total and mean amount per state."""
-    return reports.transactions_by_state(FundTables(spark, source_dir).transactions)
+    return reports.transactions_by_state(fund_tables(spark, source_dir).transactions)
 
 
 def low_expense_funds(spark: SparkSession, source_dir: str, below: float = 1.0) -> DataFrame:
     """Funds with an expense ratio strictly below ``below``."""
-    return reports.low_expense_funds(FundTables(spark, source_dir).funds, below)
+    return reports.low_expense_funds(fund_tables(spark, source_dir).funds, below)
 
 
 def returns_by_risk_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fund count and mean reported returns per risk category."""
-    t = FundTables(spark, source_dir)
+    t = fund_tables(spark, source_dir)
     return reports.returns_by_risk_category(t.performance, t.funds)
 
 
 def top_holdings(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
     """The ``k`` heaviest positions of each fund."""
-    t = FundTables(spark, source_dir)
+    t = fund_tables(spark, source_dir)
     return reports.top_holdings(t.holdings, t.funds, k)
 
 
 def transactions_by_gender_age(spark: SparkSession, source_dir: str) -> DataFrame:
     """Transaction count, total and mean per gender and age group."""
-    return reports.transactions_by_gender_age(FundTables(spark, source_dir).transactions)
+    return reports.transactions_by_gender_age(fund_tables(spark, source_dir).transactions)
 
 
 def benchmark_beaters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Funds whose reported 3-year return beats their benchmark's."""
-    t = FundTables(spark, source_dir)
+    t = fund_tables(spark, source_dir)
     return reports.benchmark_beaters(t.performance, t.funds)
 
 
 def preferred_payment_mode(spark: SparkSession, source_dir: str) -> DataFrame:
     """The most used payment mode per state."""
-    return reports.preferred_payment_mode(FundTables(spark, source_dir).transactions)
+    return reports.preferred_payment_mode(fund_tables(spark, source_dir).transactions)
 
 
 # --- exploratory tables --------------------------------------------------------------
@@ -83,80 +85,80 @@ def preferred_payment_mode(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def nav_trends(spark: SparkSession, source_dir: str) -> DataFrame:
     """Named NAV series with the highlighted market periods labelled."""
-    t = FundTables(spark, source_dir)
+    t = fund_tables(spark, source_dir)
     return explore.nav_trends(t.nav, t.funds)
 
 
 def risk_return_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Reported 3-year return against volatility and size per fund."""
-    t = FundTables(spark, source_dir)
+    t = fund_tables(spark, source_dir)
     return explore.risk_return_profile(t.performance, t.funds)
 
 
 def year_end_aum(spark: SparkSession, source_dir: str, years: Sequence[int] = explore.YEAR_END_YEARS) -> DataFrame:
     """Fund-house AUM on 31 December of chosen years."""
-    return explore.year_end_aum(FundTables(spark, source_dir).house_aum, years)
+    return explore.year_end_aum(fund_tables(spark, source_dir).house_aum, years)
 
 
 def category_return_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     """Box statistics of reported 3-year return per category."""
-    t = FundTables(spark, source_dir)
+    t = fund_tables(spark, source_dir)
     return explore.category_return_spread(t.performance, t.funds)
 
 
 def sip_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly SIP inflow with all-time-high flags."""
-    return explore.sip_trend(FundTables(spark, source_dir).sip_inflows)
+    return explore.sip_trend(fund_tables(spark, source_dir).sip_inflows)
 
 
 def category_inflow_matrix(spark: SparkSession, source_dir: str, months: Sequence[str] | None = None) -> DataFrame:
     """Net inflow per category and month as a full grid."""
-    return explore.category_inflow_matrix(FundTables(spark, source_dir).category_inflows, months)
+    return explore.category_inflow_matrix(fund_tables(spark, source_dir).category_inflows, months)
 
 
 def folio_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total and per-segment folio counts by month."""
-    return explore.folio_trend(FundTables(spark, source_dir).folio_counts)
+    return explore.folio_trend(fund_tables(spark, source_dir).folio_counts)
 
 
 def category_inflows_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net inflow per category and calendar year."""
-    return explore.category_inflows_by_year(FundTables(spark, source_dir).category_inflows)
+    return explore.category_inflows_by_year(fund_tables(spark, source_dir).category_inflows)
 
 
 def category_flow_momentum(spark: SparkSession, source_dir: str) -> DataFrame:
     """Three-month rolling net inflow per category and its change against the prior three months."""
-    return explore.category_flow_momentum(FundTables(spark, source_dir).category_inflows)
+    return explore.category_flow_momentum(fund_tables(spark, source_dir).category_inflows)
 
 
 def age_group_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count and share of transactions per age group."""
-    return explore.age_group_share(FundTables(spark, source_dir).transactions)
+    return explore.age_group_share(fund_tables(spark, source_dir).transactions)
 
 
 def sip_amount_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     """Box statistics of SIP amounts per age group."""
-    return explore.sip_amount_spread(FundTables(spark, source_dir).transactions)
+    return explore.sip_amount_spread(fund_tables(spark, source_dir).transactions)
 
 
 def gender_value_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Amount and share of amount per gender."""
-    return explore.gender_value_share(FundTables(spark, source_dir).transactions)
+    return explore.gender_value_share(fund_tables(spark, source_dir).transactions)
 
 
 def sip_by_state(spark: SparkSession, source_dir: str) -> DataFrame:
     """SIP amount per state."""
-    return explore.sip_by_state(FundTables(spark, source_dir).transactions)
+    return explore.sip_by_state(fund_tables(spark, source_dir).transactions)
 
 
 def city_tier_value_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Amount and share per city tier."""
-    return explore.city_tier_value_share(FundTables(spark, source_dir).transactions)
+    return explore.city_tier_value_share(fund_tables(spark, source_dir).transactions)
 
 
 def payment_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each payment mode's share of the year's amount."""
-    return explore.payment_share_by_year(FundTables(spark, source_dir).transactions)
+    return explore.payment_share_by_year(fund_tables(spark, source_dir).transactions)
 
 
 # --- dashboard ------------------------------------------------------------------------
@@ -164,13 +166,13 @@ def payment_share_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def headline_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row of headline figures."""
-    t = FundTables(spark, source_dir)
+    t = fund_tables(spark, source_dir)
     return dashboard.headline_kpis(t.funds, t.transactions, t.house_aum, t.folio_counts, t.sip_inflows)
 
 
 def fund_performance_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Descriptive and reported metrics per fund, best Sharpe first."""
-    t = FundTables(spark, source_dir)
+    t = fund_tables(spark, source_dir)
     return dashboard.fund_performance_table(t.funds, t.performance)
 
 
@@ -182,57 +184,57 @@ def scorecard_bands(spark: SparkSession, source_dir: str, scorecard: DataFrame |
 
 def latest_aum_by_house(spark: SparkSession, source_dir: str) -> DataFrame:
     """AUM and scheme count per house on the latest date."""
-    return dashboard.latest_aum_by_house(FundTables(spark, source_dir).house_aum)
+    return dashboard.latest_aum_by_house(fund_tables(spark, source_dir).house_aum)
 
 
 def aum_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Total AUM per reported date."""
-    return dashboard.aum_trend(FundTables(spark, source_dir).house_aum)
+    return dashboard.aum_trend(fund_tables(spark, source_dir).house_aum)
 
 
 def top_states(spark: SparkSession, source_dir: str, n: int | None = None) -> DataFrame:
     """Transaction count and total per state, largest first."""
-    return dashboard.top_states(FundTables(spark, source_dir).transactions, n)
+    return dashboard.top_states(fund_tables(spark, source_dir).transactions, n)
 
 
 def transaction_type_split(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count, total and share for the three transaction types."""
-    return dashboard.transaction_type_split(FundTables(spark, source_dir).transactions)
+    return dashboard.transaction_type_split(fund_tables(spark, source_dir).transactions)
 
 
 def age_group_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per age group: count, mean, total and SIP figures."""
-    return dashboard.age_group_summary(FundTables(spark, source_dir).transactions)
+    return dashboard.age_group_summary(fund_tables(spark, source_dir).transactions)
 
 
 def monthly_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month: count, total and per-type totals."""
-    return dashboard.monthly_transactions(FundTables(spark, source_dir).transactions)
+    return dashboard.monthly_transactions(fund_tables(spark, source_dir).transactions)
 
 
 def category_inflow_totals(spark: SparkSession, source_dir: str, n: int | None = None) -> DataFrame:
     """Net inflow per category over all months."""
-    return dashboard.category_inflow_totals(FundTables(spark, source_dir).category_inflows, n)
+    return dashboard.category_inflow_totals(fund_tables(spark, source_dir).category_inflows, n)
 
 
 def gender_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per gender: count, total, mean and share of count."""
-    return dashboard.gender_summary(FundTables(spark, source_dir).transactions)
+    return dashboard.gender_summary(fund_tables(spark, source_dir).transactions)
 
 
 def city_tier_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count and total per city tier."""
-    return dashboard.city_tier_summary(FundTables(spark, source_dir).transactions)
+    return dashboard.city_tier_summary(fund_tables(spark, source_dir).transactions)
 
 
 def payment_mode_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count and total per payment mode."""
-    return dashboard.payment_mode_summary(FundTables(spark, source_dir).transactions)
+    return dashboard.payment_mode_summary(fund_tables(spark, source_dir).transactions)
 
 
 def tail_risk_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """VaR and CVaR in percent with severity bands."""
-    return dashboard.tail_risk_bands(analytics.fund_var_cvar(spark, source_dir))
+    return dashboard.tail_risk_bands(analytics.FundMetrics(spark, source_dir).var())
 
 
 def sampled_nav_trend(
@@ -240,7 +242,7 @@ def sampled_nav_trend(
     scorecard: DataFrame | None = None,
 ) -> DataFrame:
     """Every ``step``-th NAV point of chosen funds (default: the five leaders), rebased."""
-    t = FundTables(spark, source_dir)
+    t = fund_tables(spark, source_dir)
     if funds is None:
         card = scorecard if scorecard is not None else analytics.fund_scorecard(spark, source_dir)
         ids = card.where(F.col("rank_overall") <= 5).select("amfi_code")
@@ -252,12 +254,12 @@ def sampled_nav_trend(
 
 def sampled_index_trend(spark: SparkSession, source_dir: str, index: str = "NIFTY50", step: int = 5) -> DataFrame:
     """Every ``step``-th close of one index, rebased."""
-    return dashboard.sampled_index_trend(FundTables(spark, source_dir).benchmarks, index, step)
+    return dashboard.sampled_index_trend(fund_tables(spark, source_dir).benchmarks, index, step)
 
 
 def risk_scatter(spark: SparkSession, source_dir: str) -> DataFrame:
     """Return/volatility points with bubble sizes."""
-    return dashboard.risk_scatter(FundTables(spark, source_dir).performance)
+    return dashboard.risk_scatter(fund_tables(spark, source_dir).performance)
 
 
 def fund_facets(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -267,12 +269,12 @@ def fund_facets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sip_growth_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Latest SIP month figures and growth since the first month."""
-    return dashboard.sip_growth_kpis(FundTables(spark, source_dir).sip_inflows)
+    return dashboard.sip_growth_kpis(fund_tables(spark, source_dir).sip_inflows)
 
 
 def sip_vs_index(spark: SparkSession, source_dir: str, index: str = "NIFTY50", step: int = 5) -> DataFrame:
     """SIP inflow per month beside the sampled index level in or before that month."""
-    t = FundTables(spark, source_dir)
+    t = fund_tables(spark, source_dir)
     sampled = dashboard.sampled_index_trend(t.benchmarks, index, step)
     return dashboard.sip_vs_index(t.sip_inflows, sampled)
 
@@ -284,9 +286,13 @@ def risk_grade_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def fund_short_names(spark: SparkSession, source_dir: str, width: int = 25) -> DataFrame:
     """Shortened scheme and house names for display."""
-    return dashboard.fund_short_names(FundTables(spark, source_dir).funds, width)
+    return dashboard.fund_short_names(fund_tables(spark, source_dir).funds, width)
 
 
+DASHBOARD_TRANSACTION_COLUMNS = (
+    "investor_id", "amfi_code", "transaction_date", "transaction_type", "amount_inr", "state", "city_tier", "age_group", "gender", "payment_mode",
+)
+
 # The twenty dashboard datasets, under their export names.
 DASHBOARD_DATASETS = {
     "kpis": headline_kpis,
@@ -319,23 +325,25 @@ def null_non_finite(df: DataFrame) -> DataFrame:
 
 
 def export_dashboard(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the twenty dashboard datasets as JSON folders; return (dataset, rows, path)."""
+    """Write the twenty dashboard datasets as JSON folders; return (dataset, rows, path).
+
+    The transactions are cleaned and stored once with the columns that the
+    datasets use, so nine datasets share one scan of the raw feed.
+    """
     root = f"{output_root(spark, source_dir, out_dir)}/dashboard"
-    # The scorecard (a chain of small jobs) is built on a side thread, outside
-    # the write pool, so the eighteen datasets that do not need it are written
-    # meanwhile; the two that do wait for it.
-    with ThreadPoolExecutor(max_workers=1) as side:
-        card = side.submit(analytics.fund_scorecard, spark, source_dir, out_dir)
-
-        def export(name: str, job):
-            def task():
-                if name in ("scorecard", "nav_trend"):
-                    df = job(spark, source_dir, scorecard=card.result())
-                else:
-                    df = job(spark, source_dir)
-                return publish_json(null_non_finite(df), f"{root}/{name}")
-            return task
-
-        rows = run_concurrently({name: export(name, job) for name, job in DASHBOARD_DATASETS.items()})
-    summary = [(name, n, f"{root}/{name}") for name, n in rows.items()]
+    with temporary_staging(spark):
+        tables = FundTables(spark, source_dir)
+        tables.transactions = reliable_checkpoint(tables.transactions.select(*DASHBOARD_TRANSACTION_COLUMNS))
+        # The scorecard is built on a side thread, so the datasets that do not need it are written meanwhile.
+        with ThreadPoolExecutor(max_workers=1) as side:
+            card = side.submit(copy_context().run, analytics.fund_scorecard, spark, source_dir, out_dir)
+
+            def export(name: str, job):
+                def task():
+                    more = {"scorecard": card.result()} if name in ("scorecard", "nav_trend") else {}
+                    return publish_json(null_non_finite(job(spark, tables, **more)), f"{root}/{name}")
+                return task
+
+            written = run_concurrently({name: export(name, job) for name, job in DASHBOARD_DATASETS.items()})
+    summary = [(name, rows, path) for name, (path, rows) in written.items()]
     return spark.createDataFrame(summary, "dataset string, rows long, path string")

@@ -18,6 +18,14 @@ from fundspark.operators.calendar import build_date_dimension
 from fundspark.sources.feeds import read_table
 
 
+# Where the tables of a warehouse load stand in for the cleaned feeds.
+LOADED_AS = {
+    "funds": "dim_fund", "nav": "fact_nav", "transactions": "fact_transactions", "performance": "fact_performance",
+    "holdings": "portfolio_holdings", "benchmarks": "benchmark_indices", "house_aum": "fact_aum", "sip_inflows": "sip_inflows",
+    "category_inflows": "category_inflows", "folio_counts": "industry_folio_count", "calendar": "dim_date",
+}
+
+
 class FundTables:
     """Lazily built raw and cleaned DataFrames of one source folder."""
 
@@ -113,3 +121,8 @@ class FundTables:
             "category_inflows": self.category_inflows,
             "industry_folio_count": self.folio_counts,
         }
+
+
+def fund_tables(spark: SparkSession, source: str | FundTables) -> FundTables:
+    """The tables of a source folder, or tables that a job has prepared already."""
+    return source if isinstance(source, FundTables) else FundTables(spark, source)

@@ -9,6 +9,9 @@ the cluster's ``spark.checkpoint.dir`` and written tables go to
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +40,11 @@ def build_session(master: str | None = None, app_name: str = "fundspark", **conf
 
 
 def _base_dir(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
+    base = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
+    context = spark.sparkContext
+    if not context.master.startswith("local") and not context.getConf().contains("spark.sql.warehouse.dir"):
+        raise ValueError(f"name shared folders in {WAREHOUSE_CONF} and {CHECKPOINT_CONF}: the default warehouse is local to each machine")
+    return base
 
 
 def warehouse_dir(spark: SparkSession, override: str | None = None) -> str:
@@ -75,6 +82,39 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+_staged: ContextVar[list[str] | None] = ContextVar("staged", default=None)
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the checkpoint folder for one run's staging data."""
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    path = f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    held = _staged.get()
+    if held is not None:
+        held.append(path)
+    return path
+
+
+@contextmanager
+def temporary_staging(spark: SparkSession) -> Iterator[None]:
+    """Delete the staging folders made inside the block when it ends.
+
+    For jobs that store their result: what they return no longer needs the
+    staged data. Staging of lazy results stays until the application's
+    checkpoint folder is cleared.
+    """
+    held: list[str] = []
+    token = _staged.set(held)
+    try:
+        yield
+    finally:
+        _staged.reset(token)
+        for path in held:
+            target = spark._jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str] | None:
+    """Names in a folder of any file system that Spark reads; None if there is no such folder."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in files.listStatus(target)) if files.exists(target) else None

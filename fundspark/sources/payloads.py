@@ -38,28 +38,21 @@ def flatten_nav_payloads(payloads: DataFrame, date_format: str = "dd-MM-yyyy") -
     ``N.A.``) becomes null; an unreadable date becomes null. ``position``
     keeps each element's place in the body (0 = first listed).
     """
-    parsed = payloads.select(
-        "amfi_code", "fetched_at",
-        F.from_json("body", PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}).alias("_p"),
+    # Read as the only entry of an array, a body with anything after its end is malformed.
+    alone = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), ArrayType(PAYLOAD_SCHEMA), {"mode": "PERMISSIVE"})
+    parsed = payloads.select("amfi_code", "fetched_at", alone.alias("_all")).select(
+        "amfi_code", "fetched_at", F.when(F.size("_all") == 1, F.get("_all", 0)).alias("_p")
     )
-    ok = F.col("_p").isNotNull() & (F.coalesce(F.size("_p.data"), F.lit(-1)) > 0)
-    good = parsed.where(ok).select(
-        "amfi_code", "fetched_at", F.col("_p.meta.scheme_name").alias("scheme_name"),
-        F.posexplode("_p.data").alias("position", "_e"),
-    ).select(
-        "amfi_code", "fetched_at", "scheme_name",
-        F.try_to_date(F.col("_e.date"), date_format).alias("date"),
-        F.col("_e.nav").try_cast("double").alias("nav"),
-        F.lit("ok").alias("status"),
-        "position",
+    listed = F.when(F.size("_p.data") > 0, F.col("_p.data"))
+    rows = parsed.select(
+        "amfi_code", "fetched_at", F.col("_p.meta.scheme_name").alias("scheme_name"), F.posexplode_outer(listed).alias("position", "_e")
     )
-    bad = parsed.where(~ok).select(
-        "amfi_code", "fetched_at", F.col("_p.meta.scheme_name").alias("scheme_name"),
-        F.lit(None).cast("date").alias("date"), F.lit(None).cast("double").alias("nav"),
-        F.lit("failed").alias("status"), F.lit(None).cast("int").alias("position"),
+    nav = F.col("_e.nav").try_cast("double")
+    return rows.select(
+        "amfi_code", "fetched_at", "scheme_name", F.try_to_date(F.col("_e.date"), date_format).alias("date"),
+        F.when(~F.isnan(nav), nav).alias("nav"),
+        F.when(F.col("position").isNull(), "failed").otherwise("ok").alias("status"), "position",
     )
-    out = good.unionByName(bad)
-    return out.withColumn("nav", F.when(~F.isnan("nav"), F.col("nav")))
 
 
 def latest_payload_nav(flat: DataFrame) -> DataFrame:

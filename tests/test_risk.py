@@ -106,19 +106,20 @@ def test_correlation_matches_brute_force_on_odd_series(spark):
         .unionByName(_nav(spark, [5.0, 6.0], 4, start=late))  # one return, on the last day of fund 1
     )
     funds = spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "amfi_code long, scheme_name string")
-    ids = [4, 1, 2, 3, 99, 1]  # 99 has no NAV; 1 is listed twice
+    ids = [4, 1, 2, 3, 99, 1]  # 99 has no NAV and so no pairs; 1 is listed twice
     got = risk.return_correlation(returns.daily_returns(nav), funds, ids).toPandas()
     series = returns.daily_returns(nav).toPandas().pivot(index="date", columns="amfi_code", values="daily_return")
     expected = {}
-    for x in (4, 1, 2, 3):
-        for y in (4, 1, 2, 3):
-            both = series[[x, y]].dropna() if x != y else series[[x]].dropna().assign(_y=series[x])
+    series[99] = np.nan
+    for x in (4, 1, 2, 3, 99):
+        for y in (4, 1, 2, 3, 99):
+            both = series[[x, y]].dropna() if x != y else series[[x]].assign(_y=series[x]).dropna()
             cx, cy = both.iloc[:, 0].to_numpy(), both.iloc[:, 1].to_numpy()
             corr = None
             if len(cx) >= 2 and cx.std() > 0 and cy.std() > 0:
                 corr = float(np.corrcoef(cx, cy)[0, 1])
             expected[(x, y)] = (len(cx), corr)
-    assert len(got) == 16 and set(zip(got.fund_a, got.fund_b)) == set(expected)
+    assert len(got) == 25 and set(zip(got.fund_a, got.fund_b)) == set(expected)
     for row in got.itertuples():
         n, corr = expected[(row.fund_a, row.fund_b)]
         assert row.pairs == n, (row.fund_a, row.fund_b)

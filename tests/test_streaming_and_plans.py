@@ -1,8 +1,14 @@
 """Streaming ingest against the batch cleaning, restart safety, and plan shapes."""
 
+import os
+
+import pytest
 from compare import diff
-from fundspark.operators import cleaning
+from pyspark.sql import functions as F
+
+from fundspark.operators import cleaning, returns, risk
 from fundspark.plans import analytics, ingest
+from fundspark.plans.outputs import current_version
 from fundspark.plans.tables import FundTables
 from fundspark.streaming import jobs
 
@@ -63,3 +69,81 @@ def test_open_warehouse_with_bound_parameters(spark, small_dir, out_dir):
     ingest.open_warehouse(spark, folder)
     low = spark.sql("SELECT count(*) AS n FROM dim_fund WHERE risk_category = :risk", args={"risk": "Low"}).first().n
     assert low == FundTables(spark, small_dir).funds.where("risk_category = 'Low'").count()
+
+
+def _as_folder(spark, small_dir, out_dir, table, parts=3):
+    """A source folder whose ``table`` is a folder of part files."""
+    rows = spark.read.parquet(f"{small_dir}/{table}.parquet")
+    rows.repartition(parts).write.parquet(f"{out_dir}/source/{table}.parquet")
+    return f"{out_dir}/source", rows
+
+
+def test_stream_reads_a_feed_stored_as_a_folder(spark, small_dir, out_dir):
+    source, rows = _as_folder(spark, small_dir, out_dir, "investor_transactions")
+    wanted = cleaning.keep_positive_amounts(rows).count()
+    first = jobs.stream_investor_transactions(spark, source, f"{out_dir}/out", files_per_batch=2)
+    assert first.count() == wanted == first.select("transaction_id").distinct().count()
+    rows.limit(50).write.mode("append").parquet(f"{source}/investor_transactions.parquet")
+    more = jobs.stream_investor_transactions(spark, source, f"{out_dir}/out")
+    assert more.count() == wanted + cleaning.keep_positive_amounts(rows.limit(50)).count()
+
+
+def test_nav_stream_over_a_folder_keeps_one_row_per_day(spark, small_dir, out_dir):
+    source, rows = _as_folder(spark, small_dir, out_dir, "nav_history", parts=1)
+    streamed = jobs.stream_nav_history(spark, source, f"{out_dir}/out", files_per_batch=1).toPandas()
+    assert diff(streamed, cleaning.valid_nav(rows).toPandas(), ["amfi_code", "date", "nav"]) is None
+
+
+def test_earlier_results_stay_readable(spark, small_dir, out_dir):
+    first = ingest.clean_nav_history(spark, small_dir, out_dir)
+    ingest.clean_nav_history(spark, small_dir, out_dir)
+    assert first.count() > 0
+
+
+def test_unreadable_landed_table_stops_the_refresh(spark, small_dir, out_dir):
+    ingest.refresh_nav_from_payloads(spark, small_dir, out_dir)
+    landed = current_version(spark, f"{out_dir}/landed/payload_nav")
+    for name in os.listdir(landed):
+        if name.endswith(".parquet"):
+            with open(os.path.join(landed, name), "wb") as file:
+                file.write(b"deliberately corrupted for this test")
+    with pytest.raises(Exception):
+        ingest.refresh_nav_from_payloads(spark, small_dir, out_dir)
+    assert current_version(spark, f"{out_dir}/landed/payload_nav") == landed
+
+
+def test_a_rejected_load_names_its_rules_and_keeps_the_previous_one(spark, small_dir, out_dir):
+    ingest.load_fund_warehouse(spark, small_dir, f"{out_dir}/out")
+    loaded = ingest.current_load(spark, f"{out_dir}/out")
+    assert spark.sql("SELECT count(*) AS n FROM dim_fund WHERE amfi_code > :least", args={"least": 0}).first().n > 0
+    source = f"{out_dir}/broken"
+    os.makedirs(source)
+    for name in os.listdir(small_dir):
+        if name != "fund_master.parquet":
+            os.symlink(os.path.join(small_dir, name), f"{source}/{name}")
+    funds = spark.read.parquet(f"{small_dir}/fund_master.parquet")
+    funds.unionByName(funds.withColumn("fund_manager", F.lit("someone else"))).write.parquet(f"{source}/fund_master.parquet")
+    with pytest.raises(ingest.RejectedLoad, match="funds pk"):
+        ingest.load_fund_warehouse(spark, source, f"{out_dir}/out")
+    assert ingest.current_load(spark, f"{out_dir}/out") == loaded
+
+
+def test_a_missing_feed_has_no_count(spark, small_dir, out_dir):
+    ingest.load_fund_warehouse(spark, small_dir, f"{out_dir}/out")
+    source = f"{out_dir}/partial"
+    os.makedirs(source)
+    for name in os.listdir(small_dir):
+        if name != "folio_counts.parquet":
+            os.symlink(os.path.join(small_dir, name), f"{source}/{name}")
+    rows = {r.table_name: r for r in ingest.reconcile_row_counts(spark, source, f"{out_dir}/out").collect()}
+    assert rows["industry_folio_count"].cleaned_rows is None and not rows["industry_folio_count"].matches
+    assert sum(r.matches for r in rows.values()) == 9
+
+
+def test_scorecard_ratios_do_not_depend_on_doubled_closes(spark, small_dir):
+    t = FundTables(spark, small_dir)
+    index = returns.benchmark_returns(t.benchmarks, "NIFTY100")
+    doubled = index.unionByName(index.withColumn("index_return", F.col("index_return") * 2))
+    metrics = risk.fund_metrics(t.nav, doubled).select("amfi_code", "sharpe_ratio", "sortino_ratio").toPandas()
+    alone = analytics.fund_sharpe_sortino(spark, small_dir).toPandas()
+    assert diff(metrics, alone, ["amfi_code", "sharpe_ratio", "sortino_ratio"]) is None
