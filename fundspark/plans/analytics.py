@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fundspark.operators import investors, portfolio, returns, risk, scoring
 from fundspark.plans.outputs import output_root, publish, run_concurrently
 from fundspark.plans.tables import FundTables, fund_tables
-from fundspark.session import temporary_staging
+from fundspark.session import reliable_checkpoint, temporary_staging
 
 
 class FundMetrics:
@@ -173,13 +173,16 @@ def recommend_funds(spark: SparkSession, source_dir: str, appetite: str = "moder
 def fund_analytics_refresh(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Scorecard plus the alpha/beta and VaR/CVaR reports, all written; returns the scorecard."""
     root = output_root(spark, source_dir, out_dir)
-    m = FundMetrics(spark, source_dir)
-    done = run_concurrently({
-        "alpha_beta": lambda: publish(m.alpha_beta(), f"{root}/reports/fund_alpha_beta"),
-        "var": lambda: publish(m.var(), f"{root}/reports/fund_var_cvar"),
-        "scorecard": lambda: fund_scorecard(spark, source_dir, out_dir),
-    })
-    return done["scorecard"]
+    with temporary_staging(spark):
+        tables = FundTables(spark, source_dir)
+        tables.nav = reliable_checkpoint(tables.nav)  # cleaned once for all three reports
+        m = FundMetrics(spark, tables)
+        done = run_concurrently({
+            "alpha_beta": lambda: publish(m.alpha_beta(), f"{root}/reports/fund_alpha_beta"),
+            "var": lambda: publish(m.var(), f"{root}/reports/fund_var_cvar"),
+            "scorecard": lambda: publish(m.scorecard(), f"{root}/reports/fund_scorecard"),
+        })
+        return done["scorecard"]
 
 
 # --- investors and portfolios -------------------------------------------------------
@@ -234,7 +237,7 @@ def concentration_extremes(spark: SparkSession, source_dir: str, n: int = 10) ->
 
 def sector_allocation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Market value and share per sector over equity fund holdings."""
-    t = FundTables(spark, source_dir)
+    t = fund_tables(spark, source_dir)
     return portfolio.sector_allocation(t.holdings, t.funds)
 
 

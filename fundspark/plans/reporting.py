@@ -17,7 +17,7 @@ from pyspark.sql.types import DoubleType, FloatType
 from fundspark.functions.columns import finite_or_null
 from fundspark.operators import dashboard, explore, reports
 from fundspark.plans import analytics
-from fundspark.plans.outputs import output_root, publish_json, run_concurrently
+from fundspark.plans.outputs import new_version, output_root, publish_counted, publish_json, run_concurrently
 from fundspark.plans.tables import FundTables, fund_tables
 from fundspark.session import reliable_checkpoint, temporary_staging
 
@@ -347,3 +347,43 @@ def export_dashboard(spark: SparkSession, source_dir: str, out_dir: str | None =
             written = run_concurrently({name: export(name, job) for name, job in DASHBOARD_DATASETS.items()})
     summary = [(name, rows, path) for name, (path, rows) in written.items()]
     return spark.createDataFrame(summary, "dataset string, rows long, path string")
+
+
+# The datasets behind the exploratory charts, in chart order.
+EXPLORATORY_DATASETS = {
+    "nav_trends": nav_trends,
+    "return_correlation": analytics.return_correlation,
+    "risk_return_profile": risk_return_profile,
+    "year_end_aum": year_end_aum,
+    "category_return_spread": category_return_spread,
+    "sip_trend": sip_trend,
+    "category_inflow_matrix": category_inflow_matrix,
+    "folio_trend": folio_trend,
+    "category_inflows_by_year": category_inflows_by_year,
+    "age_group_share": age_group_share,
+    "sip_amount_spread": sip_amount_spread,
+    "gender_value_share": gender_value_share,
+    "sip_by_state": sip_by_state,
+    "city_tier_value_share": city_tier_value_share,
+    "payment_share_by_year": payment_share_by_year,
+    "sector_allocation": analytics.sector_allocation,
+}
+
+
+def exploratory_refresh(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sixteen exploratory datasets; return the rows of each.
+
+    All go to one new version folder, whose ``_datasets`` table is written
+    last: a version without it is unfinished, and earlier ones stay as they
+    are. Cleaned transactions and NAV are stored once and shared.
+    """
+    folder = new_version(f"{output_root(spark, source_dir, out_dir)}/exploratory")
+    with temporary_staging(spark):
+        tables = FundTables(spark, source_dir)
+        tables.transactions = reliable_checkpoint(tables.transactions.select(*DASHBOARD_TRANSACTION_COLUMNS))
+        tables.nav = reliable_checkpoint(tables.nav)
+        written = run_concurrently({
+            name: lambda name=name, job=job: publish_counted(job(spark, tables), f"{folder}/{name}")[1] for name, job in EXPLORATORY_DATASETS.items()
+        })
+    rows = [(chart, name, written[name]) for chart, name in enumerate(EXPLORATORY_DATASETS, 1)]
+    return publish_counted(spark.createDataFrame(rows, "chart int, dataset string, dataset_rows long"), f"{folder}/_datasets")[0]

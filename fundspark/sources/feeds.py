@@ -1,8 +1,7 @@
 """Reading the raw feeds and describing them.
 
-Raw feeds are one Parquet file (or folder) per table under a source folder.
-CSV exports of the same tables can be read with :func:`read_csv_feed`, which
-reads every column as text and converts it to the declared schema, so a
+Raw feeds are one Parquet or headed CSV file (or folder) per table under a
+source folder. CSV is read as text and converted to the declared schema, so a
 malformed value becomes null instead of failing the whole load.
 """
 
@@ -10,9 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType, TimestampType
+
+from fundspark.functions.columns import text_to_double
+from fundspark.session import list_folder
 
 # The ten raw feeds the warehouse is loaded from, in load order.
 RAW_FEEDS = (
@@ -29,35 +31,69 @@ RAW_FEEDS = (
 )
 
 
+# Column types of the raw feeds, for files that state none.
+FEED_SCHEMAS = {
+    "fund_master": "amfi_code long, fund_house string, scheme_name string, category string, sub_category string, plan string, "
+    "launch_date string, benchmark string, expense_ratio_pct double, exit_load_pct double, min_sip_amount double, "
+    "min_lumpsum_amount double, fund_manager string, risk_category string, sebi_category_code string",
+    "nav_history": "amfi_code long, date date, nav double, received_at timestamp",
+    "investor_transactions": "investor_id string, transaction_date string, amfi_code long, transaction_type string, amount_inr double, "
+    "state string, city string, city_tier string, age_group string, gender string, annual_income_lakh double, payment_mode string, "
+    "kyc_status string, received_at timestamp",
+    "scheme_performance": "amfi_code long, scheme_name string, fund_house string, category string, plan string, return_1yr_pct string, "
+    "return_3yr_pct string, return_5yr_pct string, benchmark_3yr_pct string, alpha double, beta double, sharpe_ratio double, "
+    "sortino_ratio double, std_dev_ann_pct double, max_drawdown_pct double, aum_crore double, expense_ratio_pct double, "
+    "morningstar_rating int, risk_grade string",
+    "portfolio_holdings": "amfi_code long, stock_symbol string, stock_name string, sector string, weight_pct double, "
+    "market_value_cr double, current_price_inr double, portfolio_date string",
+    "benchmark_closes": "date date, index_name string, close_value double",
+    "house_aum": "date string, fund_house string, aum_lakh_crore double, aum_crore double, num_schemes long",
+    "sip_inflows": "month string, sip_inflow_crore double, active_sip_accounts_crore double, new_sip_accounts_lakh double, "
+    "sip_aum_lakh_crore double, yoy_growth_pct double",
+    "category_inflows": "month string, category string, net_inflow_crore double",
+    "folio_counts": "month string, total_folios_crore double, equity_folios_crore double, debt_folios_crore double, "
+    "hybrid_folios_crore double, others_folios_crore double",
+}
+
+# Texts that stand for a missing value in CSV feeds.
+NULL_MARKS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "None")
+
+CSV_FORMAT = {"header": True, "quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One raw table as landed (Parquet)."""
-    return spark.read.parquet(table_path(source_dir, name))
+    """One raw table as landed: ``name.parquet``, or ``name.csv`` where only that exists."""
+    path, csv_path = table_path(source_dir, name), f"{source_dir.rstrip('/')}/{name}.csv"
+    if name in FEED_SCHEMAS and list_folder(spark, path) is None and list_folder(spark, csv_path) is not None:
+        return read_csv_feed(spark, csv_path, StructType.fromDDL(FEED_SCHEMAS[name]))
+    return spark.read.parquet(path)
 
 
 def read_csv_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A headed CSV feed converted to ``schema`` by column name.
 
-    Columns are read as text and converted with ``try_cast``, so junk in one
-    cell nulls that cell only. Columns missing from the file come back null.
+    A field that is empty, a null mark or unreadable as its column's type is
+    null; other text stays as it is. Columns missing from the file are null.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    present = set(raw.columns)
-    cols = []
-    for field in schema.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    raw = spark.read.options(**CSV_FORMAT, multiLine=True).csv(path)
+
+    def convert(field: StructField) -> Column:
+        if field.name not in raw.columns:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        text = F.when(~F.col(field.name).isin(*NULL_MARKS), F.col(field.name))
+        return (text_to_double(text) if isinstance(field.dataType, DoubleType) else text.try_cast(field.dataType)).alias(field.name)
+
+    return raw.select(*[convert(field) for field in schema.fields])
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite a headed CSV folder with the rows of ``df``."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write the rows of ``df`` to a new folder of headed CSV files; null is an empty field."""
+    exact = [F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, TimestampType) else F.col(f.name) for f in df.schema.fields]
+    df.select(*exact).write.options(**CSV_FORMAT).csv(path)
 
 
 def feed_catalog(tables: dict[str, DataFrame], order: Sequence[str] | None = None) -> DataFrame:
