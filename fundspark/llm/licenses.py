@@ -8,9 +8,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from fundspark.llm.shingles import bind, shingle_hashes
+from fundspark.session import reliable_checkpoint
 
 # Common license notices: SPDX identifier and wording.
 LICENSE_NOTICES = {
@@ -74,13 +75,15 @@ def scan_licenses(docs: DataFrame, templates: DataFrame, containment: float = 0.
         "doc_id", "common", "span", "word", F.slice("shingles", F.col("word") + 1, 2 * F.col("span")).alias("window")
     ).where(F.arrays_overlap("window", "common")).drop("common")
     keyed = windows.withColumn("key", F.explode(_bands("window", bands)))
-    wanted = known.withColumn("key", F.explode(_bands("notice", bands)))
+    # Stored first: the planner then knows the size and broadcasts the notices only where they are small.
+    wanted = reliable_checkpoint(known.withColumn("key", F.explode(_bands("notice", bands))))
     share = F.size(F.array_intersect("window", "notice")) / F.size(F.array_distinct("notice"))
     found = keyed.join(wanted, ["span", "key"]).withColumn("containment", share).where(F.col("containment") >= containment)
     found = found.groupBy("doc_id", "license_id", "span", "word").agg(F.max("containment").alias("containment"))
     # Two neighbouring windows can hold the same notice: the earlier one is reported.
-    twice = found.select("doc_id", "license_id", "span", (F.col("word") + F.col("span")).alias("word"))
-    return found.join(twice, ["doc_id", "license_id", "span", "word"], "left_anti").drop("span")
+    before = F.lag("word").over(Window.partitionBy("doc_id", "license_id", "span").orderBy("word"))
+    fresh = found.withColumn("before", before).where(F.col("before").isNull() | (F.col("before") != F.col("word") - F.col("span")))
+    return fresh.select("doc_id", "license_id", "word", "containment")
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
