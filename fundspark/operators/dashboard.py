@@ -311,21 +311,6 @@ SELECT state, count(*) AS transaction_count, sum(amount_inr) AS total_amount_inr
 FROM clean_investor_transactions GROUP BY state
 """
 
-AGE_GROUP_SUMMARY_SQL = """
-SELECT age_group, count(*) AS transaction_count, avg(amount_inr) AS avg_amount, sum(amount_inr) AS total_amount,
-       coalesce(sum(amount_inr) FILTER (WHERE transaction_type = 'SIP'), 0) AS sip_total,
-       count(*) FILTER (WHERE transaction_type = 'SIP') AS sip_count
-FROM clean_investor_transactions GROUP BY age_group
-"""
-
-MONTHLY_TRANSACTIONS_SQL = """
-SELECT strftime(transaction_date, '%Y-%m') AS month, count(*) AS transaction_count, sum(amount_inr) AS total_amount,
-       coalesce(sum(amount_inr) FILTER (WHERE transaction_type = 'SIP'), 0) AS sip_amount,
-       coalesce(sum(amount_inr) FILTER (WHERE transaction_type = 'Lumpsum'), 0) AS lumpsum_amount,
-       coalesce(sum(amount_inr) FILTER (WHERE transaction_type = 'Redemption'), 0) AS redemption_amount
-FROM clean_investor_transactions GROUP BY 1
-"""
-
 GENDER_SUMMARY_SQL = """
 SELECT gender, count(*) AS transaction_count, sum(amount_inr) AS total_amount, avg(amount_inr) AS avg_amount,
        100.0 * count(*) / sum(count(*)) OVER () AS count_share_pct
@@ -351,13 +336,6 @@ SELECT t.transaction_type, coalesce(a.n, 0) AS transaction_count, coalesce(a.s,
 FROM t LEFT JOIN a ON a.transaction_type = t.transaction_type
 """
 
-LATEST_AUM_BY_HOUSE_SQL = """
-SELECT fund_house, aum_crore, num_schemes FROM clean_house_aum
-WHERE date = (SELECT max(date) FROM clean_house_aum)
-"""
-
-AUM_TREND_SQL = "SELECT date, sum(aum_crore) AS total_aum_crore FROM clean_house_aum GROUP BY date"
-
 CATEGORY_INFLOW_TOTALS_SQL = """
 SELECT category, sum(net_inflow_crore) AS net_inflow_crore FROM clean_category_inflows GROUP BY category
 """

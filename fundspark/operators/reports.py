@@ -158,26 +158,6 @@ FROM clean_sip_inflows c JOIN clean_sip_inflows p
   ON p.month = strftime(strptime(c.month, '%Y-%m') - INTERVAL 1 YEAR, '%Y-%m')
 """
 
-TRANSACTIONS_BY_STATE_SQL = """
-SELECT state, count(*) AS transaction_count, round(sum(amount_inr), 2) AS total_amount_inr,
-       round(avg(amount_inr), 2) AS avg_amount_inr
-FROM clean_investor_transactions GROUP BY state
-"""
-
-LOW_EXPENSE_FUNDS_SQL = """
-SELECT amfi_code, scheme_name, plan, expense_ratio_pct FROM clean_fund_master
-WHERE expense_ratio_pct < 1.0 ORDER BY expense_ratio_pct, amfi_code
-"""
-
-RETURNS_BY_RISK_CATEGORY_SQL = """
-SELECT f.risk_category, count(*) AS fund_count,
-       round(avg(p.return_1yr_pct), 2) AS avg_return_1yr_pct,
-       round(avg(p.return_3yr_pct), 2) AS avg_return_3yr_pct,
-       round(avg(p.return_5yr_pct), 2) AS avg_return_5yr_pct
-FROM clean_scheme_performance p JOIN clean_fund_master f ON f.amfi_code = p.amfi_code
-GROUP BY f.risk_category
-"""
-
 TOP_HOLDINGS_SQL = """
 SELECT amfi_code, scheme_name, stock_symbol, stock_name, sector, weight_pct, portfolio_date, holding_rank FROM (
     SELECT h.*, f.scheme_name,
@@ -186,19 +166,6 @@ SELECT amfi_code, scheme_name, stock_symbol, stock_name, sector, weight_pct, por
 ) WHERE holding_rank <= 3
 """
 
-TRANSACTIONS_BY_GENDER_AGE_SQL = """
-SELECT gender, age_group, count(*) AS transaction_count, round(sum(amount_inr), 2) AS total_amount_inr,
-       round(avg(amount_inr), 2) AS avg_amount_inr
-FROM clean_investor_transactions GROUP BY gender, age_group
-"""
-
-BENCHMARK_BEATERS_SQL = """
-SELECT p.amfi_code, f.scheme_name, p.return_3yr_pct, p.benchmark_3yr_pct,
-       round(p.return_3yr_pct - p.benchmark_3yr_pct, 2) AS outperformance_pct
-FROM clean_scheme_performance p JOIN clean_fund_master f ON f.amfi_code = p.amfi_code
-WHERE p.return_3yr_pct > p.benchmark_3yr_pct
-"""
-
 PREFERRED_PAYMENT_MODE_SQL = """
 SELECT state, payment_mode, transaction_count FROM (
     SELECT state, payment_mode, count(*) AS transaction_count,

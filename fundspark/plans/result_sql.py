@@ -62,12 +62,7 @@ def result_statements() -> dict[str, str]:
         "top_funds_by_aum": with_parts(reports.TOP_FUNDS_BY_AUM_SQL, perf, funds),
         "monthly_average_nav": with_parts(reports.MONTHLY_AVERAGE_NAV_SQL, nav, funds),
         "sip_yoy_growth": with_parts(reports.SIP_YOY_GROWTH_SQL, c["sip_inflows"]),
-        "transactions_by_state": with_parts(reports.TRANSACTIONS_BY_STATE_SQL, tx),
-        "low_expense_funds": with_parts(reports.LOW_EXPENSE_FUNDS_SQL, funds),
-        "returns_by_risk_category": with_parts(reports.RETURNS_BY_RISK_CATEGORY_SQL, perf, funds),
         "top_holdings": with_parts(reports.TOP_HOLDINGS_SQL, hold, funds),
-        "transactions_by_gender_age": with_parts(reports.TRANSACTIONS_BY_GENDER_AGE_SQL, tx),
-        "benchmark_beaters": with_parts(reports.BENCHMARK_BEATERS_SQL, perf, funds),
         "preferred_payment_mode": with_parts(reports.PREFERRED_PAYMENT_MODE_SQL, tx),
         "nav_trends": with_parts(explore.NAV_TRENDS_SQL, nav, funds),
         "risk_return_profile": with_parts(explore.RISK_RETURN_PROFILE_SQL, perf, funds),
@@ -84,14 +79,10 @@ def result_statements() -> dict[str, str]:
         "city_tier_value_share": with_parts(explore.CITY_TIER_VALUE_SHARE_SQL, tx),
         "payment_share_by_year": with_parts(explore.PAYMENT_SHARE_BY_YEAR_SQL, tx),
         "top_states": with_parts(dashboard.TOP_STATES_SQL, tx),
-        "age_group_summary": with_parts(dashboard.AGE_GROUP_SUMMARY_SQL, tx),
-        "monthly_transactions": with_parts(dashboard.MONTHLY_TRANSACTIONS_SQL, tx),
         "gender_summary": with_parts(dashboard.GENDER_SUMMARY_SQL, tx),
         "city_tier_summary": with_parts(dashboard.CITY_TIER_SUMMARY_SQL, tx),
         "payment_mode_summary": with_parts(dashboard.PAYMENT_MODE_SUMMARY_SQL, tx),
         "transaction_type_split": with_parts(dashboard.TRANSACTION_TYPE_SPLIT_SQL, tx),
-        "latest_aum_by_house": with_parts(dashboard.LATEST_AUM_BY_HOUSE_SQL, c["house_aum"]),
-        "aum_trend": with_parts(dashboard.AUM_TREND_SQL, c["house_aum"]),
         "category_inflow_totals": with_parts(dashboard.CATEGORY_INFLOW_TOTALS_SQL, c["category_inflows"]),
         "risk_scatter": with_parts(dashboard.RISK_SCATTER_SQL, perf),
         "fund_performance_table": with_parts(dashboard.FUND_PERFORMANCE_TABLE_SQL, funds, perf),
