@@ -31,6 +31,8 @@ class Ftrl:
     beta: float = 1.0
     l1: float = 30.0
     l2: float = 1.0
+    #: Toxic rows count this many times, as they are rare.
+    toxic_weight: float = 3.0
     #: Log odds of a text when no labelled row was given.
     unlearned: float = -4.0
 
@@ -72,6 +74,7 @@ def _fit(batches: Iterator[pa.RecordBatch], rule: Ftrl) -> Iterator[pa.RecordBat
         for own, label in rows:
             w, seen = weights(z[own], n[own]), n[own]
             slope = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
+            slope *= rule.toxic_weight if label else 1
             z[own] += slope - (np.sqrt(seen + slope**2) - np.sqrt(seen)) / rule.alpha * w
             n[own] = seen + slope**2
     if rows:
