@@ -10,9 +10,9 @@ state at each character is known without reading in order.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache
-import os
 
 import numpy as np
 import pyarrow as pa
