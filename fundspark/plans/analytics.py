@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundspark.operators import investors, portfolio, returns, risk, scoring
+from fundspark.operators import holdings_value, investors, lapse, overlap, portfolio, returns, risk, scoring, track_record
 from fundspark.plans.outputs import output_root, publish, run_concurrently
 from fundspark.plans.tables import FundTables, fund_tables
 from fundspark.session import reliable_checkpoint, temporary_staging
@@ -98,6 +98,18 @@ def fund_risk_metrics(spark: SparkSession, source_dir: str, index: str = "NIFTY1
     return risk.fund_metrics(m.t.nav, m.index_returns).join(names, "amfi_code", "left")
 
 
+def rolling_return_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-year returns of every fund over all start days, against the index it names."""
+    t = FundTables(spark, source_dir)
+    return track_record.rolling_return_record(t.nav, t.funds, t.benchmarks)
+
+
+def reported_metric_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fund's reported return and risk figures beside those computed from its prices."""
+    m = FundMetrics(spark, source_dir)
+    return track_record.reported_metric_audit(m.t.performance, m.t.funds, risk.fund_metrics(m.t.nav, m.index_returns))
+
+
 def fund_scorecard(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Composite score and overall rank of every fund (written as the scorecard report)."""
     with temporary_staging(spark):
@@ -219,6 +231,29 @@ def at_risk_investors(spark: SparkSession, source_dir: str, n: int = 10) -> Data
     return investors.at_risk_investors(sip_continuity(spark, source_dir), n)
 
 
+def investor_positions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units, money paid in and out, and current value per investor and fund."""
+    t = FundTables(spark, source_dir)
+    return holdings_value.investor_positions(t.transactions, t.nav, holdings_value.latest_prices(t.nav_observed))
+
+
+def sip_annual_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money-weighted annual return of every investor's SIP in every fund."""
+    t = FundTables(spark, source_dir)
+    return holdings_value.sip_annual_returns(t.transactions, t.nav, holdings_value.latest_prices(t.nav_observed))
+
+
+def sip_lapse_forecast(spark: SparkSession, source_dir: str, horizon: int = 90) -> DataFrame:
+    """Chance of stopping within ``horizon`` days for every regular SIP investor who still pays."""
+    return lapse.sip_lapse_forecast(FundTables(spark, source_dir).transactions, horizon)
+
+
+def fund_overlap(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` equity funds whose latest portfolios overlap most with each fund's own."""
+    t = FundTables(spark, source_dir)
+    return overlap.fund_overlap(t.holdings, t.funds, k)
+
+
 def sector_weights(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sector weight of each equity fund as a fraction."""
     t = FundTables(spark, source_dir)

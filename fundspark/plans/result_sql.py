@@ -8,7 +8,8 @@ Tests run a query and its statement over the same files and compare.
 from __future__ import annotations
 
 from fundspark.operators import (
-    calendar, cleaning, dashboard, explore, investors, portfolio, quality, reports, returns, risk, scoring,
+    calendar, cleaning, dashboard, explore, holdings_value, investors, overlap, portfolio, quality, reports, returns, risk, scoring,
+    track_record,
 )
 from fundspark.sources import payloads
 from fundspark.sqltext import with_parts
@@ -134,6 +135,10 @@ def result_statements() -> dict[str, str]:
     out["category_flow_momentum"] = with_parts(explore.CATEGORY_FLOW_MOMENTUM_SQL, c["category_inflows"])
     out["nav_staleness"] = with_parts(quality.NAV_STALENESS_SQL, nav, funds)
     out["investor_retention_curve"] = with_parts(investors.INVESTOR_RETENTION_CURVE_SQL, tx)
+    out["investor_positions"] = with_parts(holdings_value.INVESTOR_POSITIONS_SQL, nav, tx)
+    out["rolling_return_record"] = with_parts(track_record.ROLLING_RETURN_RECORD_SQL, nav, funds, bench)
+    out["reported_metric_audit"] = with_parts(track_record.REPORTED_METRIC_AUDIT_SQL, perf, *scorecard_parts[:-1])
+    out["fund_overlap"] = with_parts(overlap.FUND_OVERLAP_SQL, funds, hold)
     out["stream_nav_history"] = with_parts(
         "SELECT amfi_code, date, nav FROM (SELECT amfi_code, date, first(nav ORDER BY received_at) AS nav "
         "FROM nav_history GROUP BY 1, 2) WHERE nav > 0 AND NOT isnan(nav)")
