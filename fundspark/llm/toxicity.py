@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from fundspark.llm.labelled import is_held_out
 from fundspark.llm.textbytes import LOWER, NOT_ALPHANUMERIC, SpanHash, mix, text_blocks, word_spans
 
+INTERCEPT = -1
 SCORES = "doc_id {id}, held_out boolean, score double, predicted int"
 
 
@@ -24,9 +25,10 @@ SCORES = "doc_id {id}, held_out boolean, score double, predicted int"
 class Ftrl:
     """Settings of the fit. ``sample_rows`` bounds the labelled rows that it reads."""
 
-    hash_bits: int = 20
     sample_rows: int = 16_384
     passes: int = 12
+    #: Features of fewer labelled rows are not learned.
+    least_rows: int = 2
     alpha: float = 1.0
     beta: float = 1.0
     l1: float = 30.0
@@ -37,10 +39,20 @@ class Ftrl:
     unlearned: float = -4.0
 
 
-def hashed_grams(data: np.ndarray, offsets: np.ndarray, hash_bits: int) -> tuple[np.ndarray, np.ndarray]:
+@dataclass(frozen=True)
+class Weights:
+    """The few features that count, in ascending order, with their weights."""
+
+    intercept: float
+    features: np.ndarray
+    values: np.ndarray
+
+
+def hashed_grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Feature numbers and text indexes of words, word pairs and pairs that skip one word.
 
-    Feature 0 is the intercept and never comes from a word.
+    Features have 32 bits. A clean text of many thousand words has as many
+    chances to share a number with a toxic word, so fewer bits would reject it.
     """
     data = LOWER[data]
     starts, ends, owner = word_spans(data, offsets, NOT_ALPHANUMERIC)
@@ -50,8 +62,16 @@ def hashed_grams(data: np.ndarray, offsets: np.ndarray, hash_bits: int) -> tuple
         same = owner[step:] == owner[:-step]
         grams.append(mix(words[:-step][same] * np.uint64(salt) + words[step:][same]))
         owners.append(owner[step:][same])
-    top = np.uint64((1 << hash_bits) - 1)
-    return (np.concatenate(grams) % top + np.uint64(1)).astype(np.int64), np.concatenate(owners)
+    return (np.concatenate(grams) >> np.uint64(32)).astype(np.uint32), np.concatenate(owners)
+
+
+def _places(features: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which features are in the sorted array ``known``, and where."""
+    if not len(known):
+        return np.zeros(len(features), bool), np.zeros(0, np.int64)
+    place = np.minimum(np.searchsorted(known, features), len(known) - 1)
+    found = known[place] == features
+    return found, place[found]
 
 
 def _fit(batches: Iterator[pa.RecordBatch], rule: Ftrl) -> Iterator[pa.RecordBatch]:
@@ -59,12 +79,22 @@ def _fit(batches: Iterator[pa.RecordBatch], rule: Ftrl) -> Iterator[pa.RecordBat
     for batch in batches:
         labels = batch.column(1).to_pylist()
         for first, end, data, offsets in text_blocks(batch.column(0)):
-            features, owner = hashed_grams(data, offsets, rule.hash_bits)
+            features, owner = hashed_grams(data, offsets)
             order = np.argsort(owner, kind="stable")
             cuts = np.searchsorted(owner[order], np.arange(1, end - first))
             for k, own in enumerate(np.split(features[order], cuts)):
-                rows.append((np.unique(np.append(own, 0)).astype(np.int32), labels[first + k]))
-    z, n = np.zeros(1 << rule.hash_bits), np.zeros(1 << rule.hash_bits)
+                rows.append((np.unique(own), labels[first + k]))
+    if not rows:
+        return
+    every = np.concatenate([own for own, _ in rows])
+    every.sort()
+    # A feature of several rows stands as often in the sorted array; the first of each run is kept.
+    apart = rule.least_rows - 1
+    known = np.unique(every[apart:][every[apart:] == every[: len(every) - apart]])
+    del every
+    # The last place is the intercept's.
+    rows = [(np.append(_places(own, known)[1], len(known)), label) for own, label in rows]
+    z, n = np.zeros(len(known) + 1), np.zeros(len(known) + 1)
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         shrunk = np.sign(z) * rule.l1 - z
@@ -77,14 +107,13 @@ def _fit(batches: Iterator[pa.RecordBatch], rule: Ftrl) -> Iterator[pa.RecordBat
             slope *= rule.toxic_weight if label else 1
             z[own] += slope - (np.sqrt(seen + slope**2) - np.sqrt(seen)) / rule.alpha * w
             n[own] = seen + slope**2
-    if rows:
-        w = weights(z, n)
-        kept = np.flatnonzero(w)
-        kept = np.union1d(kept, [0])
-        yield pa.RecordBatch.from_arrays([pa.array(kept), pa.array(w[kept])], ["feature", "weight"])
+    w = weights(z, n)
+    kept = np.flatnonzero(w[:-1])
+    features = np.append(known[kept].astype(np.int64), INTERCEPT)
+    yield pa.RecordBatch.from_arrays([pa.array(features), pa.array(np.append(w[kept], w[-1]))], ["feature", "weight"])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, rule: Ftrl = Ftrl()) -> np.ndarray:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, rule: Ftrl = Ftrl()) -> Weights:
     """Weights by feature number, learned from labelled documents outside the held-out fold.
 
     The fit reads at most ``rule.sample_rows`` labelled rows, chosen and
@@ -99,31 +128,34 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rule: Ftrl = Ftrl()) -> np.
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     sample = texts.join(F.broadcast(chosen), "doc_id").repartition(1).sortWithinPartitions("turn", "doc_id", "text")
     learned = sample.select("text", "label").mapInArrow(lambda rows: _fit(rows, rule), "feature long, weight double").toPandas()
-    weights = np.zeros(1 << rule.hash_bits, np.float32)
-    weights[0] = rule.unlearned
-    weights[learned["feature"].to_numpy(np.int64)] = learned["weight"].to_numpy()
-    return weights
+    words = learned[learned["feature"] != INTERCEPT].sort_values("feature")
+    intercept = learned.loc[learned["feature"] == INTERCEPT, "weight"]
+    return Weights(
+        float(intercept.iloc[0]) if len(intercept) else rule.unlearned,
+        words["feature"].to_numpy(np.uint32), words["weight"].to_numpy(np.float64),
+    )
 
 
-def _scores(texts: pa.Array, weights: np.ndarray) -> np.ndarray:
-    hash_bits = len(weights).bit_length() - 1
+def _scores(texts: pa.Array, weights: Weights) -> np.ndarray:
     parts = [np.zeros(0)]
     for first, end, data, offsets in text_blocks(texts):
-        features, owner = hashed_grams(data, offsets, hash_bits)
-        used = weights[features] != 0
-        each = np.unique(owner[used] << hash_bits | features[used])
-        sums = np.bincount(each >> hash_bits, weights[each & (len(weights) - 1)], end - first)
-        parts.append(1 / (1 + np.exp(-np.clip(sums + weights[0], -35, 35))))
+        features, owner = hashed_grams(data, offsets)
+        found, place = _places(features, weights.features)
+        # Each feature counts once in a text.
+        each = np.unique(owner[found] * len(weights.features) + place)
+        text, place = np.divmod(each, max(1, len(weights.features)))
+        sums = np.bincount(text, weights.values[place], end - first)
+        parts.append(1 / (1 + np.exp(-np.clip(sums + weights.intercept, -35, 35))))
     return np.concatenate(parts)
 
 
-def score_toxicity(docs: DataFrame, weights: np.ndarray) -> DataFrame:
+def score_toxicity(docs: DataFrame, weights: Weights) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` (score of at least 0.5) of every row.
 
     Every row gets its own score, repeated rows and null ids too; a null or
     empty text has the score of the intercept.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(weights)  # 2 ** hash_bits floats at any corpus size
+    shared = docs.sparkSession.sparkContext.broadcast(weights)  # at most the features of the sampled rows
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
