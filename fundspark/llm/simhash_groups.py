@@ -17,7 +17,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fundspark.llm.components import connected_components
 from fundspark.llm.textbytes import LOWER, SPACE, text_blocks, word_spans
@@ -172,6 +172,12 @@ def _links_in_runs(rows: np.ndarray, cuts: np.ndarray, max_bits: int, small: int
     return rows[3][np.concatenate(lefts)], rows[3][np.concatenate(rights)]
 
 
+def _with_roots(points: DataFrame, max_bits: int) -> DataFrame:
+    """``fp``, ``least`` and the smallest fingerprint ``root`` that links lead to from each distinct ``fp``."""
+    roots = connected_components(fingerprint_links(points, max_bits))
+    return points.join(roots, F.col("fp") == F.col("node"), "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -185,11 +191,7 @@ def near_duplicate_groups(
     unless its whole group has none. An empty table gives an empty result.
     """
     rows = reliable_checkpoint(add_fingerprints(docs, shingle_words, id_col, text_col))
-    points = rows.groupBy("fp").agg(F.min("id").alias("least"))
-    roots = connected_components(fingerprint_links(points, max_bits))
-    named = points.join(roots, F.col("fp") == F.col("node"), "left").select(
-        "fp", "least", F.coalesce("root", "fp").alias("root")
-    )
+    named = _with_roots(rows.groupBy("fp").agg(F.min("id").alias("least")), max_bits)
     groups = named.groupBy("root").agg(F.min("least").alias("component_id"))
     named = named.join(groups, "root").select("fp", "component_id")
     return rows.join(named, "fp").select(
@@ -200,13 +202,16 @@ def near_duplicate_groups(
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """The rows of ``docs`` without near-duplicates: of each group the row with the smallest id stays.
 
-    Of rows that repeat that id one stays.
+    Ids only order the rows of a group, nulls last and rows of one id by their
+    text; different texts with the same id or none all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept")).distinct()
-    rows = docs.select(F.struct("*").alias("doc")).join(kept, F.col("doc.doc_id").eqNullSafe(F.col("kept")), "left_semi")
-    copy = F.row_number().over(Window.partitionBy("doc.doc_id").orderBy("doc.doc_id"))
-    return rows.withColumn("copy", copy).where("copy = 1").select("doc.*")
+    # Stored, so that a row has the same number wherever it is read.
+    rows = reliable_checkpoint(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    place = F.struct(F.col("doc.doc_id").isNull().alias("unnamed"), "doc.doc_id", F.xxhash64("doc.text").alias("hash"), "row")
+    fps = reliable_checkpoint(add_fingerprints(rows.select(place.alias("place"), "doc.text"), shingle_words, "place"))
+    named = _with_roots(fps.groupBy("fp").agg(F.min("id").alias("least")), max_bits)
+    kept = named.groupBy("root").agg(F.min("least").alias("least")).select("least.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def document_groups(spark: SparkSession, source_dir: str) -> DataFrame:

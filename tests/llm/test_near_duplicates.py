@@ -75,3 +75,10 @@ def test_one_document_of_each_group_stays(spark):
     assert kept.columns == ["doc_id", "text", "least"]
     assert sorted(kept.collect(), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
     assert one_of_each_group(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_different_texts_stay_whatever_their_ids(spark):
+    texts = ["first text about rivers and hills", "second story of ships at sea", "third note on winter bread", "fourth page with garden plans"]
+    rows = [(None, texts[0], "a"), (None, texts[1], "b"), (7, texts[2], "c"), (7, texts[3], "d"), (None, texts[2], "e")]
+    kept = one_of_each_group(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(kept, key=str) == sorted(rows[:4], key=str)
