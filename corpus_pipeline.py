@@ -16,8 +16,10 @@ from fundspark.llm.simhash_groups import one_of_each_group
 from fundspark.llm.toxicity import drop_toxic, fit_toxicity
 from fundspark.session import reliable_checkpoint
 
-# About fifty words: passages of this length or more stay in no two places.
+# Passages of so many bytes or words stay in no two places. Fifty words have about
+# 250 bytes; the bytes also find passages in scripts without spaces.
 REPEATED_BYTES = 250
+REPEATED_WORDS = 51
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -32,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Cut long passages that documents share."""
-    return without_repeats(docs, REPEATED_BYTES)
+    return without_repeats(docs, REPEATED_BYTES, REPEATED_WORDS)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

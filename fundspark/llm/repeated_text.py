@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from fundspark.llm.textbytes import SpanHash, mix, text_blocks
+from fundspark.llm.textbytes import SPACE, SpanHash, mix, text_blocks, word_spans
 from fundspark.session import reliable_checkpoint
 
 BLOCK_BYTES = 1 << 20
@@ -202,19 +202,42 @@ def _repeated_in_crowds(strings: DataFrame, length: int) -> DataFrame:
     return places.join(again, ["suffix", "hash"]).select("text_key", "start", (F.col("start") + length).alias("end"))
 
 
+def _repeated_words(texts: DataFrame, words: int, length: int) -> DataFrame:
+    """Spans of ``words`` words in fewer than ``length`` bytes that occur more than once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, _, data, offsets in text_blocks(batch.column(1)):
+                starts, ends, owner = word_spans(data, offsets, SPACE)
+                count = max(len(starts) - words + 1, 0)
+                low, high, text = starts[:count], ends[words - 1 :], owner[:count]
+                short = np.flatnonzero((text == owner[words - 1 :]) & (high - low < length))
+                low, high, text = low[short], high[short], text[short]
+                columns = [SpanHash(data)(low, high).view(np.int64), low - offsets[text], high - offsets[text]]
+                keys = batch.column(0).take(pa.array(text + first))
+                yield pa.RecordBatch.from_arrays([keys, *map(pa.array, columns)], ["text_key", "hash", "start", "end"])
+
+    places = reliable_checkpoint(texts.mapInArrow(run, "text_key binary, hash long, start long, end long"))
+    # Stored first: the planner then knows the size and broadcasts the hashes only where they are few.
+    again = reliable_checkpoint(places.groupBy("hash").count().where("count > 1").select("hash"))
+    return places.join(again, "hash", "left_semi").select("text_key", "start", "end")
+
+
 def _with_key(docs: DataFrame) -> DataFrame:
     """``doc`` (the whole row), its text's ``bytes`` and their MD5 as ``text_key``; a null text is empty."""
     rows = docs.select(F.struct("*").alias("doc"), F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("bytes"))
     return rows.withColumn("text_key", F.unhex(F.md5("bytes")))
 
 
-def repeated_spans(docs: DataFrame, length: int = 400, batches: int = 4, crowd: int = 20_000) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 400, batches: int = 4, crowd: int = 20_000, words: int | None = None) -> DataFrame:
     """``text_key`` and ordered ``spans`` (start and end byte) of everything in a text that a repeated string covers.
 
     Equal texts are indexed once: their strings are repeated as a whole.
     ``crowd`` is the number of equal suffixes from which on a group is split.
+    With ``words``, strings of so many whole words count too, however short.
     """
-    texts = _with_key(docs).where(F.length("bytes") >= length).select("text_key", F.col("bytes").cast("string").alias("text"))
+    keyed = _with_key(docs).select("text_key", "bytes", F.col("bytes").cast("string").alias("text"))
+    texts = keyed.where(F.length("bytes") >= length).select("text_key", "text")
     indexed = reliable_checkpoint(
         _suffixes(texts, length).groupBy("text_key").agg(F.first("runs").alias("runs"), F.count("*").alias("copies"))
     )
@@ -235,6 +258,8 @@ def repeated_spans(docs: DataFrame, length: int = 400, batches: int = 4, crowd:
     else:
         strings = reliable_checkpoint(strings)
         found = _repeated_in_groups(strings.where("not crowded"), length).unionAll(_repeated_in_crowds(strings.where("crowded"), length))
+    if words:
+        found = found.unionAll(_repeated_words(keyed.select("text_key", "text"), words, length))
     in_text = Window.partitionBy("text_key").orderBy("start", "end")
     before = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
     joined = found.unionAll(copied).withColumn("new", F.when(F.col("start") <= before, 0).otherwise(1))
@@ -254,21 +279,21 @@ def _kept(text: Column, spans: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans)), piece), "").cast("binary")
 
 
-def cut_repeats(docs: DataFrame, length: int = 400, batches: int = 4, crowd: int = 20_000) -> DataFrame:
-    """Remove every byte covered by a string of ``length`` bytes that starts anywhere else too.
+def cut_repeats(docs: DataFrame, length: int = 400, batches: int = 4, crowd: int = 20_000, words: int | None = None) -> DataFrame:
+    """Remove every byte covered by a string of ``length`` bytes, or of ``words`` words, that starts anywhere else too.
 
     Returns ``doc`` (the row of ``docs`` as a struct), its text's ``bytes``,
     the removed ``spans`` and the ``kept`` bytes. Matches lie within one text
     each, overlaps count, and all copies go, the first one too. Null, empty
     and short texts stay as they are; repeated rows are copies of each other.
     """
-    spans = reliable_checkpoint(repeated_spans(docs, length, batches, crowd))
+    spans = reliable_checkpoint(repeated_spans(docs, length, batches, crowd, words))
     rows = _with_key(docs).join(spans, "text_key", "left")
     kept = F.when(F.col("spans").isNull(), F.col("bytes")).otherwise(_kept(F.col("bytes"), F.col("spans")))
     return rows.select("doc", "bytes", F.coalesce("spans", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("spans"), kept.alias("kept"))
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, words: int | None = None) -> DataFrame:
     """``docs`` with repeated strings cut from ``text`` and ``n_chars`` counted anew.
 
     A character that a cut would split goes as a whole. Untouched rows are returned as they are.
@@ -280,7 +305,7 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
         F.when(cut, new[c].cast(docs.schema[c].dataType)).otherwise(F.col("doc")[c]).alias(c) if c in new else F.col("doc")[c].alias(c)
         for c in docs.columns
     ]
-    return cut_repeats(docs, length).select(*columns)
+    return cut_repeats(docs, length, words=words).select(*columns)
 
 
 def document_repeats(spark: SparkSession, source_dir: str) -> DataFrame:

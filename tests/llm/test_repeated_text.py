@@ -44,3 +44,11 @@ def test_whole_characters_are_kept(spark):
     assert without_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_passages_of_many_short_words_are_cut(spark):
+    random.seed(8)
+    words = lambda n: " ".join("".join(random.choices("abcdefgh", k=2)) for _ in range(n))
+    passage, fewer = words(51), words(50)
+    rows = [(1, f"one {passage} two", 0, None), (2, f"{passage}\nthree", 0, None), (3, f"four {fewer} five", 0, None), (4, f"six {fewer} seven", 0, None)]
+    kept = without_repeats(spark.createDataFrame([*rows, (5, passage[9:], 0, None), (6, None, 0, None)], SCHEMA), length=250, words=51)
+    got = {r.doc_id: r.text for r in kept.collect()}
+    assert got == {1: "one  two", 2: "\nthree", 3: rows[2][1], 4: rows[3][1], 5: passage[9:], 6: None}
