@@ -1,14 +1,12 @@
 """Finding license notices in documents.
 
-MinHash bands over overlapping text windows retrieve the notices that a window
-may hold, and exact containment of word shingles verifies each of them.
+Word shingles of the documents are looked up in an index of all notices. A
+notice is found where enough of its shingles stand in about the right places.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fundspark.llm.shingles import bind, shingle_hashes
 from fundspark.session import reliable_checkpoint
@@ -32,58 +30,58 @@ def license_notices(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(list(LICENSE_NOTICES.items()), "license_id string, text string")
 
 
-def bands_needed(similarity: float, miss: float = 1e-6) -> int:
-    """Bands of one MinHash value each, so that sets of this Jaccard similarity miss each other with at most chance ``miss``."""
-    return math.ceil(math.log(miss) / math.log(1 - similarity))
-
-
 def _hashed(text: str) -> Column:
     words = F.regexp_extract_all(F.lower(F.col(text).cast("string")), F.lit(WORD), F.lit(0))
     return bind(F.coalesce(words, F.array().cast("array<string>")), lambda w: shingle_hashes(w, SHINGLE_WORDS))
 
 
-def _bands(shingles: str, bands: int) -> Column:
-    """The smallest hash of the set under each of ``bands`` hash functions."""
-    least = lambda seed: F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, seed)))
-    return F.transform(F.sequence(F.lit(1), F.lit(bands)), lambda seed: F.struct(seed.alias("band"), least(seed).alias("least")))
+def _notice_shingles(templates: DataFrame) -> DataFrame:
+    """Every distinct ``shingle`` of every notice, with its first place ``at`` in the notice."""
+    known = templates.select("license_id", _hashed("text").alias("notice")).where("size(notice) > 0")
+    known = known.select(
+        "license_id", F.xxhash64("license_id", "notice").alias("template"), (F.size("notice") + SHINGLE_WORDS - 1).alias("words"),
+        F.size(F.array_distinct("notice")).alias("shingles"), F.posexplode("notice").alias("at", "shingle"),
+    )
+    return known.groupBy("license_id", "template", "words", "shingles", "shingle").agg(F.min("at").alias("at"))
+
+
+def _strongest(matches: str) -> Column:
+    """Matches whose middle lies in no match of more shingles."""
+
+    def hidden(m: Column, o: Column) -> Column:
+        middle = m["word"] + m["words"] / 2
+        return (o > m) & (o["word"] <= middle) & (middle < o["word"] + o["words"])
+
+    return F.filter(matches, lambda m: ~F.exists(matches, lambda o: hidden(m, o)))
 
 
 def scan_licenses(docs: DataFrame, templates: DataFrame, containment: float = 0.8) -> DataFrame:
     """License notices in whole documents, one row per notice and place.
 
-    Returns ``doc_id``, ``license_id``, ``word`` (first word of the window),
-    and ``containment`` (share of the notice's five-word shingles in the
-    window, at least 0.8). ``templates`` has ``license_id`` and ``text`` and is
-    a list of notices that fits into memory many times over. Windows are twice
-    as long as the notices of their size class and overlap by half, so a whole
-    notice always lies in one. Null and empty texts have no notices; repeated
-    rows are each reported.
+    Returns ``doc_id``, ``license_id``, ``word`` (where the notice begins), and
+    ``containment`` (share of the notice's five-word shingles found there, at
+    least 0.8). ``templates`` has ``license_id`` and ``text``, several rows per
+    license if need be, and is a list that fits into memory many times over.
+    Where notices lie in each other, as a header in a whole license text, the
+    one with the most shingles is reported. Null and empty texts have no
+    notices; repeated rows and ids are each reported.
     """
-    known = templates.select("license_id", _hashed("text").alias("notice")).where("size(notice) > 0")
-    known = known.withColumn("span", F.pow(F.lit(2), F.ceil(F.log2(F.size("notice")))).cast("int"))
-    # A notice fills at least a quarter of its window, of which a part may have been changed.
-    similarity = containment / (2 * 2 + 1 - containment)
-    bands = bands_needed(similarity)
-    spans = [r[0] for r in known.select("span").distinct().collect()]  # one number per power of two
-    common = known.select(F.explode("notice").alias("shingle")).agg(F.collect_set("shingle")).scalar()
-    hashed = docs.select("doc_id", _hashed("text").alias("shingles"), common.alias("common"))
-    hopeful = hashed.where(F.arrays_overlap("shingles", "common"))
-    span = F.explode(F.array(*[F.lit(s) for s in spans]) if spans else F.array().cast("array<int>"))
-    placed = hopeful.select("doc_id", "shingles", "common", span.alias("span"))
-    starts = F.sequence(F.lit(0), F.greatest(F.size("shingles") - 1, F.lit(0)), F.col("span"))
-    windows = placed.select("doc_id", "common", "span", "shingles", F.explode(starts).alias("word")).select(
-        "doc_id", "common", "span", "word", F.slice("shingles", F.col("word") + 1, 2 * F.col("span")).alias("window")
-    ).where(F.arrays_overlap("window", "common")).drop("common")
-    keyed = windows.withColumn("key", F.explode(_bands("window", bands)))
-    # Stored first: the planner then knows the size and broadcasts the notices only where they are small.
-    wanted = reliable_checkpoint(known.withColumn("key", F.explode(_bands("notice", bands))))
-    share = F.size(F.array_intersect("window", "notice")) / F.size(F.array_distinct("notice"))
-    found = keyed.join(wanted, ["span", "key"]).withColumn("containment", share).where(F.col("containment") >= containment)
-    found = found.groupBy("doc_id", "license_id", "span", "word").agg(F.max("containment").alias("containment"))
-    # Two neighbouring windows can hold the same notice: the earlier one is reported.
-    before = F.lag("word").over(Window.partitionBy("doc_id", "license_id", "span").orderBy("word"))
-    fresh = found.withColumn("before", before).where(F.col("before").isNull() | (F.col("before") != F.col("word") - F.col("span")))
-    return fresh.select("doc_id", "license_id", "word", "containment")
+    known = F.broadcast(reliable_checkpoint(_notice_shingles(templates)))
+    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), _hashed("text").alias("hashes"))
+    shingles = rows.select("doc_id", "row", F.posexplode("hashes").alias("place", "shingle"))
+    # Shingles of one copy of a notice agree in where it begins, but for words added or left out
+    # before them. Bins half a notice apart and a notice long hold one copy each, changed or not.
+    begin = F.col("place") - F.col("at")
+    half = F.floor(F.col("words") / 2)
+    bin = F.floor(begin / half)
+    hits = shingles.join(known, "shingle").select(
+        "doc_id", "row", "license_id", "template", "words", "shingles", "at", begin.alias("begin"), F.explode(F.array(bin, bin - 1)).alias("bin")
+    )
+    found = hits.groupBy("doc_id", "row", "license_id", "template", "words", "shingles", "bin").agg(
+        F.size(F.collect_set("at")).alias("matched"), F.greatest(F.round(F.avg("begin")), F.lit(0)).cast("int").alias("word")
+    ).withColumn("containment", F.col("matched") / F.col("shingles")).where(F.col("containment") >= containment)
+    matches = found.groupBy("doc_id", "row").agg(F.collect_set(F.struct("matched", "containment", "license_id", "word", "words")).alias("matches"))
+    return matches.select("doc_id", F.explode(_strongest("matches")).alias("match")).select("doc_id", "match.license_id", "match.word", "match.containment")
 
 
 def document_licenses(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -54,3 +54,10 @@ def test_license_notices_are_found_once(spark):
     assert got == [(1, "MIT"), (2, "GPL-3.0-only"), (6, "CC-BY-NC-4.0"), (6, "CC-BY-NC-4.0")]
     assert scan_licenses(docs.limit(0), license_notices(spark)).count() == 0
     assert scan_licenses(docs, license_notices(spark).limit(0)).count() == 0
+
+
+def test_closely_repeated_notices_are_each_found(spark):
+    notice = "This work is licensed under the GNU General Public License, version 3."
+    rows = [(1, f"{notice} " * 4), (None, f"one {notice}"), (None, f"two words {notice}")]
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), license_notices(spark)).collect()
+    assert sorted((r.doc_id or 0, r.word) for r in got) == [(0, 1), (0, 2), (1, 0), (1, 12), (1, 24), (1, 36)]
