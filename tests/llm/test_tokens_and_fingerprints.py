@@ -6,7 +6,7 @@ from tokenizers import Tokenizer
 
 from fundspark.llm.licenses import license_notices, scan_licenses
 from fundspark.llm.token_counts import count_tokens
-from fundspark.llm.winnowing import GRAM_WORDS, WINDOW, add_fingerprints, fingerprint_text, likeness
+from fundspark.llm.winnowing import GRAM_WORDS, PIECE_CHARACTERS, WINDOW, add_fingerprints, fingerprint_text, likeness
 
 PIECES = ["a", "é", "st", " ", "  ", "\n", "\t", "'", "'s", "'re", "'LL", "1", "½", "!", "...", "<|endoftext|>", "<|", "中文", "😀", " ", " ", "\r\n", "\x1c"]
 
@@ -39,6 +39,19 @@ def test_shared_passages_share_a_fingerprint(spark):
     assert [int(e.split(":")[0], 16) for e in got[93].fp.split()] == list(range(WINDOW - 1, 200 - GRAM_WORDS + 1))
 
 
+def test_shared_passages_without_spaces_are_found_at_any_offset(spark):
+    random.seed(7)
+    scripts = {"Chinese": (0x4E00, 0x9F00), "Thai": (0xE01, 0xE2E), "code": (0x21, 0x7E)}
+    signs = lambda script, n: "".join(chr(random.randrange(*scripts[script])) for _ in range(n))
+    length = GRAM_WORDS + WINDOW - 1 + PIECE_CHARACTERS - 1
+    pairs = []
+    for script in scripts:
+        passage = signs(script, length)
+        pairs += [(script, signs(script, 20 + k) + passage + signs(script, 20), signs(script, 20) + passage + signs(script, 30)) for k in range(16)]
+    rows = add_fingerprints(add_fingerprints(spark.createDataFrame(pairs, "script string, a string, b string"), "a", "x"), "b", "y")
+    assert all(r.near > 0 for r in rows.select("script", likeness(F.col("x"), F.col("y")).alias("near")).collect())
+
+
 def test_license_notices_are_found_once(spark):
     filler = " ".join(f"filler{k}" for k in range(37))
     texts = {
