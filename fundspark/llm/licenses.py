@@ -6,28 +6,24 @@ notice is found where enough of its shingles stand in about the right places.
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fundspark.llm.shingles import bind, shingle_hashes
 from fundspark.session import reliable_checkpoint
 
-# Common license notices: SPDX identifier and wording.
-LICENSE_NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0",
-    "MIT": "Released under the MIT License",
-    "GPL-3.0-only": "This work is licensed under the GNU General Public License, version 3",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0",
-    "CC-BY-4.0": "This work is licensed under a Creative Commons Attribution 4.0 International License",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
-}
+# Whole license texts, their standard headers and common notices, by SPDX identifier.
+LICENSE_TEXTS = Path(__file__).with_name("license_texts.json")
 
 WORD = r"[\p{L}\p{N}]+(?:[.\-][\p{L}\p{N}]+)*"
 SHINGLE_WORDS = 5
 
 
 def license_notices(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(LICENSE_NOTICES.items()), "license_id string, text string")
+    texts = json.loads(LICENSE_TEXTS.read_text(encoding="utf-8"))
+    return spark.createDataFrame([(t["license_id"], t["text"]) for t in texts], "license_id string, text string")
 
 
 def _hashed(text: str) -> Column:

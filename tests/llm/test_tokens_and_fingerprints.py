@@ -74,3 +74,19 @@ def test_closely_repeated_notices_are_each_found(spark):
     rows = [(1, f"{notice} " * 4), (None, f"one {notice}"), (None, f"two words {notice}")]
     got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), license_notices(spark)).collect()
     assert sorted((r.doc_id or 0, r.word) for r in got) == [(0, 1), (0, 2), (1, 0), (1, 12), (1, 24), (1, 36)]
+
+
+def test_whole_license_texts_are_found_though_changed(spark):
+    templates = license_notices(spark)
+    longest = {}
+    for name, text in templates.collect():
+        longest[name] = max(longest.get(name, ""), text, key=len)
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-3.0-only", "GPL-2.0-only", "LGPL-2.1-only", "MPL-2.0", "ISC"]
+    rows = []
+    for name in names:
+        words = longest[name].split()
+        for k in range(30, len(words), 90):
+            words[k] = "changed"
+        rows.append((name, "Copyright of somebody\n" + "\n".join(words)))
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id string, text string"), templates).collect()
+    assert sorted((r.doc_id, r.license_id) for r in got) == sorted((name, name) for name in names)
