@@ -13,6 +13,7 @@ holds, once each, and scores its documents when the answers are back.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,6 +31,7 @@ FOLDS, HELD_OUT = 7, 2
 #: Slices with a number divisible by this are left out of the estimates while the mixture is learned.
 LEFT_OUT = 10
 BINS_PER_DOUBLING = 4
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 FREQUENCIES = 65
 ASKED = "slice int, bucket int, grams array<long>, counts array<int>"
 ANSWERS = "slice int, bucket int, totals array<long>, others array<long>, words long, tokens long, other_tokens long"
@@ -62,7 +64,7 @@ def read_tokens(texts: pa.Array) -> Occurrences:
 
     Numbers of single words are odd, those of pairs even.
     """
-    words, befores, owners = [], [], []
+    words, pairs, owners = [], [], []
     for first, end, data, offsets in text_blocks(texts):
         data = LOWER[data]
         starts, ends, owner = word_spans(data, offsets, SPACE)
@@ -70,14 +72,16 @@ def read_tokens(texts: pa.Array) -> Occurrences:
         token = np.insert(SpanHash(data)(starts, ends), stops, END)
         before = np.roll(token, 1)
         before[np.append(0, stops[:-1] + np.arange(1, end - first))] = BEGIN
-        words.append(token)
-        befores.append(before)
+        words.append(token | np.uint64(1))
+        pairs.append(mix(before * PAIR + token) & ~np.uint64(1))
         owners.append(np.insert(owner, stops, np.arange(end - first)) + first)
-    word, before, owner = (np.concatenate(a) for a in (words, befores, owners))
-    pair = mix(before * PAIR + word) & ~np.uint64(1)
+    owner = np.concatenate(owners)
     # Every text has one begin token, which is a word before but no word.
-    grams, place = np.unique(np.concatenate([word | np.uint64(1), before | np.uint64(1), pair]), return_inverse=True)
-    return Occurrences(grams, owner, *np.split(place, 3))
+    grams, place = np.unique(np.concatenate([*words, [BEGIN | np.uint64(1)], *pairs]), return_inverse=True)
+    word, begin, pair = place[: len(owner)], place[len(owner)], place[len(owner) + 1 :]
+    before = np.roll(word, 1)
+    before[np.flatnonzero(np.diff(owner, prepend=-1))] = begin
+    return Occurrences(grams, owner, word, before, pair)
 
 
 def _ask(docs: pa.Table, buckets: int) -> pa.Table:
@@ -109,14 +113,17 @@ def _answer(asked: pa.Table) -> pa.Table:
     totals = np.bincount(place, counts, len(grams)).astype(np.int64)
     others = np.bincount(place, np.where(np.repeat(left_out, lengths), 0, counts), len(grams)).astype(np.int64)
     single = (grams & np.uint64(1) == 1) & (grams != (BEGIN | np.uint64(1)))
-    offsets = pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32))
+
+    def lists_of(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(lengths)).astype(np.int32)), pa.array(values))
+
     sums = [(totals[single] > 0).sum(), totals[single].sum(), others[single].sum()]
     once = [pa.array([int(total), *[0] * (len(asked) - 1)], pa.int64()) for total in sums]
     return pa.table({
         "slice": asked.column("slice"), "bucket": asked.column("bucket"),
-        "totals": pa.ListArray.from_arrays(offsets, pa.array(totals[place])),
+        "totals": lists_of(totals[place], lengths),
         # Only the slices left out need the counts of the others.
-        "others": pa.ListArray.from_arrays(offsets, pa.array(others[place]), mask=pa.array(~left_out)),
+        "others": lists_of(others[place[np.repeat(left_out, lengths)]], np.where(left_out, lengths, 0)),
         "words": once[0], "tokens": once[1], "other_tokens": once[2],
     })
 
@@ -199,7 +206,18 @@ def _score(docs: pa.Table, answers: pa.Table, model: Model) -> pa.Table:
     })
 
 
-def score_texts(docs: DataFrame, slice_bytes: int = 8 << 20) -> DataFrame:
+@contextmanager
+def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete the shuffled data of each write in the block as soon as the write is done."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
+def score_texts(docs: DataFrame, slice_bytes: int = 6 << 20) -> DataFrame:
     """Every document's log10 probability, with a model learned from all documents outside the held-out fold.
 
     ``base_score`` comes from word counts alone, each raised by one. A null text
@@ -214,7 +232,8 @@ def score_texts(docs: DataFrame, slice_bytes: int = 8 << 20) -> DataFrame:
     buckets = max(2 * LEFT_OUT, slices // 4)
     dealt = texts.withColumns({"slice": F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)).cast("int"), "learned": ~F.col("held_out")})
     asked = dealt.select("slice", "learned", "text").groupBy("slice").applyInArrow(lambda docs: _ask(docs, buckets), ASKED)
-    answers = reliable_checkpoint(asked.groupBy("bucket").applyInArrow(_answer, ANSWERS))
+    with _shuffles_dropped(docs.sparkSession):
+        answers = reliable_checkpoint(asked.groupBy("bucket").applyInArrow(_answer, ANSWERS))
     words, tokens, others = (n or 0 for n in answers.agg(F.sum("words"), F.sum("tokens"), F.sum("other_tokens")).first())
     left_out = F.col("slice") % LEFT_OUT == 0
     # Classes and bins have a few hundred values each, whatever the size of the corpus.
