@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fundspark.operators.portfolio import equity_holdings
 
-BLOCK_FUNDS = 2000
+BLOCK_FUNDS = 100
 
 
 def latest_weights(holdings: DataFrame, funds: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from fundspark.operators import quality
 from fundspark.plans import analytics, ingest, reporting
 from fundspark.plans.outputs import new_version, output_root, publish_counted, run_concurrently
 from fundspark.plans.tables import LOADED_AS, FundTables
-from fundspark.session import list_folder
+from fundspark.session import list_folder, reliable_checkpoint
 from fundspark.sources.feeds import RAW_FEEDS, read_csv_feed, read_table, write_csv
 
 PROFILE = "_profile"
@@ -63,10 +63,12 @@ def landed_feeds(spark: SparkSession, csv_dir: str, out_dir: str | None = None)
 def publish_csv_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the alpha and beta, scorecard and tail-risk reports as headed CSV; return their figures as read back."""
     root = f"{output_root(spark, source_dir, out_dir)}/csv"
-    metrics = analytics.FundMetrics(spark, source_dir)
+    tables = FundTables(spark, source_dir)
+    tables.nav = reliable_checkpoint(tables.nav)  # cleaned once for all three reports
+    metrics = analytics.FundMetrics(spark, tables)
     reports = {
         "alpha_beta": metrics.alpha_beta().select("amfi_code", "scheme_name", "alpha", "beta"),
-        "fund_scorecard": analytics.fund_scorecard(spark, source_dir, out_dir).orderBy("rank_overall", "amfi_code"),
+        "fund_scorecard": metrics.scorecard().orderBy("rank_overall", "amfi_code"),
         "var_cvar_report": metrics.var(),
     }
     figures = None
@@ -95,22 +97,29 @@ SQL_REPORTS = {
 
 
 class LoadedTables(FundTables):
-    """The tables of the current load, read by name when they are first used."""
+    """The tables of one load, read by name when they are first used; without a load there are none."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, folder: str | None):
+        super().__init__(spark, source_dir)
+        self.opened = set(ingest.open_warehouse(spark, folder, tuple(list_folder(spark, folder) or ()))) if folder else set()
 
     def __getattribute__(self, name: str):
-        return self.spark.table(LOADED_AS[name]) if name in LOADED_AS else super().__getattribute__(name)
+        if name not in LOADED_AS:
+            return super().__getattribute__(name)
+        if LOADED_AS[name] not in self.opened:
+            raise LookupError(f"{LOADED_AS[name]} is not loaded")
+        return self.spark.table(LOADED_AS[name])
 
 
 def verify_warehouse(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """One row per check of the loaded warehouse: foreign keys, row counts and the standing reports.
 
-    A check that cannot run has no ``found`` value and has not passed; the others still run.
+    A check that cannot run has no ``found`` value and has not passed; the
+    others still run. Only this source's load is looked at, whatever else the
+    session has opened.
     """
     counts = {r.table_name: r for r in ingest.reconcile_row_counts(spark, source_dir, out_dir).collect()}
-    folder = ingest.current_load(spark, output_root(spark, source_dir, out_dir))
-    if folder:
-        ingest.open_warehouse(spark, folder)
-    loaded = LoadedTables(spark, source_dir)
+    loaded = LoadedTables(spark, source_dir, ingest.current_load(spark, output_root(spark, source_dir, out_dir)))
     children = {"nav": "nav", "transactions": "transactions", "performance": "performance", "holdings": "holdings", "aum": "house_aum", "index_closes": "benchmarks"}
 
     def orphans(child: str) -> Callable[[], dict[str, int]]:

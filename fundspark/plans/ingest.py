@@ -10,6 +10,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -220,9 +221,10 @@ def open_warehouse(spark: SparkSession, folder: str, tables: tuple[str, ...] | N
         "dim_fund", "fact_nav", "fact_transactions", "fact_performance", "portfolio_holdings",
         "benchmark_indices", "fact_aum", "sip_inflows", "category_inflows", "industry_folio_count", "dim_date",
     )
+    names = [name for name in names if not name.startswith("_")]
     for name in names:
         spark.read.parquet(f"{folder}/{name}").createOrReplaceTempView(name)
-    return list(names)
+    return names
 
 
 def _rows_or_none(read: Callable[[], DataFrame]) -> int | None:
@@ -239,14 +241,16 @@ def reconcile_row_counts(spark: SparkSession, source_dir: str, out_dir: str | No
     """Cleaned row counts against the current load's row counts for ten tables.
 
     Runs a load first when none is current and all feeds are there. A count
-    whose feed or loaded table is missing is null.
+    whose feed or loaded table is missing is null; so are the loaded rows when
+    that load is rejected.
     """
     t = FundTables(spark, source_dir)
     root = output_root(spark, source_dir, out_dir)
     names = {name: attribute for attribute, name in LOADED_AS.items() if name != "dim_date"}
     cleaned = run_concurrently({name: lambda a=attribute: _rows_or_none(lambda: getattr(t, a)) for name, attribute in names.items()})
     if current_load(spark, root) is None and None not in cleaned.values():
-        load_fund_warehouse(spark, source_dir, out_dir)
+        with suppress(RejectedLoad):
+            load_fund_warehouse(spark, source_dir, out_dir)
     folder = current_load(spark, root)
     loaded = {name: folder and _rows_or_none(lambda: spark.read.parquet(f"{folder}/{name}")) for name in names}
     rows = [(name, cleaned[name], loaded[name], cleaned[name] is not None and cleaned[name] == loaded[name]) for name in names]

@@ -1,5 +1,8 @@
+import os
+
 import pytest
 from compare import diff
+from pyspark.sql import functions as F
 
 from fundspark.plans import analytics, delivery, ingest, reporting
 from fundspark.plans.tables import FundTables
@@ -46,6 +49,30 @@ def test_verification_runs_every_check(spark, small_dir, out_dir):
     assert rows[("report", "top_holdings")].found == reporting.top_holdings(spark, small_dir).count()
 
 
+def _source_without(small_dir, folder, table):
+    os.makedirs(folder)
+    for name in os.listdir(small_dir):
+        if name != f"{table}.parquet":
+            os.symlink(os.path.join(small_dir, name), f"{folder}/{name}")
+    return folder
+
+
+def test_verification_does_not_look_at_another_load(spark, small_dir, out_dir):
+    ingest.load_fund_warehouse(spark, small_dir, f"{out_dir}/other")
+    source = _source_without(small_dir, f"{out_dir}/partial", "nav_history")
+    rows = delivery.verify_warehouse(spark, source, f"{out_dir}/out").collect()
+    assert len(rows) == 28 and not any(r.passed for r in rows)
+    assert all(r.found is None for r in rows)
+
+
+def test_verification_of_a_rejected_load(spark, small_dir, out_dir):
+    source = _source_without(small_dir, f"{out_dir}/broken", "fund_master")
+    funds = spark.read.parquet(f"{small_dir}/fund_master.parquet")
+    funds.unionByName(funds.withColumn("fund_manager", F.lit("someone else"))).write.parquet(f"{source}/fund_master.parquet")
+    rows = delivery.verify_warehouse(spark, source, f"{out_dir}/out").collect()
+    assert len(rows) == 28 and all(r.found is None and not r.passed for r in rows)
+
+
 def test_exploratory_datasets_are_written_together(spark, small_dir, out_dir):
     rows = {r.dataset: r for r in reporting.exploratory_refresh(spark, small_dir, out_dir).collect()}
     assert sorted(r.chart for r in rows.values()) == list(range(1, 17))

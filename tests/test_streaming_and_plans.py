@@ -94,6 +94,24 @@ def test_nav_stream_over_a_folder_keeps_one_row_per_day(spark, small_dir, out_di
     assert diff(streamed, cleaning.valid_nav(rows).toPandas(), ["amfi_code", "date", "nav"]) is None
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 2, 3])
+def test_nav_stream_keeps_the_earliest_price_however_it_is_cut(spark, out_dir, files_per_batch):
+    """The first file holds the later arrivals; days 3 and 4 have an invalid first price."""
+    parts = [
+        [(1, 1, 10.0, 5), (1, 2, 11.0, 1), (1, 3, 12.0, 9), (1, 4, None, 2)],
+        [(1, 1, 20.0, 3), (1, 2, 21.0, 7), (1, 3, 0.0, 8), (1, 1, 20.0, 3)],
+        [(1, 1, 30.0, 4), (1, 4, 31.0, 6), (2, 1, 5.0, 1), (1, 2, 11.0, 1)],
+    ]
+    for rows in parts:
+        frame = spark.createDataFrame(rows, "amfi_code long, day int, nav double, hour int").selectExpr(
+            "amfi_code", "make_date(2024, 1, day) AS date", "nav", "make_timestamp(2024, 2, 1, hour, 0, 0) AS received_at")
+        frame.coalesce(1).write.mode("append").parquet(f"{out_dir}/source/nav_history.parquet")
+        if files_per_batch == 1:  # stopped and started again after every file
+            jobs.stream_nav_history(spark, f"{out_dir}/source", f"{out_dir}/out")
+    got = jobs.stream_nav_history(spark, f"{out_dir}/source", f"{out_dir}/out", files_per_batch=files_per_batch).collect()
+    assert sorted((r.amfi_code, r.date.day, r.nav) for r in got) == [(1, 1, 20.0), (1, 2, 11.0), (2, 1, 5.0)]
+
+
 def test_earlier_results_stay_readable(spark, small_dir, out_dir):
     first = ingest.clean_nav_history(spark, small_dir, out_dir)
     ingest.clean_nav_history(spark, small_dir, out_dir)
