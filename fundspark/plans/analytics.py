@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundspark.operators import holdings_value, investors, lapse, overlap, portfolio, returns, risk, scoring, track_record
+from fundspark.operators import holdings_value, investors, lapse, lots, overlap, portfolio, returns, risk, scoring, track_record
 from fundspark.plans.outputs import output_root, publish, run_concurrently
 from fundspark.plans.tables import FundTables, fund_tables
 from fundspark.session import reliable_checkpoint, temporary_staging
@@ -237,6 +237,12 @@ def investor_positions(spark: SparkSession, source_dir: str) -> DataFrame:
     return holdings_value.investor_positions(t.transactions, t.nav, holdings_value.latest_prices(t.nav_observed))
 
 
+def realised_gains(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every redemption matched to the purchases it uses up, oldest first, with cost, proceeds and gain."""
+    t = FundTables(spark, source_dir)
+    return lots.realised_gains(t.transactions, t.nav)
+
+
 def sip_annual_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Money-weighted annual return of every investor's SIP in every fund."""
     t = FundTables(spark, source_dir)

@@ -8,7 +8,7 @@ Tests run a query and its statement over the same files and compare.
 from __future__ import annotations
 
 from fundspark.operators import (
-    calendar, cleaning, dashboard, explore, holdings_value, investors, overlap, portfolio, quality, reports, returns, risk, scoring,
+    calendar, cleaning, dashboard, explore, holdings_value, investors, lots, overlap, portfolio, quality, reports, returns, risk, scoring,
     track_record,
 )
 from fundspark.sources import payloads
@@ -136,6 +136,7 @@ def result_statements() -> dict[str, str]:
     out["nav_staleness"] = with_parts(quality.NAV_STALENESS_SQL, nav, funds)
     out["investor_retention_curve"] = with_parts(investors.INVESTOR_RETENTION_CURVE_SQL, tx)
     out["investor_positions"] = with_parts(holdings_value.INVESTOR_POSITIONS_SQL, nav, tx)
+    out["realised_gains"] = with_parts(lots.REALISED_GAINS_SQL, nav, tx)
     out["rolling_return_record"] = with_parts(track_record.ROLLING_RETURN_RECORD_SQL, nav, funds, bench)
     out["reported_metric_audit"] = with_parts(track_record.REPORTED_METRIC_AUDIT_SQL, perf, *scorecard_parts[:-1])
     out["fund_overlap"] = with_parts(overlap.FUND_OVERLAP_SQL, funds, hold)
