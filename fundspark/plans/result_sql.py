@@ -13,7 +13,7 @@ from fundspark.operators import (
 )
 from fundspark.sources import payloads
 from fundspark.sqltext import with_parts
-from fundspark.streaming import lapses
+from fundspark.streaming import allotment, lapses
 
 # Raw column names and types of the feeds cleaned by stripping and deduplication.
 RAW_COLUMNS = {
@@ -139,6 +139,7 @@ def result_statements() -> dict[str, str]:
     out["investor_positions"] = with_parts(holdings_value.INVESTOR_POSITIONS_SQL, nav, tx)
     out["realised_gains"] = with_parts(lots.REALISED_GAINS_SQL, nav, tx)
     out["stream_sip_lapse_alerts"] = with_parts(lapses.SIP_LAPSE_ALERTS_SQL, tx)
+    out["stream_unit_allotment"] = with_parts(allotment.UNIT_ALLOTMENT_SQL, nav, tx)
     out["rolling_return_record"] = with_parts(track_record.ROLLING_RETURN_RECORD_SQL, nav, funds, bench)
     out["reported_metric_audit"] = with_parts(track_record.REPORTED_METRIC_AUDIT_SQL, perf, *scorecard_parts[:-1])
     out["fund_overlap"] = with_parts(overlap.FUND_OVERLAP_SQL, funds, hold)

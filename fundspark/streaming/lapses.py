@@ -78,7 +78,7 @@ def write_alerts(path: str) -> Callable[[DataFrame, int], None]:
 
 def current_alerts(spark: SparkSession, path: str, max_gap: int) -> DataFrame:
     """The alerts that stand: each investor's latest list."""
-    latest = read_batches(spark, path).groupBy("investor_id").agg(F.max_by("alerts", "batch_id").alias("alerts"))
+    latest = read_batches(spark, path, f"investor_id string, {ALERTS}, batch_id long").groupBy("investor_id").agg(F.max_by("alerts", "batch_id").alias("alerts"))
     last_sip = F.date_from_unix_date("last_sip")
     return latest.select("investor_id", F.inline("alerts")).select(
         "investor_id", last_sip.alias("last_sip"), "num_sips", F.date_add(last_sip, max_gap + 1).alias("alert_on"),
