@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundspark.operators import holdings_value, investors, lapse, lots, overlap, portfolio, returns, risk, scoring, track_record
+from fundspark.operators import holdings_value, investors, lapse, lots, mixes, overlap, portfolio, returns, risk, scoring, track_record
 from fundspark.plans.outputs import output_root, publish, run_concurrently
 from fundspark.plans.tables import FundTables, fund_tables
 from fundspark.session import reliable_checkpoint, temporary_staging
@@ -197,6 +197,18 @@ def fund_analytics_refresh(spark: SparkSession, source_dir: str, out_dir: str |
         return done["scorecard"]
 
 
+def fund_index_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every fund the mix of indices that moved most like it, and how far it strays from that mix."""
+    t = FundTables(spark, source_dir)
+    return mixes.fund_index_mix(t.nav, t.funds, t.benchmarks)
+
+
+def lowest_risk_portfolio(spark: SparkSession, source_dir: str, years: int = 3) -> DataFrame:
+    """For each risk appetite the mix of its funds whose value swung least over the latest ``years``."""
+    t = FundTables(spark, source_dir)
+    return mixes.lowest_risk_portfolio(t.nav, t.funds, years)
+
+
 # --- investors and portfolios -------------------------------------------------------
 
 
