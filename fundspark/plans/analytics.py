@@ -11,7 +11,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundspark.operators import holdings_value, investors, lapse, lots, mixes, overlap, portfolio, returns, risk, scoring, track_record
+from fundspark.operators import (
+    growth_sources, holdings_value, investors, known_prices, lapse, lots, mixes, overlap, portfolio, reach, returns, risk, risk_backtest, scoring,
+    track_record,
+)
 from fundspark.plans.outputs import output_root, publish, run_concurrently
 from fundspark.plans.tables import FundTables, fund_tables
 from fundspark.session import reliable_checkpoint, temporary_staging
@@ -209,6 +212,17 @@ def lowest_risk_portfolio(spark: SparkSession, source_dir: str, years: int = 3)
     return mixes.lowest_risk_portfolio(t.nav, t.funds, years)
 
 
+def tail_risk_backtest(spark: SparkSession, source_dir: str, level: float = 0.95) -> DataFrame:
+    """How often each fund's daily loss exceeded the value at risk known the day before."""
+    m = FundMetrics(spark, source_dir)
+    return risk_backtest.tail_risk_backtest(m.returns, m.t.funds, level)
+
+
+def nav_known_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fund's daily NAV with the period during which it was the known value."""
+    return known_prices.nav_known_history(FundTables(spark, source_dir).raw("nav_history"))
+
+
 # --- investors and portfolios -------------------------------------------------------
 
 
@@ -255,6 +269,22 @@ def realised_gains(spark: SparkSession, source_dir: str) -> DataFrame:
     return lots.realised_gains(t.transactions, t.nav)
 
 
+def asset_growth_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly growth of clients' money in each fund, split into new money and market gain."""
+    t = FundTables(spark, source_dir)
+    return growth_sources.asset_growth_sources(t.transactions, t.nav)
+
+
+def investor_reach(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Different investors of each fund in the 1, 3 and 12 months up to each month.
+
+    The summaries per fund and day are stored and answer any other range of
+    dates (:func:`fundspark.operators.reach.investors_between`).
+    """
+    path = f"{output_root(spark, source_dir, out_dir)}/summaries/daily_investors"
+    return reach.investor_reach(publish(reach.daily_summaries(FundTables(spark, source_dir).transactions), path))
+
+
 def sip_annual_returns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Money-weighted annual return of every investor's SIP in every fund."""
     t = FundTables(spark, source_dir)

@@ -8,8 +8,8 @@ Tests run a query and its statement over the same files and compare.
 from __future__ import annotations
 
 from fundspark.operators import (
-    calendar, cleaning, dashboard, explore, holdings_value, investors, lots, overlap, portfolio, quality, reports, returns, risk, scoring,
-    track_record,
+    calendar, cleaning, dashboard, explore, growth_sources, holdings_value, investors, lots, overlap, portfolio, quality, reports, returns, risk,
+    risk_backtest, scoring, track_record,
 )
 from fundspark.sources import payloads
 from fundspark.sqltext import with_parts
@@ -140,6 +140,8 @@ def result_statements() -> dict[str, str]:
     out["realised_gains"] = with_parts(lots.REALISED_GAINS_SQL, nav, tx)
     out["stream_sip_lapse_alerts"] = with_parts(lapses.SIP_LAPSE_ALERTS_SQL, tx)
     out["stream_unit_allotment"] = with_parts(allotment.UNIT_ALLOTMENT_SQL, nav, tx)
+    out["asset_growth_sources"] = with_parts(growth_sources.ASSET_GROWTH_SOURCES_SQL, nav, tx)
+    out["tail_risk_backtest"] = with_parts(risk_backtest.TAIL_RISK_BACKTEST_SQL, nav, funds, returns.DAILY_RETURNS_SQL)
     out["rolling_return_record"] = with_parts(track_record.ROLLING_RETURN_RECORD_SQL, nav, funds, bench)
     out["reported_metric_audit"] = with_parts(track_record.REPORTED_METRIC_AUDIT_SQL, perf, *scorecard_parts[:-1])
     out["fund_overlap"] = with_parts(overlap.FUND_OVERLAP_SQL, funds, hold)
