@@ -230,10 +230,12 @@ def score_texts(docs: DataFrame, slice_bytes: int = 6 << 20) -> DataFrame:
     slices = max(2 * LEFT_OUT, -(-size // slice_bytes))
     # A bucket answers for as many words and pairs as four slices hold.
     buckets = max(2 * LEFT_OUT, slices // 4)
-    dealt = texts.withColumns({"slice": F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)).cast("int"), "learned": ~F.col("held_out")})
+    # Tasks grow in number with the corpus, not in size.
+    dealt = texts.withColumns({
+        "slice": F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)).cast("int"), "learned": ~F.col("held_out")}).repartition(buckets, "slice")
     asked = dealt.select("slice", "learned", "text").groupBy("slice").applyInArrow(lambda docs: _ask(docs, buckets), ASKED)
     with _shuffles_dropped(docs.sparkSession):
-        answers = reliable_checkpoint(asked.groupBy("bucket").applyInArrow(_answer, ANSWERS))
+        answers = reliable_checkpoint(asked.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_answer, ANSWERS))
     words, tokens, others = (n or 0 for n in answers.agg(F.sum("words"), F.sum("tokens"), F.sum("other_tokens")).first())
     left_out = F.col("slice") % LEFT_OUT == 0
     # Classes and bins have a few hundred values each, whatever the size of the corpus.
@@ -243,7 +245,9 @@ def score_texts(docs: DataFrame, slice_bytes: int = 6 << 20) -> DataFrame:
     # Without text to learn from, every text has an even share only.
     mixture = fit_mixture(events.toPandas()) if tokens else np.tile([1.0, 0, 0], (FREQUENCIES, 1))
     model = Model(words, tokens, mixture)
-    return dealt.drop("learned").groupBy("slice").cogroup(answers.select("slice", "bucket", "totals").groupBy("slice")).applyInArrow(
+    return dealt.drop("learned").groupBy("slice").cogroup(
+        answers.select("slice", "bucket", "totals").repartition(buckets, "slice").groupBy("slice")
+    ).applyInArrow(
         partial(_score, model=model), f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, {SCORES}")
 
 
