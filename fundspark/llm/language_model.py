@@ -191,8 +191,8 @@ def fit_mixture(events: pd.DataFrame, rounds: int = 200) -> np.ndarray:
 def _score(docs: pa.Table, answers: pa.Table, model: Model) -> pa.Table:
     tokens, counts = _look_up(docs, answers, "totals")
     frequency, word, pair = _estimates(tokens, counts, model.words, model.tokens)
-    mixture = model.mixture[frequency]
-    chance = (mixture[:, 0] + mixture[:, 1] * word + mixture[:, 2] * pair) / (model.words + 1)
+    even, of_word, of_pair = model.mixture.T
+    chance = (even[frequency] + of_word[frequency] * word + of_pair[frequency] * pair) / (model.words + 1)
     seen = counts[tokens.word]
 
     def total(values: np.ndarray) -> np.ndarray:
@@ -217,7 +217,7 @@ def _shuffles_dropped(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
-def score_texts(docs: DataFrame, slice_bytes: int = 6 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, slice_bytes: int = 4 << 20) -> DataFrame:
     """Every document's log10 probability, with a model learned from all documents outside the held-out fold.
 
     ``base_score`` comes from word counts alone, each raised by one. A null text
