@@ -111,15 +111,15 @@ class LoadedTables(FundTables):
         return self.spark.table(LOADED_AS[name])
 
 
-def verify_warehouse(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def verify_warehouse(spark: SparkSession, source_dir: str, out_dir: str | None = None, loaded_since: float = 0) -> DataFrame:
     """One row per check of the loaded warehouse: foreign keys, row counts and the standing reports.
 
     A check that cannot run has no ``found`` value and has not passed; the
     others still run. Only this source's load is looked at, whatever else the
-    session has opened.
+    session has opened, and none from before ``loaded_since`` (seconds).
     """
-    counts = {r.table_name: r for r in ingest.reconcile_row_counts(spark, source_dir, out_dir).collect()}
-    loaded = LoadedTables(spark, source_dir, ingest.current_load(spark, output_root(spark, source_dir, out_dir)))
+    counts = {r.table_name: r for r in ingest.reconcile_row_counts(spark, source_dir, out_dir, loaded_since).collect()}
+    loaded = LoadedTables(spark, source_dir, ingest.current_load(spark, output_root(spark, source_dir, out_dir), loaded_since))
     children = {"nav": "nav", "transactions": "transactions", "performance": "performance", "holdings": "holdings", "aum": "house_aum", "index_closes": "benchmarks"}
 
     def orphans(child: str) -> Callable[[], dict[str, int]]:

@@ -142,13 +142,13 @@ ROW_ID_TABLES = {
 }
 
 
-def current_load(spark: SparkSession, root: str) -> str | None:
-    """Folder of the latest committed warehouse load under ``root``, if any."""
+def current_load(spark: SparkSession, root: str, since: float = 0) -> str | None:
+    """Folder of the latest warehouse load under ``root`` committed at or after ``since`` (seconds), if any."""
     path = f"{root}/warehouse/_loads"
     if list_folder(spark, path) is None:
         return None
     log = spark.read.schema("folder string, committed_at double").json(path)
-    row = log.agg(F.max_by("folder", "committed_at").alias("f")).first()
+    row = log.where(F.col("committed_at") >= since).agg(F.max_by("folder", "committed_at").alias("f")).first()
     return row["f"] if row else None
 
 
@@ -237,7 +237,7 @@ def _rows_or_none(read: Callable[[], DataFrame]) -> int | None:
         return None
 
 
-def reconcile_row_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
+def reconcile_row_counts(spark: SparkSession, source_dir: str, out_dir: str | None = None, loaded_since: float = 0) -> DataFrame:
     """Cleaned row counts against the current load's row counts for ten tables.
 
     Runs a load first when none is current and all feeds are there. A count
@@ -248,10 +248,10 @@ def reconcile_row_counts(spark: SparkSession, source_dir: str, out_dir: str | No
     root = output_root(spark, source_dir, out_dir)
     names = {name: attribute for attribute, name in LOADED_AS.items() if name != "dim_date"}
     cleaned = run_concurrently({name: lambda a=attribute: _rows_or_none(lambda: getattr(t, a)) for name, attribute in names.items()})
-    if current_load(spark, root) is None and None not in cleaned.values():
+    if current_load(spark, root, loaded_since) is None and None not in cleaned.values():
         with suppress(RejectedLoad):
             load_fund_warehouse(spark, source_dir, out_dir)
-    folder = current_load(spark, root)
+    folder = current_load(spark, root, loaded_since)
     loaded = {name: folder and _rows_or_none(lambda: spark.read.parquet(f"{folder}/{name}")) for name in names}
     rows = [(name, cleaned[name], loaded[name], cleaned[name] is not None and cleaned[name] == loaded[name]) for name in names]
     return spark.createDataFrame(rows, "table_name string, cleaned_rows long, loaded_rows long, matches boolean")
