@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.columns import safe_ratio
@@ -253,59 +253,37 @@ def return_correlation(
 ) -> DataFrame:
     """Pearson correlation of daily returns for every ordered pair of the chosen funds.
 
-    No self-join and no pairs are emitted per date: one aggregation by date
-    lines up the chosen funds' returns side by side (partial on the map
-    side), and one global aggregation computes every unordered pair's
-    common-day count and co-moments. Each pair's result is used for both
-    orders, so corr(a, b) equals corr(b, a) exactly. The work is linear in
-    the returns of the chosen funds; the aggregation holds four sums per
-    pair, so its generated code grows with the square of the chosen list
-    (a fixed cost of seconds for ten funds, not a cost per row). A chosen fund
-    without NAV has its rows too, with no pairs and no correlation.
+    The chosen funds' returns of a day are lined up in one list, no longer
+    than ``ids``. Its pairs are emitted inside the task and summed there
+    before the shuffle, which carries one row per pair and task. Each
+    unordered pair is computed once and serves both orders, so corr(a, b)
+    equals corr(b, a) exactly. A chosen fund without NAV has its rows too,
+    with no pairs and no correlation.
     """
     ids = [int(x) for x in dict.fromkeys(ids)]
-    if not ids:
-        return returns.sparkSession.createDataFrame(
-            [], "fund_a long, fund_b long, scheme_name_a string, scheme_name_b string, pairs long, correlation double"
-        )
-    code, r = F.col("amfi_code"), F.col("daily_return")
-    chosen = returns.where(code.isin(ids))
-    by_date = chosen.groupBy("date").agg(
-        *[F.max(F.when(code == x, r)).alias(f"_r{i}") for i, x in enumerate(ids)],
+    r = F.col("daily_return")
+    chosen = returns.where(F.col("amfi_code").isin(ids) & r.isNotNull())
+    days = chosen.groupBy("date").agg(F.array_sort(F.collect_list(F.struct("amfi_code", r.alias("r")))).alias("_day"))
+    pairs = days.select("_day", F.posexplode("_day").alias("_at", "_a")).select(
+        "_a", F.explode(F.slice("_day", F.col("_at") + 1, F.size("_day"))).alias("_b")
     )
-    pairs = [(i, j) for i in range(len(ids)) for j in range(i, len(ids))]
-    moments = by_date.agg(
-        *[
-            expr.alias(f"_{name}_{i}_{j}")
-            for i, j in pairs
-            for name, expr in (
-                ("n", F.regr_count(f"_r{i}", f"_r{j}")),
-                ("sxy", F.regr_sxy(f"_r{i}", f"_r{j}")),
-                ("sxx", F.regr_sxx(f"_r{i}", f"_r{j}")),
-                ("syy", F.regr_syy(f"_r{i}", f"_r{j}")),
-            )
-        ],
+    a, b = F.col("_a.r"), F.col("_b.r")
+    moments = pairs.groupBy(F.col("_a.amfi_code").alias("_low"), F.col("_b.amfi_code").alias("_high")).agg(
+        F.count(F.lit(1)).alias("_n"), F.regr_sxy(a, b).alias("_sxy"), F.regr_sxx(a, b).alias("_sxx"), F.regr_syy(a, b).alias("_syy")
     )
-
-    def pair_row(a: int, b: int) -> Column:
-        i, j = min(a, b), max(a, b)
-        n = F.coalesce(F.col(f"_n_{i}_{j}"), F.lit(0)).cast("long")
-        # try_divide: zero variance on either side gives null, never an error.
-        corr = safe_ratio(F.col(f"_sxy_{i}_{j}"), F.sqrt(F.col(f"_sxx_{i}_{j}") * F.col(f"_syy_{i}_{j}")))
-        return F.struct(
-            F.lit(ids[a]).cast("long").alias("fund_a"),
-            F.lit(ids[b]).cast("long").alias("fund_b"),
-            n.alias("pairs"),
-            F.when(n >= 2, corr).alias("correlation"),
-        )
-
-    rows = moments.select(
-        F.explode(F.array(*[pair_row(a, b) for a in range(len(ids)) for b in range(len(ids))])).alias("_pair")
-    ).select("_pair.*")
+    each = returns.sparkSession.createDataFrame([(x,) for x in ids], "fund long")
+    # Both sides are the list of chosen funds, so every pair is asked for.
+    asked = each.select(F.col("fund").alias("fund_a"), F.explode(F.array(*[F.lit(x).cast("long") for x in ids]).cast("array<bigint>")).alias("fund_b"))
+    asked = asked.withColumns({"_low": F.least("fund_a", "fund_b"), "_high": F.greatest("fund_a", "fund_b")})
+    # safe_ratio: zero variance on either side gives null, never an error.
+    correlation = F.when(F.col("_n") >= 2, safe_ratio(F.col("_sxy"), F.sqrt(F.col("_sxx") * F.col("_syy"))))
+    out = asked.join(moments, ["_low", "_high"], "left")
     names = funds.select("amfi_code", "scheme_name")
-    out = rows.join(names.withColumnsRenamed({"amfi_code": "fund_a", "scheme_name": "scheme_name_a"}), "fund_a", "left")
+    out = out.join(names.withColumnsRenamed({"amfi_code": "fund_a", "scheme_name": "scheme_name_a"}), "fund_a", "left")
     out = out.join(names.withColumnsRenamed({"amfi_code": "fund_b", "scheme_name": "scheme_name_b"}), "fund_b", "left")
-    return out.select("fund_a", "fund_b", "scheme_name_a", "scheme_name_b", "pairs", "correlation")
+    return out.select(
+        "fund_a", "fund_b", "scheme_name_a", "scheme_name_b", F.coalesce("_n", F.lit(0).cast("long")).alias("pairs"), correlation.alias("correlation")
+    )
 
 
 def return_density(returns: DataFrame, ids: Sequence[int], grid: int = 200) -> DataFrame:

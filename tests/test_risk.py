@@ -136,3 +136,11 @@ def test_density_integrates_to_about_one(spark):
     out = risk.return_density(returns.daily_returns(_nav(spark, navs)), [1]).toPandas().sort_values("point_index")
     assert len(out) == 200
     assert abs(np.trapezoid(out.density, out.x) - 1.0) < 0.01
+
+
+def test_correlation_of_no_funds_or_funds_without_prices(spark):
+    series = spark.createDataFrame([(1, dt.date(2024, 1, 1), 0.1)], "amfi_code long, date date, daily_return double")
+    funds = spark.createDataFrame([(1, "one")], "amfi_code long, scheme_name string")
+    assert risk.return_correlation(series, funds, []).count() == 0
+    got = {(r.fund_a, r.fund_b): (r.scheme_name_a, r.pairs, r.correlation) for r in risk.return_correlation(series, funds, [1, 9]).collect()}
+    assert got == {(1, 1): ("one", 1, None), (1, 9): ("one", 0, None), (9, 1): (None, 0, None), (9, 9): (None, 0, None)}
