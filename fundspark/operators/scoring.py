@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundspark.functions.joins import attach_row
@@ -43,25 +43,31 @@ RISK_APPETITES = {
 }
 
 
-def percentile_scores(df: DataFrame, key: str, metrics: Sequence[tuple[str, bool]]) -> DataFrame:
-    """100 * average rank / non-null count for each metric, one row per ``key``.
+def percentile_scores(df: DataFrame, key: str, metrics: Sequence[tuple[str, bool]], groups: Sequence[str] = ()) -> DataFrame:
+    """100 * average rank / non-null count for each metric, one row per ``groups`` and ``key``.
 
     All metrics are ranked in one pass: they are unpivoted to
-    (key, metric, value), ranked within ``metric``, and pivoted back.
+    (key, metric, value), ranked within ``groups`` and ``metric``, and pivoted back.
     Descending metrics are negated so every rank is ascending.
     """
     stacked = None
     for name, ascending in metrics:
         v = F.col(name) if ascending else -F.col(name)
-        part = df.select(key, F.lit(name).alias("_metric"), v.cast("double").alias("_value"))
+        part = df.select(*groups, key, F.lit(name).alias("_metric"), v.cast("double").alias("_value"))
         stacked = part if stacked is None else stacked.unionByName(part)
-    ranked = average_rank(stacked, "_value", "_rank", groups=["_metric"], count_name="_count")
+    ranked = average_rank(stacked, "_value", "_rank", groups=[*groups, "_metric"], count_name="_count")
     ranked = ranked.withColumn("_score", 100.0 * F.col("_rank") / F.col("_count"))
-    return ranked.groupBy(key).agg(
+    return ranked.groupBy(*groups, key).agg(
         *[F.max(F.when(F.col("_metric") == name, F.col("_score"))).alias(f"{name}_score") for name, _ in metrics]
     )
 
 
+def weighted_score(weights: Sequence[tuple[str, float, bool]]) -> Column:
+    """Weighted sum of the percentile scores; null if any of them is null."""
+    first, *rest = [F.lit(w) * F.col(f"{m}_score") for m, w, _ in weights]
+    return sum(rest, first)
+
+
 def fund_scorecard(
     funds: DataFrame,
     metrics: DataFrame,
@@ -79,11 +85,7 @@ def fund_scorecard(
     # once, however many times the ranking steps read it.
     joined = reliable_checkpoint(base.join(metrics, "amfi_code", "inner"))
     scores = percentile_scores(joined, "amfi_code", [(m, asc) for m, _, asc in weights])
-    composite = None
-    for m, w, _ in weights:
-        term = F.lit(w) * F.col(f"{m}_score")
-        composite = term if composite is None else composite + term
-    scored = joined.join(scores, "amfi_code", "left").withColumn("composite_score", composite)
+    scored = joined.join(scores, "amfi_code", "left").withColumn("composite_score", weighted_score(weights))
     ranked = global_row_number(
         scored, [F.col("composite_score").desc_nulls_last(), F.col("amfi_code").asc()], "rank_overall"
     )

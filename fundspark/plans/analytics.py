@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from fundspark.operators import (
-    growth_sources, holdings_value, investors, known_prices, lapse, lots, mixes, overlap, portfolio, reach, returns, risk, risk_backtest, scoring,
-    track_record,
+    growth_sources, holdings_value, investors, known_prices, lapse, lots, mixes, overlap, portfolio, reach, returns, risk, risk_backtest, score_backtest,
+    scoring, track_record,
 )
 from fundspark.plans.outputs import output_root, publish, run_concurrently
 from fundspark.plans.tables import FundTables, fund_tables
@@ -218,6 +218,12 @@ def tail_risk_backtest(spark: SparkSession, source_dir: str, level: float = 0.95
     return risk_backtest.tail_risk_backtest(m.returns, m.t.funds, level)
 
 
+def scorecard_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the best to worst scored fifths of funds earned in the three months after each month end."""
+    m = FundMetrics(spark, source_dir)
+    return score_backtest.scorecard_backtest(m.t.nav, m.t.funds, m.index_returns)
+
+
 def nav_known_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every fund's daily NAV with the period during which it was the known value."""
     return known_prices.nav_known_history(FundTables(spark, source_dir).raw("nav_history"))

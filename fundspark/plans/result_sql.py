@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from fundspark.operators import (
     calendar, cleaning, dashboard, explore, growth_sources, holdings_value, investors, lots, overlap, portfolio, quality, reports, returns, risk,
-    risk_backtest, scoring, track_record,
+    risk_backtest, score_backtest, scoring, track_record,
 )
 from fundspark.sources import payloads
 from fundspark.sqltext import with_parts
@@ -100,6 +100,8 @@ def result_statements() -> dict[str, str]:
     out["scorecard_leaders"] = with_parts("SELECT * FROM fund_scorecard WHERE rank_overall <= 10", *scorecard_parts)
     out["fund_analytics_refresh"] = out["fund_scorecard"]
     out["scorecard_bands"] = with_parts(dashboard.SCORECARD_BANDS_SQL, *scorecard_parts)
+    out["scorecard_backtest"] = with_parts(
+        score_backtest.SCORECARD_BACKTEST_SQL, nav, funds, bench, returns.DAILY_RETURNS_SQL, returns.BENCHMARK_RETURNS_SQL, returns.DRAWDOWN_SERIES_SQL)
     var_parts = [nav, funds, returns.DAILY_RETURNS_SQL, risk.FUND_VAR_CVAR_SQL]
     out["tail_risk_bands"] = with_parts(dashboard.TAIL_RISK_BANDS_SQL, *var_parts)
     out["tail_risk_extremes"] = with_parts(risk.TAIL_RISK_EXTREMES_SQL, *var_parts)
