@@ -23,9 +23,11 @@ SCORES = "doc_id {id}, held_out boolean, score double, predicted int"
 
 @dataclass(frozen=True)
 class Ftrl:
-    """Settings of the fit. ``sample_rows`` bounds the labelled rows that it reads."""
+    """Settings of the fit. ``sample_rows`` and ``sample_features`` bound the labelled rows that it reads."""
 
     sample_rows: int = 16_384
+    #: Different features of all rows read, added up (128 MB). A row that no longer fits is passed over.
+    sample_features: int = 1 << 25
     passes: int = 12
     #: Features of fewer labelled rows are not learned.
     least_rows: int = 2
@@ -74,16 +76,29 @@ def _places(features: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.nda
     return found, place[found]
 
 
+def _distinct_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text (the last column) by its different features in ascending order."""
+    for batch in batches:
+        for first, end, data, offsets in text_blocks(batch.column(batch.num_columns - 1)):
+            features, owner = hashed_grams(data, offsets)
+            each = np.unique((owner.astype(np.uint64) << np.uint64(32)) | features)
+            cuts = np.searchsorted(each, np.arange(end - first + 1, dtype=np.uint64) << np.uint64(32))
+            own = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(each.astype(np.uint32).view(np.int32)))
+            rest = batch.slice(first, end - first).columns[:-1]
+            yield pa.RecordBatch.from_arrays([*rest, own], [*batch.schema.names[:-1], "features"])
+
+
 def _fit(batches: Iterator[pa.RecordBatch], rule: Ftrl) -> Iterator[pa.RecordBatch]:
     rows: list[tuple[np.ndarray, int]] = []
+    left = rule.sample_features
     for batch in batches:
-        labels = batch.column(1).to_pylist()
-        for first, end, data, offsets in text_blocks(batch.column(0)):
-            features, owner = hashed_grams(data, offsets)
-            order = np.argsort(owner, kind="stable")
-            cuts = np.searchsorted(owner[order], np.arange(1, end - first))
-            for k, own in enumerate(np.split(features[order], cuts)):
-                rows.append((np.unique(own), labels[first + k]))
+        lists = batch.column(0)
+        values = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint32)
+        cuts = np.cumsum(lists.value_lengths().to_numpy(zero_copy_only=False))[:-1]
+        for own, label in zip(np.split(values, cuts), batch.column(1).to_pylist()):
+            if len(own) <= left:
+                rows.append((own.copy(), label))
+                left -= len(own)
     if not rows:
         return
     every = np.concatenate([own for own, _ in rows])
@@ -116,18 +131,20 @@ def _fit(batches: Iterator[pa.RecordBatch], rule: Ftrl) -> Iterator[pa.RecordBat
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rule: Ftrl = Ftrl()) -> Weights:
     """Weights by feature number, learned from labelled documents outside the held-out fold.
 
-    The fit reads at most ``rule.sample_rows`` labelled rows, chosen and
-    ordered by a hash of the id, in one task. Null labels, labels without a
-    document and repeated labels are passed over.
+    The fit reads the first ``rule.sample_rows`` labelled rows by a hash of
+    the id, as far as ``rule.sample_features`` allows, in one task. Texts become lists of features before they meet there, so its memory
+    has a bound however long they are. Null labels, labels without a document
+    and repeated labels are passed over.
     """
     chosen = (
         labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~is_held_out("doc_id"))
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
         .withColumn("turn", F.xxhash64("doc_id")).orderBy("turn", "doc_id").limit(rule.sample_rows)
     )
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    sample = texts.join(F.broadcast(chosen), "doc_id").repartition(1).sortWithinPartitions("turn", "doc_id", "text")
-    learned = sample.select("text", "label").mapInArrow(lambda rows: _fit(rows, rule), "feature long, weight double").toPandas()
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
+    grams = texts.select("turn", "label", "text").mapInArrow(_distinct_grams, "turn long, label int, features array<int>")
+    sample = grams.repartition(1).sortWithinPartitions("turn", "features").select("features", "label")
+    learned = sample.mapInArrow(lambda rows: _fit(rows, rule), "feature long, weight double").toPandas()
     words = learned[learned["feature"] != INTERCEPT].sort_values("feature")
     intercept = learned.loc[learned["feature"] == INTERCEPT, "weight"]
     return Weights(

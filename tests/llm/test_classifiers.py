@@ -2,7 +2,7 @@ import random
 import zlib
 
 from fundspark.llm.quality import add_statistics, fit_quality, score_quality
-from fundspark.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from fundspark.llm.toxicity import Ftrl, drop_toxic, fit_toxicity, score_toxicity
 
 DOCS = "doc_id long, text string, score string"
 
@@ -40,6 +40,17 @@ def test_toxicity_on_held_out_rows(spark):
     assert kept.count() == sum(r.predicted == 0 for r in got)
 
 
+def test_toxicity_learns_from_the_texts_that_fit(spark):
+    docs, labels, truth = corpus(spark, lambda words: [*words[:5], "vilename", *words[5:]])
+    every = fit_toxicity(docs, labels)
+    # A made-up text of very many words, far beyond the bound, leaves what is learned from the others unchanged.
+    longest = spark.createDataFrame([(77_777, " ".join(f"w{n}" for n in range(200_000)), None)], DOCS)
+    bounded = fit_toxicity(docs.union(longest), labels, Ftrl(sample_features=300_000))
+    assert not held_out(77_777)
+    assert bounded.intercept == every.intercept and (bounded.values == every.values).all()
+    assert fit_toxicity(docs, labels, Ftrl(sample_features=0)).intercept == Ftrl().unlearned
+
+
 def test_quality_on_held_out_rows(spark):
     docs, labels, truth = corpus(spark, lambda words: [w + "$#" for w in words])
     statistics = add_statistics(docs)
