@@ -149,6 +149,48 @@ def test_bands_follow_the_rounded_figures(spark):
                                 "amfi_code long, scheme_name string, historical_var_95 double, historical_cvar_95 double")
     assert values(dashboard.tail_risk_bands(var), "amfi_code", "var_band", "cvar_band") == [
         (1, "elevated", "elevated"), (2, "severe", "severe"), (3, "moderate", "moderate"), (4, "moderate", "moderate")]
-    scores = spark.createDataFrame([(1, 74.995), (2, 74.99), (3, 55.0), (4, 35.0), (5, 34.99), (6, None)], "n int, score double")
-    assert values(scores.select("n", dashboard.score_band(scores.score))) == [
-        (1, "good"), (2, "good"), (3, "good"), (4, "average"), (5, "below"), (6, "below")]
+    text = "scheme_name", "fund_house", "category", "plan"
+    numbers = "cagr_1yr", "cagr_3yr", "sharpe_ratio", "sortino_ratio", "alpha", "max_drawdown", "expense_ratio_pct", "composite_score"
+    scores = [74.995, 74.994, 54.995, 35.0, 34.994, None]
+    card = spark.createDataFrame(
+        [(k, k, *text, 0.1, None, 1.005, 2.0, -0.12345, -0.5, 0.125, score) for k, score in enumerate(scores, 1)],
+        ", ".join(["rank_overall long, amfi_code long", *[f"{c} string" for c in text], *[f"{c} double" for c in numbers]]))
+    banded = dashboard.scorecard_bands(card)
+    assert values(banded, "amfi_code", "composite_score", "band") == [
+        (1, 75.0, "excellent"), (2, 74.99, "good"), (3, 55.0, "good"), (4, 35.0, "average"), (5, 34.99, "below"), (6, None, "below")]
+    assert values(banded.where("amfi_code = 1"), "cagr_1yr_pct", "cagr_3yr_pct", "sharpe_ratio", "alpha_pct", "max_drawdown_pct", "expense_ratio_pct") == [
+        (10.0, None, 1.01, -12.35, -50.0, 0.125)]
+
+
+def test_fund_performance_and_what_is_built_on_it(spark):
+    master = spark.createDataFrame(
+        [(1, "One", "H1", "Equity", "Large", "Direct", "Low", 0.5), (2, "Two", None, "Debt", "Gilt", "Direct", None, 1.0), (3, "Three", "H3", "Debt", "Gilt", "Regular", None, 1.0)],
+        "amfi_code long, scheme_name string, fund_house string, category string, sub_category string, plan string, risk_category string, expense_ratio_pct double")
+    measures = ["return_1yr_pct", "return_5yr_pct", "benchmark_3yr_pct", "alpha", "beta", "sortino_ratio", "max_drawdown_pct"]
+    rows = [(1, 1.5, 12.345, 3.0, 300_000.0, "High"), (1, 1.5, 12.345, 3.0, 300_000.0, "High"),  # repeated
+            (2, None, 4.0, 2.0, None, ""), (2, 2.0, 0.0, 2.0, 5.0, None), (99, 9.0, 5.0, 1.0, 900_000.0, "Low")]
+    reported = spark.createDataFrame(
+        [(k, "n" * 40, "sub", r3, sd, sharpe, aum, 3, grade, *[1.0] * len(measures)) for k, sharpe, r3, sd, aum, grade in rows],
+        "amfi_code long, scheme_name string, category string, return_3yr_pct double, std_dev_ann_pct double, sharpe_ratio double, aum_crore double, "
+        "morningstar_rating int, risk_grade string, " + ", ".join(f"{m} double" for m in measures))
+    table = dashboard.fund_performance_table(master, reported)
+    assert [(r.amfi_code, r.scheme_name, r.category, r.sharpe_ratio) for r in table.collect()] == [
+        (2, "Two", "Debt", 2.0), (1, "One", "Equity", 1.5), (1, "One", "Equity", 1.5), (2, "Two", "Debt", None)]
+    assert [tuple(r) for r in dashboard.fund_facets(table).select("facet", "value").collect()] == [
+        ("category", "Debt"), ("category", "Equity"), ("fund_house", "H1"), ("plan", "Direct"), ("risk_grade", "High")]
+    assert values(dashboard.risk_grade_distribution(table), "grade", "fund_count") == [("High", 2), ("Unknown", 2)]
+    # No return, no point; a fund without known size gets the smallest bubble.
+    assert values(dashboard.risk_scatter(reported), "amfi_code", "name", "return_3yr", "std_dev", "aum", "bubble_size") == same(
+        *[(1, "n" * 30, 12.35, 3.0, 300_000.0, 10.0)] * 2, (2, "n" * 30, 4.0, 2.0, 0.0, 5.0), (99, "n" * 30, 5.0, 1.0, 900_000.0, 22.0))
+    assert values(explore.risk_return_profile(reported, master)) == same(
+        *[(1, "One", "Equity", 12.345, 3.0, 300_000.0)] * 2, (2, "Two", "Debt", 4.0, 2.0, None), (2, "Two", "Debt", 0.0, 2.0, 5.0))
+
+
+def test_plain_totals(spark, transactions):
+    assert values(dashboard.city_tier_summary(transactions), "city_tier", "transaction_count", "total_amount") == same(
+        ("T30", 3, 400.0), ("B30", 3, 1350.0), (None, 1, 250.0))
+    assert values(dashboard.payment_mode_summary(transactions), "payment_mode", "transaction_count", "total_amount") == same(
+        ("UPI", 4, 500.0), ("Cheque", 2, 1300.0), (None, 1, 200.0))
+    flows = spark.createDataFrame([("Gold", 1.0), ("Gold", 2.0), ("Debt", 3.0), ("Debt", None), ("Gilt", None)], "category string, net_inflow_crore double")
+    assert values(dashboard.category_inflow_totals(flows), "category", "net_inflow_crore") == same(("Gold", 3.0), ("Debt", 3.0), ("Gilt", None))
+    assert values(dashboard.category_inflow_totals(flows, 1), "category", "net_inflow_crore") == [("Debt", 3.0)]
