@@ -232,9 +232,14 @@ def nav_known_history(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- investors and portfolios -------------------------------------------------------
 
 
-def investor_cohort_tags(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every cleaned transaction tagged with its investor's first-transaction year."""
-    return investors.investor_cohort_tags(FundTables(spark, source_dir).transactions_with_ids)
+def investor_cohort_tags(spark: SparkSession, source_dir: str, cleaned: DataFrame | None = None) -> DataFrame:
+    """Every cleaned transaction tagged with its investor's first-transaction year.
+
+    ``cleaned`` is the stored table of an earlier cleaning or warehouse load;
+    with it, the feed is neither cleaned nor numbered again.
+    """
+    tx = FundTables(spark, source_dir).transactions_with_ids if cleaned is None else cleaned
+    return investors.investor_cohort_tags(tx)
 
 
 def cohort_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import statistics
 import pytest
 
 from fundspark.operators import investors, returns, risk, scoring
+from fundspark.plans import analytics, ingest
 
 METRICS = """amfi_code long, cagr_1yr double, cagr_3yr double, cagr_5yr_max double, sharpe_ratio double, sortino_ratio double, alpha double, beta double,
 max_drawdown double, worst_drawdown_peak date, worst_drawdown_trough date, worst_drawdown_recovery date"""
@@ -74,3 +75,11 @@ def test_cohort_is_the_year_of_the_first_dated_transaction(spark):
     tx = spark.createDataFrame(rows, "transaction_id long, investor_id string, transaction_date date, amfi_code long, transaction_type string, amount_inr double")
     got = {r.transaction_id: r.cohort_year for r in investors.investor_cohort_tags(tx).collect()}
     assert got == {1: 2022, 2: 2022, 3: 2022, 4: None, 5: 2024, 6: 2024}
+
+
+def test_cohorts_of_stored_transactions(spark, small_dir, out_dir):
+    stored = ingest.clean_investor_transactions(spark, small_dir, out_dir)
+    tags = analytics.investor_cohort_tags(spark, small_dir, stored)
+    assert tags.inputFiles() and all(out_dir in name for name in tags.inputFiles())  # the raw feed is not read
+    assert tags.exceptAll(analytics.investor_cohort_tags(spark, small_dir)).count() == 0
+    assert tags.count() == stored.count()
