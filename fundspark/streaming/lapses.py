@@ -1,14 +1,19 @@
 """Alerts on regular investors who stop paying, raised while their instalments arrive.
 
 The stream's state holds every investor's SIP days. The watermark is the latest
-SIP day seen so far, and a timer on it wakes an investor whose next instalment
+SIP day seen so far, and a timer on it finds investors whose next instalment
 is overdue, even if nothing more arrives from them. Instalments that arrive
 late change the days in the middle, so an investor's alerts are always derived
 from all of them, and written again as one list when they differ.
+
+Calling Python costs far more than looking at one investor's few days. So
+investors share a fixed number of groups, and a call handles a whole group.
 """
 
 from __future__ import annotations
 
+import pickle
+from collections import Counter
 from collections.abc import Callable, Iterator
 from itertools import accumulate
 
@@ -26,7 +31,10 @@ DAY_MS = 86_400_000
 # by the same hundred years, so the watermark is still the latest SIP day itself.
 LATEST_ARRIVAL_DAYS = 36_500
 ALERTS = "alerts array<struct<last_sip: int, num_sips: long, resumed_on: int>>"
-STATE = "days array<int>, instalments array<long>, written array<long>"
+# Groups of investors. Stored state is found by group, so this number stays as it is.
+GROUPS = 4096
+# A group's investors, pickled: {investor: (instalments by day, alerts last written, day that may bring the next one)}.
+STATE = "investors binary"
 NOT_RESUMED = -1
 
 
@@ -44,25 +52,35 @@ def lapses(days: list[int], instalments: list[int], today: int, min_sips: int, m
     return (closed + found[-1:], None) if due <= today else (closed, due)
 
 
-def watch_investor(min_sips: int, max_gap: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
-    """State function: take in an investor's new SIP days, or a timer, and return the alerts if they changed."""
+def watch_investors(min_sips: int, max_gap: int) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """State function: take in a group's new SIP days, or a timer, and return the alerts of investors for whom they changed."""
 
     def watch(key: tuple, arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        days, instalments, written = state.get if state.exists else ([], [], [])
-        counts = dict(zip(days, instalments))
+        investors = pickle.loads(state.get[0]) if state.exists else {}
+        today = state.getCurrentWatermarkMs() // DAY_MS
+        paid: Counter[tuple[str, int]] = Counter()
         for rows in arrived:
-            for day, n in rows["day"].value_counts().items():
-                counts[day] = counts.get(day, 0) + n
-        days = sorted(counts)
-        alerts, due = lapses(days, [counts[day] for day in days], state.getCurrentWatermarkMs() // DAY_MS, min_sips, max_gap)
-        flat = [int(value) for alert in alerts for value in alert]
-        state.update(([int(day) for day in days], [int(counts[day]) for day in days], flat))
-        if due is not None:
+            paid.update(zip(rows["investor_id"].tolist(), rows["day"].tolist()))
+        awake = {investor for investor, (_, _, due) in investors.items() if due is not None and due <= today}
+        for (investor, day), n in paid.items():
+            counts = investors.setdefault(investor, ({}, [], None))[0]
+            counts[day] = counts.get(day, 0) + n
+            awake.add(investor)
+        changed = {}
+        for investor in awake:
+            counts, written, _ = investors[investor]
+            days = sorted(counts)
+            alerts, due = lapses(days, [counts[day] for day in days], today, min_sips, max_gap)
+            investors[investor] = (counts, alerts, due)
+            if alerts != written:
+                changed[investor] = [{"last_sip": day, "num_sips": n, "resumed_on": None if after == NOT_RESUMED else after} for day, n, after in alerts]
+        state.update((pickle.dumps(investors, protocol=5),))
+        dues = [due for _, _, due in investors.values() if due is not None]
+        if dues:
             # A timer fires once the watermark is past it, so it is set just before the day.
-            state.setTimeoutTimestamp(int(due) * DAY_MS - 1)
-        if flat != list(written):
-            named = [{"last_sip": day, "num_sips": n, "resumed_on": None if after == NOT_RESUMED else after} for day, n, after in alerts]
-            yield pd.DataFrame({"investor_id": [key[0]], "alerts": [named]})
+            state.setTimeoutTimestamp(min(dues) * DAY_MS - 1)
+        if changed:
+            yield pd.DataFrame({"investor_id": list(changed), "alerts": list(changed.values())})
 
     return watch
 
@@ -96,15 +114,16 @@ def stream_sip_lapse_alerts(
     disproves are withdrawn, others get their right count and day of return.
     """
     root = output_root(spark, source_dir, out_dir)
-    path = f"{root}/stream/sip_lapse_alerts"
+    path = f"{root}/stream/sip_lapse_alert_lists"
     sips = standardise_transactions(landed_stream(spark, source_dir, "investor_transactions", files_per_batch)).where(
         "transaction_type = 'SIP' AND transaction_date IS NOT NULL AND investor_id IS NOT NULL")
     day = F.unix_date("transaction_date")
     seen = F.timestamp_seconds((day + LATEST_ARRIVAL_DAYS).cast("long") * 86_400)
-    dated = sips.select("investor_id", day.alias("day"), seen.alias("seen")).withWatermark("seen", f"{LATEST_ARRIVAL_DAYS} days")
-    alerts = dated.groupBy("investor_id").applyInPandasWithState(
-        watch_investor(min_sips, max_gap), f"investor_id string, {ALERTS}", STATE, "update", GroupStateTimeout.EventTimeTimeout)
-    run_to_end(alerts, write_alerts(path), f"{root}/stream/_checkpoints/sip_lapse_alerts", "update")
+    group = F.pmod(F.xxhash64("investor_id"), F.lit(GROUPS)).alias("investors")
+    dated = sips.select(group, "investor_id", day.alias("day"), seen.alias("seen")).withWatermark("seen", f"{LATEST_ARRIVAL_DAYS} days")
+    alerts = dated.groupBy("investors").applyInPandasWithState(
+        watch_investors(min_sips, max_gap), f"investor_id string, {ALERTS}", STATE, "update", GroupStateTimeout.EventTimeTimeout)
+    run_to_end(alerts, write_alerts(path), f"{root}/stream/_checkpoints/sip_lapse_alert_lists", "update")
     return current_alerts(spark, path, max_gap)
 
 

@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from fundspark.streaming.lapses import lapses, stream_sip_lapse_alerts
+from fundspark.streaming.lapses import GROUPS, lapses, stream_sip_lapse_alerts
 
 SCHEMA = """investor_id string, transaction_date string, amfi_code long, transaction_type string, amount_inr double, state string, city string,
 city_tier string, age_group string, gender string, annual_income_lakh double, payment_mode string, kyc_status string, received_at timestamp"""
@@ -73,3 +73,13 @@ def test_gaps_of_one_investor():
     assert lapses([0, 10], [5, 1], 46, 6, 35) == ([(10, 6, -1)], None)
     assert lapses([0, 36, 71], [6, 1, 1], 71, 6, 35) == ([(0, 6, 36)], 107)
     assert lapses([0], [5], 1000, 6, 35) == ([], None)
+
+
+def test_many_investors_share_one_call(spark, out_dir):
+    """Calls of the state function are bounded, however many investors pay."""
+    source, out = f"{out_dir}/source", f"{out_dir}/out"
+    rows = [row(f"INV{k}", day) for k in range(2 * GROUPS) for day in (0, 0, 0, 30, 30, 30, 66 + k % 2)]
+    land(spark, source, rows)
+    assert found(stream_sip_lapse_alerts(spark, source, out)) == {(f"INV{k}", 30, 6, 36, 66 + k % 2) for k in range(2 * GROUPS)}
+    state = spark.read.format("statestore").load(f"{out}/stream/_checkpoints/sip_lapse_alert_lists")
+    assert 0 < state.count() <= GROUPS
