@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from fundspark.functions.columns import safe_ratio
 from fundspark.functions.joins import attach_row
-from fundspark.operators.returns import daily_returns
+from fundspark.operators.returns import daily_return_column, daily_returns
 from fundspark.operators.scoring import RISK_APPETITES
 from fundspark.operators.track_record import daily_levels
 from fundspark.session import reliable_checkpoint
@@ -31,12 +31,27 @@ NEWCOMERS = 50
 TOLERANCE = 1e-4
 
 
-def nearest_mix(products: np.ndarray) -> np.ndarray:
+def _nearest_balance(products: np.ndarray) -> np.ndarray:
+    """Weights, of any sign, of the point nearest to zero whose weights add up to 1."""
+    # Adding 1 to every product leaves the answer as it is, and the system regular unless one point is a balance of the others.
+    try:
+        wanted = np.linalg.solve(products + 1, np.ones(len(products)))
+        if np.abs(wanted).max() < 1e6 * abs(wanted.sum()) and np.abs(products @ wanted + wanted.sum() - 1).max() < 1e-9:
+            return wanted / wanted.sum()
+    except np.linalg.LinAlgError:
+        pass
+    bordered = np.ones((len(products) + 1, len(products) + 1))
+    bordered[0, 0], bordered[1:, 1:] = 0, products
+    return np.linalg.lstsq(bordered, np.eye(len(products) + 1)[0], rcond=1e-14)[0][1:]
+
+
+def nearest_mix(products: np.ndarray, start: np.ndarray | None = None) -> np.ndarray:
     """Weights of the mix nearest to zero, from the dot products of the points (Wolfe's method).
 
-    The mix starts at the nearest point. The point that lowers it most joins,
-    then points leave until the nearest mix of those left has no negative
-    weight. Each round ends nearer to zero, so no set of points comes twice.
+    The mix starts at the nearest point, or at ``start``, the answer for some of
+    the points. The point that lowers it most joins, then points leave until
+    the nearest mix of those left has no negative weight. Each round ends nearer
+    to zero, so no set of points comes twice.
     """
     scale = products.diagonal().max()
     weights = np.zeros(len(products))
@@ -44,7 +59,10 @@ def nearest_mix(products: np.ndarray) -> np.ndarray:
         weights[0] = 1
         return weights
     products = products / scale
-    weights[products.diagonal().argmin()] = 1
+    if start is None:
+        weights[products.diagonal().argmin()] = 1
+    else:
+        weights[:] = start
     for _ in range(100 * len(products)):
         slopes = products @ weights
         size, best = weights @ slopes, int(slopes.argmin())
@@ -52,9 +70,7 @@ def nearest_mix(products: np.ndarray) -> np.ndarray:
             break
         held = np.append(np.flatnonzero(weights), best)
         while True:
-            bordered = np.ones((len(held) + 1, len(held) + 1))
-            bordered[0, 0], bordered[1:, 1:] = 0, products[np.ix_(held, held)]
-            wanted = np.linalg.lstsq(bordered, np.eye(len(held) + 1)[0], rcond=1e-14)[0][1:]
+            wanted = _nearest_balance(products[np.ix_(held, held)])
             if wanted.min() > 1e-12:
                 weights[:] = 0
                 weights[held] = wanted / wanted.sum()
@@ -116,7 +132,7 @@ def complete_series(nav: DataFrame, funds: DataFrame, years: int) -> DataFrame:
     end = nav.agg(F.max("date").alias("_end"))
     recent = attach_row(nav, end).withColumn("_start", F.add_months("_end", -12 * years)).where("date >= _start")
     day = F.struct("date", "daily_return")
-    series = daily_returns(recent).join(recent.select("amfi_code", "date", "_start", "_end"), ["amfi_code", "date"]).groupBy("amfi_code").agg(
+    series = recent.withColumn("daily_return", daily_return_column()).groupBy("amfi_code").agg(
         F.sort_array(F.collect_list(F.when(F.col("daily_return").isNotNull(), day))).alias("_days"), F.max(F.datediff("_end", "_start")).alias("_length"))
     appetites = F.create_map(*chain.from_iterable((F.lit(c), F.lit(a)) for a, categories in RISK_APPETITES.items() for c in categories))
     named = funds.select("amfi_code", "scheme_name", F.try_element_at(appetites, F.col("risk_category")).alias("appetite"))
@@ -162,10 +178,12 @@ def lowest_risk_portfolio(nav: DataFrame, funds: DataFrame, years: int = 3) -> D
         for appetite, rows in newcomers.groupby("appetite"):
             codes, points = rows["amfi_code"].to_numpy(), np.stack(rows["changes"].to_list())
             points = points - points.mean(axis=1, keepdims=True)
+            start = None
             if appetite in held:
                 own, weights, kept = held[appetite]
+                start = np.append(weights[weights > 0], np.zeros(len(codes)))
                 codes, points = np.append(own[weights > 0], codes), np.vstack([kept[weights > 0], points])
-            weights = nearest_mix(points @ points.T)
+            weights = nearest_mix(points @ points.T, start)
             mix = weights @ points
             if appetite not in mixes or mix @ mix < mixes[appetite] @ mixes[appetite]:
                 held[appetite], mixes[appetite], improved = (codes, weights, points), mix, True

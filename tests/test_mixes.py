@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from fundspark.operators import mixes
 from fundspark.operators.mixes import fund_index_mix, lowest_risk_portfolio, nearest_mix
 
 START = dt.date(2023, 1, 1)
@@ -77,3 +78,16 @@ def test_steadiest_portfolio_equals_trying_every_set(spark):
         spread = np.std([r.weight for r in rows] @ returns, ddof=1) * np.sqrt(252)
         assert sum(r.weight for r in rows) == pytest.approx(1, abs=1e-9)
         assert rows[0].portfolio_volatility == pytest.approx(spread, rel=1e-9) and spread <= best * 1.001
+
+
+def test_a_search_goes_on_from_the_mix_so_far(monkeypatch):
+    """With every look at the funds the search takes in newcomers only, not all that it held before."""
+    rng = np.random.default_rng(5)
+    points = rng.normal(size=(260, 300)) + 0.5 * rng.normal(size=300)
+    products = points @ points.T
+    before = nearest_mix(products[:240, :240])
+    solved = []
+    monkeypatch.setattr(mixes, "_nearest_balance", lambda own, solve=mixes._nearest_balance: solved.append(len(own)) or solve(own))
+    weights = nearest_mix(products, np.append(before, np.zeros(20)))
+    assert 0 < len(solved) <= 60
+    assert weights @ products @ weights == pytest.approx((whole := nearest_mix(products)) @ products @ whole, rel=1e-8)
