@@ -4,6 +4,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from fundspark.functions import ordering
 from fundspark.functions.ordering import average_rank, exact_quantiles, global_row_number, sequential_ids
 
 
@@ -17,6 +18,15 @@ def test_global_row_number_is_dense_and_ordered(spark):
     assert list(ordered.k) == sorted(ordered.k)
 
 
+def test_larger_tables_are_numbered_in_more_slices(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 100)
+    df = spark.range(0, 2000, numPartitions=3).select((F.col("id") * 7 % 2000).alias("k"), F.col("id").alias("v"))
+    out = global_row_number(df, ["k"], "n", slices=ordering.slice_count(df), drop=["k"])
+    assert out.columns == ["v", "n"]
+    assert len(out.inputFiles()) > 15
+    assert out.where("n <> v * 7 % 2000 + 1").isEmpty() and out.count() == 2000
+
+
 def test_sequential_ids_are_dense(spark):
     df = spark.range(0, 1234, numPartitions=7)
     out = sequential_ids(df, "rid").toPandas()
