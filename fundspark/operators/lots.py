@@ -11,20 +11,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundspark.functions.ordering import slice_count
+
 # Units are counted in ten-thousandths, so running totals are exact.
 UNIT_PARTS = 10_000
 PAIR = ("investor_id", "amfi_code")
 
 
-def daily_orders(tx: DataFrame, nav: DataFrame) -> DataFrame:
+def daily_orders(tx: DataFrame, nav: DataFrame, slices: int | None = None) -> DataFrame:
     """Units bought and sold per investor, fund and day with a price, in ten-thousandths.
 
     Transactions meet prices on (fund, day), so a fund with a large share of
-    all rows is spread over its days.
+    all rows is spread over its days. ``slices`` is the number of tasks that share them.
     """
     sold = F.col("transaction_type") == "Redemption"
     orders = tx.where(F.col("transaction_type").isin("SIP", "Lumpsum", "Redemption")).select(
         *PAIR, F.col("transaction_date").alias("date"), F.when(~sold, F.col("amount_inr")).alias("_in"), F.when(sold, F.col("amount_inr")).alias("_out"))
+    if slices:
+        orders = orders.repartition(slices, "amfi_code", "date")
 
     def units(amount: str):
         return F.coalesce(F.round(F.sum(amount) / F.first("nav"), 4) * UNIT_PARTS, F.lit(0.0))
@@ -39,11 +43,16 @@ def realised_gains(tx: DataFrame, nav: DataFrame) -> DataFrame:
     A day's purchases in a fund are one lot and its redemptions one sale. Lots
     serve sales of their own day and later ones. Units that no earlier lot
     covers form a row without a purchase, cost or gain, and later lots never
-    cover them.
+    cover them. The more transactions there are, the more tasks share the
+    investors, so what one task sorts stays the same.
     """
+    slices = slice_count(tx)
+    orders = daily_orders(tx, nav, slices)
+    if slices:
+        orders = orders.repartition(slices, *PAIR)
     so_far = Window.partitionBy(*PAIR).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     by_day = Window.partitionBy(*PAIR).orderBy("date")
-    totals = daily_orders(tx, nav).withColumns({"_lots": F.sum("bought").over(so_far), "_sales": F.sum("sold").over(so_far)})
+    totals = orders.withColumns({"_lots": F.sum("bought").over(so_far), "_sales": F.sum("sold").over(so_far)})
     # Sales beyond all lots so far stay uncovered for good.
     missing = totals.withColumn("_missing", F.max(F.greatest(F.col("_sales") - F.col("_lots"), F.lit(0))).over(so_far))
     days = missing.withColumns({

@@ -4,7 +4,9 @@ from collections import defaultdict
 
 import pytest
 from compare import diff
+from pyspark.sql import functions as F
 
+from fundspark.functions import ordering
 from fundspark.operators.lots import realised_gains
 from fundspark.plans import analytics
 from fundspark.plans.result_sql import result_statements
@@ -66,3 +68,13 @@ def test_later_purchases_never_cover_earlier_sales(spark):
 @pytest.mark.parametrize("name", ["realised_gains"])
 def test_query_equals_its_statement(spark, duck, small_dir, name):
     assert diff(getattr(analytics, name)(spark, small_dir).toPandas(), duck.execute(result_statements()[name]).df()) is None
+
+
+def test_more_transactions_are_matched_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SLICE_ROWS", 40)
+    rows = [(f"INV{k}", 1, DAY + dt.timedelta(days=d), kind, 100.0) for k in range(400) for d, kind in ((0, "SIP"), (1, "Redemption"))]
+    nav = spark.createDataFrame([(1, DAY + dt.timedelta(days=d), 10.0 + d) for d in range(2)], "amfi_code long, date date, nav double")
+    gains = realised_gains(spark.createDataFrame(rows, TX), nav)
+    tasks = gains.select(F.spark_partition_id().alias("task"), "investor_id", "gain_inr").collect()
+    assert len(tasks) == 400 and len({r.task for r in tasks}) > 15
+    assert {round(r.gain_inr, 3) for r in tasks} == {9.091}
