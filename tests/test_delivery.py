@@ -3,10 +3,11 @@ import os
 import pytest
 from compare import diff
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fundspark.plans import analytics, delivery, ingest, reporting
 from fundspark.plans.tables import FundTables
-from fundspark.sources.feeds import RAW_FEEDS, write_csv
+from fundspark.sources.feeds import RAW_FEEDS, read_csv_feed, write_csv
 
 
 @pytest.fixture()
@@ -78,3 +79,21 @@ def test_exploratory_datasets_are_written_together(spark, small_dir, out_dir):
     assert sorted(r.chart for r in rows.values()) == list(range(1, 17))
     for name, job in (("sip_by_state", reporting.sip_by_state), ("sector_allocation", analytics.sector_allocation)):
         assert rows[name].dataset_rows == job(spark, small_dir).count()
+
+
+def test_tasks_share_a_csv_file_unless_fields_hold_line_breaks(spark, out_dir):
+    schema = StructType.fromDDL("id long, note string")
+    notes = ["plain", 'says ""hi"", twice', "a, b", ""]
+    for name, extra, shared in (("lines", "", True), ("breaks", '7,"two\nlines"\n', False), ("stray", '7,5" pipe\n8,"x"\n', False)):
+        path = f"{out_dir}/{name}.csv"
+        with open(path, "w") as file:
+            file.write("id,note\n" + "".join(f'{k},"{notes[k % 4]}"\n' for k in range(4000)) + extra)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+        try:
+            rows = read_csv_feed(spark, path, schema)
+            assert (rows.rdd.getNumPartitions() > 1) == shared
+            found = [tuple(r) for r in rows.collect()]
+        finally:
+            spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        added = {"lines": [], "breaks": [(7, "two\nlines")], "stray": [(7, '5" pipe'), (8, "x")]}[name]
+        assert found == [(k, notes[k % 4].replace('""', '"') or None) for k in range(4000)] + added
