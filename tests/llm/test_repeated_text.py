@@ -1,9 +1,13 @@
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from fundspark.llm.repeated_text import cut_repeats, without_repeats
+from fundspark.llm.repeated_text import _runs, cut_repeats, without_repeats
+from fundspark.llm.textbytes import text_blocks
 
 SCHEMA = "doc_id long, text string, n_chars long, spans string"
 
@@ -52,3 +56,15 @@ def test_passages_of_many_short_words_are_cut(spark):
     kept = without_repeats(spark.createDataFrame([*rows, (5, passage[9:], 0, None), (6, None, 0, None)], SCHEMA), length=250, words=51)
     got = {r.doc_id: r.text for r in kept.collect()}
     assert got == {1: "one  two", 2: "\nthree", 3: rows[2][1], 4: rows[3][1], 5: passage[9:], 6: None}
+
+
+def test_memory_does_not_grow_with_the_texts_of_a_batch():
+    rng = np.random.default_rng(5)
+    # Made-up texts of random letters, 4 MB together.
+    texts = pa.array([bytes(rng.integers(97, 123, 4000, np.uint8)).decode() for _ in range(1000)])
+    tracemalloc.start()
+    for _, _, data, offsets in text_blocks(texts):
+        _runs(data, offsets, 400)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40e6
