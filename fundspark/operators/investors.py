@@ -33,43 +33,34 @@ def investor_cohort_tags(tx: DataFrame) -> DataFrame:
 
 
 def cohort_summary(tx: DataFrame, funds: DataFrame) -> DataFrame:
-    """Per cohort: investors, mean SIP, gross and net invested (crore) and top fund."""
+    """Per cohort: investors, mean SIP, gross and net invested (crore) and top fund.
+
+    Sums per investor and fund are sent to their investor's cohort once; every figure comes from them.
+    """
     t, amt = F.col("transaction_type"), F.col("amount_inr")
-    per_pair = tx.groupBy("investor_id", "amfi_code").agg(
+    per_pair = tx.where(F.col("investor_id").isNotNull()).groupBy("investor_id", "amfi_code").agg(
         F.min("transaction_date").alias("_d"),
         F.sum(F.when(t == "SIP", amt)).alias("_sip"),
         F.count(F.when(t == "SIP", amt)).alias("_sip_n"),
         F.sum(F.when(t.isin("SIP", "Lumpsum"), amt)).alias("_bought"),
-        F.count(F.when(t.isin("SIP", "Lumpsum"), amt)).alias("_bought_n"),
         F.sum(F.when(t == "Redemption", amt)).alias("_redeemed"),
     )
-    cohorts = per_pair.groupBy("investor_id").agg(F.year(F.min("_d")).alias("cohort_year")).where(
-        F.col("cohort_year").isNotNull()
-    )
-    tagged = per_pair.join(cohorts, "investor_id", "inner")
-    per_fund = tagged.groupBy("cohort_year", "amfi_code").agg(
-        F.sum("_sip").alias("_sip"), F.sum("_sip_n").alias("_sip_n"), F.sum("_bought").alias("_bought"),
-        F.sum("_bought_n").alias("_bought_n"), F.sum("_redeemed").alias("_redeemed"),
-    )
-    totals = per_fund.groupBy("cohort_year").agg(
-        F.sum("_sip").alias("_sip"), F.sum("_sip_n").alias("_sip_n"), F.sum("_bought").alias("_bought"),
-        F.sum("_redeemed").alias("_redeemed"),
-    )
-    investors = cohorts.groupBy("cohort_year").agg(F.count(F.lit(1)).alias("active_investors"))
-    best = Window.partitionBy("cohort_year").orderBy(F.col("_bought").desc(), F.col("amfi_code").asc())
-    top = per_fund.where(F.col("_bought_n") > 0).withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1)
-    top = top.join(funds.select("amfi_code", "scheme_name"), "amfi_code", "left").select(
-        "cohort_year", F.col("scheme_name").alias("_top_name"), F.lit(True).alias("_bought_any")
-    )
+    own = Window.partitionBy("investor_id")
+    tagged = per_pair.select(
+        "*", F.year(F.min("_d").over(own)).alias("cohort_year"), (F.row_number().over(own.orderBy("amfi_code")) == 1).cast("long").alias("_investors"),
+    ).where(F.col("cohort_year").isNotNull())
+    sums = [F.sum(c).alias(c) for c in ("_investors", "_sip", "_sip_n", "_bought", "_redeemed")]
+    per_fund = tagged.groupBy("cohort_year", "amfi_code").agg(*sums)
+    most_bought = F.min(F.when(F.col("_bought").isNotNull(), F.struct(-F.col("_bought"), "amfi_code")))
+    cohorts = per_fund.groupBy("cohort_year").agg(*sums, most_bought.alias("_top")).withColumn("amfi_code", F.col("_top.amfi_code"))
     gross = F.coalesce(F.col("_bought"), F.lit(0.0)) / CRORE
-    out = investors.join(totals, "cohort_year", "left").join(top, "cohort_year", "left")
-    return out.select(
+    return cohorts.join(funds.select("amfi_code", "scheme_name"), "amfi_code", "left").select(
         F.col("cohort_year").cast("int"),
-        F.col("active_investors").cast("long"),
+        F.col("_investors").cast("long").alias("active_investors"),
         F.coalesce(F.try_divide(F.col("_sip"), F.col("_sip_n")), F.lit(0.0)).alias("avg_sip_amount_inr"),
         gross.alias("gross_invested_cr"),
         (gross - F.coalesce(F.col("_redeemed"), F.lit(0.0)) / CRORE).alias("net_invested_cr"),
-        F.when(F.col("_bought_any"), F.col("_top_name")).otherwise(F.lit("N/A")).alias("top_fund"),
+        F.when(F.col("_top").isNotNull(), F.col("scheme_name")).otherwise(F.lit("N/A")).alias("top_fund"),
     )
 
 

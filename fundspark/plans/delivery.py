@@ -11,8 +11,8 @@ from pyspark.sql.types import DoubleType
 from fundspark.operators import quality
 from fundspark.plans import analytics, ingest, reporting
 from fundspark.plans.outputs import new_version, output_root, publish_counted, run_concurrently
-from fundspark.plans.tables import LOADED_AS, FundTables
-from fundspark.session import list_folder, reliable_checkpoint
+from fundspark.plans.tables import LOADED_AS, FundTables, fund_tables
+from fundspark.session import list_folder
 from fundspark.sources.feeds import RAW_FEEDS, read_csv_feed, read_table, write_csv
 
 PROFILE = "_profile"
@@ -63,9 +63,7 @@ def landed_feeds(spark: SparkSession, csv_dir: str, out_dir: str | None = None)
 def publish_csv_reports(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the alpha and beta, scorecard and tail-risk reports as headed CSV; return their figures as read back."""
     root = f"{output_root(spark, source_dir, out_dir)}/csv"
-    tables = FundTables(spark, source_dir)
-    tables.nav = reliable_checkpoint(tables.nav)  # cleaned once for all three reports
-    metrics = analytics.FundMetrics(spark, tables)
+    metrics = analytics.FundMetrics(spark, FundTables(spark, source_dir).storing(nav=()))  # cleaned once for all three reports
     reports = {
         "alpha_beta": metrics.alpha_beta().select("amfi_code", "scheme_name", "alpha", "beta"),
         "fund_scorecard": metrics.scorecard().orderBy("rank_overall", "amfi_code"),
@@ -111,7 +109,7 @@ class LoadedTables(FundTables):
         return self.spark.table(LOADED_AS[name])
 
 
-def verify_warehouse(spark: SparkSession, source_dir: str, out_dir: str | None = None, loaded_since: float = 0) -> DataFrame:
+def verify_warehouse(spark: SparkSession, source_dir: str | FundTables, out_dir: str | None = None, loaded_since: float = 0) -> DataFrame:
     """One row per check of the loaded warehouse: foreign keys, row counts and the standing reports.
 
     A check that cannot run has no ``found`` value and has not passed; the
@@ -119,7 +117,7 @@ def verify_warehouse(spark: SparkSession, source_dir: str, out_dir: str | None =
     session has opened, and none from before ``loaded_since`` (seconds).
     """
     counts = {r.table_name: r for r in ingest.reconcile_row_counts(spark, source_dir, out_dir, loaded_since).collect()}
-    loaded = LoadedTables(spark, source_dir, ingest.current_load(spark, output_root(spark, source_dir, out_dir), loaded_since))
+    loaded = LoadedTables(spark, fund_tables(spark, source_dir).source_dir, ingest.current_load(spark, output_root(spark, source_dir, out_dir), loaded_since))
     children = {"nav": "nav", "transactions": "transactions", "performance": "performance", "holdings": "holdings", "aum": "house_aum", "index_closes": "benchmarks"}
 
     def orphans(child: str) -> Callable[[], dict[str, int]]:

@@ -1,5 +1,7 @@
 import os
+from collections import Counter
 
+from fundspark.operators import cleaning
 from fundspark.plans import delivery, ingest
 from fundspark.plans.outputs import current_version
 from fundspark.plans.refresh import daily_refresh
@@ -28,3 +30,24 @@ def test_every_step_is_tried_and_none_uses_an_earlier_run(spark, small_dir, out_
     checks = spark.read.parquet(current_version(spark, f"{out_dir}/out/reports/warehouse_checks"))
     assert checks.count() == 28 and checks.where("passed").count() == 0
     assert delivery.verify_warehouse(spark, small_dir, f"{out_dir}/out").where("passed").count() > 20
+
+
+def test_each_feed_is_cleaned_once_for_all_steps(spark, small_dir, out_dir, monkeypatch):
+    cleaned = Counter()
+
+    def counted(name, clean):
+        def run(raw):
+            cleaned[name] += 1
+            return clean(raw)
+
+        return run
+
+    for name in ("clean_nav_history", "clean_investor_transactions", "standardise_transactions", "valid_nav"):
+        monkeypatch.setattr(cleaning, name, counted(name, getattr(cleaning, name)))
+    assert {r.status for r in daily_refresh(spark, small_dir, out_dir).collect()} == {"SUCCESS"}
+    assert cleaned == {"clean_nav_history": 1, "clean_investor_transactions": 1, "valid_nav": 1}
+    loaded = ingest.current_load(spark, out_dir)
+    for table in ("fact_nav", "fact_transactions", "fact_aum"):
+        rows = spark.read.parquet(current_version(spark, f"{out_dir}/clean/{table}"))
+        again = spark.read.parquet(f"{loaded}/{table}").select(rows.columns)
+        assert rows.count() == again.count() > 0 and rows.exceptAll(again).isEmpty()

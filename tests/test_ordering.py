@@ -27,6 +27,15 @@ def test_larger_tables_are_numbered_in_more_slices(spark, monkeypatch):
     assert out.where("n <> v * 7 % 2000 + 1").isEmpty() and out.count() == 2000
 
 
+def test_text_that_is_shuffled_together_comes_back_unchanged(spark):
+    odd = [None, "", " ", "null", '"a", \\ [b]', "line\nbreak\ttab\x00\x01", "naïve 😀", "1.0"]
+    rows = [(k, a, -k, b) for k, (a, b) in enumerate((a, b) for a in odd for b in odd)]
+    df = spark.createDataFrame(rows, "k int, a string, v int, b string").repartition(5)
+    out = global_row_number(df, ["k"], "n", drop=["k"], together=["b", "a"])
+    assert out.columns == ["a", "v", "b", "n"]
+    assert sorted(map(tuple, out.collect()), key=lambda r: r[3]) == [(a, v, b, k + 1) for k, a, v, b in rows]
+
+
 def test_sequential_ids_are_dense(spark):
     df = spark.range(0, 1234, numPartitions=7)
     out = sequential_ids(df, "rid").toPandas()
